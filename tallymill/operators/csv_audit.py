@@ -1,0 +1,94 @@
+"""Checks of a CSV line table against a declared schema.
+
+Reading by position hides swapped columns and turns bad cells into nulls. These checks show
+what it hides.
+"""
+
+from collections.abc import Callable, Mapping, Sequence
+from string import ascii_lowercase, ascii_uppercase
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
+
+from tallymill.functions.cells import parse_cell, split_cells
+from tallymill.functions.numbers import is_finite
+from tallymill.sources.csv import is_data, is_header, with_cells
+from tallymill.sources.literals import as_struct
+
+Rule = Callable[[Column], Column]
+"""Gives the reason why a typed value is refused, or null to accept it."""
+
+
+def check_headers(lines: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Compare each file's header and line widths with the declared column names.
+
+    ``verdict`` is ``match``, ``case_only``, ``reordered`` or ``different``. ``first_mismatch``
+    is the first position, from 1, that differs beyond ASCII case. ``ragged_lines`` counts those
+    of the ``data_lines`` that have another number of cells than declared.
+    """
+    ragged = is_data() & (F.size(split_cells(F.col("line"))) != len(names))
+    # The header is a grouping key at first, which keeps the large aggregate fixed-width.
+    files = (
+        lines.groupBy("file_name", F.when(is_header(), F.col("line")).alias("header"))
+        .agg(F.count_if(is_data()).alias("data_lines"), F.count_if(ragged).alias("ragged_lines"))
+        .groupBy("file_name")
+        .agg(
+            F.max("header").alias("header"),
+            F.sum("data_lines").alias("data_lines"),
+            F.sum("ragged_lines").alias("ragged_lines"),
+        )
+        .withColumn("found", F.coalesce(split_cells(F.col("header")), F.array()))
+    )
+    found, declared = F.col("found"), F.lit(list(names))
+    found_folded, declared_folded = _fold_case(found), _fold_case(declared)
+    verdict = (
+        F.when(found == declared, "match")
+        .when(found_folded == declared_folded, "case_only")
+        .when(F.sort_array(found_folded) == F.sort_array(declared_folded), "reordered")
+        .otherwise("different")
+    )
+    agreement = F.zip_with(found_folded, declared_folded, lambda a, b: a.eqNullSafe(b))
+    first_mismatch = F.nullif(F.array_position(agreement, False), F.lit(0)).cast("int")
+    return files.select(
+        "file_name",
+        verdict.alias("verdict"),
+        first_mismatch.alias("first_mismatch"),
+        "data_lines",
+        "ragged_lines",
+    )
+
+
+def _fold_case(names: Column) -> Column:
+    return F.transform(names, lambda name: F.translate(name, ascii_uppercase, ascii_lowercase))
+
+
+def find_faulty_lines(
+    lines: DataFrame, schema: StructType | str, rules: Mapping[str, Rule] | None = None
+) -> DataFrame:
+    """The data lines with a faulty cell, with the leftmost one's ``column_name`` and ``reason``.
+
+    The reason is ``missing`` (the line is too short), ``empty``, ``ill_typed``, ``not_finite``,
+    or what the column's entry in ``rules`` says.
+    """
+    faults = [
+        _fault(F.get("cells", index), field, (rules or {}).get(field.name))
+        for index, field in enumerate(as_struct(schema))
+    ]
+    checked = with_cells(lines.where(is_data())).select(
+        *lines.columns, F.inline(F.array(F.coalesce(*faults)))
+    )
+    return checked.where(F.col("reason").isNotNull())
+
+
+def _fault(cell: Column, field: StructField, rule: Rule | None) -> Column:
+    value = parse_cell(cell, field.dataType)
+    reason = (
+        F.when(cell.isNull(), "missing").when(cell == "", "empty").when(value.isNull(), "ill_typed")
+    )
+    if isinstance(field.dataType, DoubleType):
+        reason = reason.when(~is_finite(value), "not_finite")
+    if rule is not None:
+        reason = reason.otherwise(rule(value))
+    fault = F.struct(F.lit(field.name).alias("column_name"), reason.alias("reason"))
+    return F.when(reason.isNotNull(), fault)

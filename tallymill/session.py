@@ -1,0 +1,20 @@
+"""A Spark session for the command line. The library itself works with any session."""
+
+from collections.abc import Mapping
+
+from pyspark.sql import SparkSession
+
+_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
+    # Lets Spark remove a materialized table once no DataFrame refers to it any more.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording a call site for every column expression makes building plans several times slower.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+
+def build_session(name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
+    """Get or create a session. Master and resources come from ``settings`` or ``spark-submit``."""
+    builder = SparkSession.builder.appName(name)
+    return builder.config(map=_SETTINGS | dict(settings or {})).getOrCreate()

@@ -1,0 +1,22 @@
+"""Tuning settings. They live in the Spark session, so ``--conf name=value`` sets them."""
+
+from pyspark.sql import SparkSession
+
+MIN_HOT_ROWS = "spark.tallymill.minHotRows"
+MAX_BROADCAST_BYTES = "spark.tallymill.maxBroadcastBytes"
+
+
+def min_hot_rows(spark: SparkSession) -> int:
+    """Groups of up to this many rows are never worth splitting across tasks."""
+    return int(spark.conf.get(MIN_HOT_ROWS, "100000"))
+
+
+def max_broadcast_bytes(spark: SparkSession) -> int:
+    """Lookup tables measured at up to this size are broadcast; larger ones are shuffled."""
+    return int(spark.conf.get(MAX_BROADCAST_BYTES, str(64 * 1024 * 1024)))
+
+
+def shuffle_width(spark: SparkSession) -> int:
+    """The number of tasks that share the rows of a shuffle."""
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(partitions, spark.sparkContext.defaultParallelism)

@@ -1,0 +1,45 @@
+"""The few file operations that DataFrames don't offer, on any storage that Spark can read."""
+
+from pyspark.sql import SparkSession
+
+
+def _resolve(spark: SparkSession, path: str):
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
+
+
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted names of a folder's entries; none if the folder doesn't exist."""
+    storage, path = _resolve(spark, folder)
+    if not storage.exists(path):
+        return []
+    return sorted(entry.getPath().getName() for entry in storage.listStatus(path))
+
+
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether the path names one existing file."""
+    storage, hadoop_path = _resolve(spark, path)
+    return storage.isFile(hadoop_path)
+
+
+class OwnedFolders:
+    """Folders that this object created, and which it may therefore remove again."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._folders: set[str] = set()
+
+    def create(self, folder: str) -> None:
+        """Create a folder that must not exist yet."""
+        storage, path = _resolve(self._spark, folder)
+        if storage.exists(path):
+            raise FileExistsError(folder)
+        storage.mkdirs(path)
+        self._folders.add(folder)
+
+    def remove_all_but(self, needed: set[str]) -> None:
+        """Remove the folders created here, except those that are still needed."""
+        for folder in self._folders - needed:
+            storage, path = _resolve(self._spark, folder)
+            storage.delete(path, True)
+        self._folders &= needed

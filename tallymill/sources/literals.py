@@ -1,0 +1,43 @@
+"""Tables made of values that the caller writes down."""
+
+from collections.abc import Iterable, Sequence
+from typing import Any
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+
+def as_struct(schema: StructType | str) -> StructType:
+    """A schema given either as a ``StructType`` or as DDL text."""
+    return StructType.fromDDL(schema) if isinstance(schema, str) else schema
+
+
+def literal_table(
+    spark: SparkSession,
+    rows: Iterable[Sequence[Any]],
+    schema: StructType | str | Sequence[str],
+) -> DataFrame:
+    """Turn literal rows into a table. Given only column names, the types are inferred.
+
+    The rows travel through Arrow and become part of the query plan. So the optimizer knows
+    their exact size when it chooses a join, and reading them starts no Python worker.
+    """
+    if isinstance(schema, (StructType, str)):
+        fields = [(field.name, field.type) for field in to_arrow_schema(as_struct(schema))]
+    else:
+        fields = [(name, None) for name in schema]
+    columns = list(zip(*rows, strict=True)) or [()] * len(fields)
+    arrays = {
+        name: pa.array(values, arrow_type)
+        for (name, arrow_type), values in zip(fields, columns, strict=True)
+    }
+    return spark.createDataFrame(pa.table(arrays))
+
+
+def sequence_table(spark: SparkSession, values: Iterable[Any], name: str = "value") -> DataFrame:
+    """Distribute a sequence of scalars as one column. Executors generate a ``range`` directly."""
+    if isinstance(values, range):
+        return spark.range(values.start, values.stop, values.step).toDF(name)
+    return literal_table(spark, [(value,) for value in values], [name])

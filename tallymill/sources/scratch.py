@@ -1,0 +1,50 @@
+"""Working storage that every executor can reach and that outlives any one of them."""
+
+import atexit
+import shutil
+import tempfile
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+CHECKPOINT_DIR = "spark.checkpoint.dir"
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """This application's own folder below ``spark.checkpoint.dir``.
+
+    Only a local session may leave the setting out. It then gets a temporary folder, which is
+    removed when Python exits.
+    """
+    context = spark.sparkContext
+    if context.getCheckpointDir() is None:
+        configured = spark.conf.get(CHECKPOINT_DIR, None)
+        context.setCheckpointDir(configured or _temporary_folder(context.master))
+    return context.getCheckpointDir()
+
+
+def _temporary_folder(master: str) -> str:
+    if not master.startswith("local"):
+        raise RuntimeError(f"Set {CHECKPOINT_DIR} to a folder that all executors share.")
+    folder = tempfile.mkdtemp(prefix="tallymill-")
+    atexit.register(shutil.rmtree, folder, ignore_errors=True)
+    return folder
+
+
+def new_folder(spark: SparkSession, purpose: str) -> str:
+    """A path in the shared folder that nothing has used yet."""
+    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute the rows once, now, into the shared folder, keeping partitions and order."""
+    shared_folder(rows.sparkSession)
+    return rows.checkpoint()
+
+
+def materialize_by(rows: DataFrame, column: str) -> DataFrame:
+    """Compute the rows once, now, so that a filter on ``column`` reads only its own rows."""
+    spark = rows.sparkSession
+    folder = new_folder(spark, "staged")
+    rows.write.partitionBy(column).parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder).select(*rows.columns)
