@@ -28,7 +28,7 @@ class HotKeys:
         """The rows of ordinary keys and the rows of hot keys, without a shuffle."""
         if not self.keys:
             return rows.limit(0), rows
-        hot = F.broadcast(self.table.select(F.col(key).alias(f"_hot_{key}") for key in self.keys))
+        hot = F.broadcast(self.table.withColumnsRenamed({key: f"_hot_{key}" for key in self.keys}))
         same_key = [F.col(key).eqNullSafe(F.col(f"_hot_{key}")) for key in self.keys]
         return rows.join(hot, same_key, "left_anti"), rows.join(hot, same_key, "left_semi")
 

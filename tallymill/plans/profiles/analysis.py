@@ -65,7 +65,7 @@ def summarise_cities(deliveries: DataFrame) -> DataFrame:
 def find_status_changes(deliveries: DataFrame) -> DataFrame:
     """The documents whose status differs from that of their profile's previous document."""
     statuses = materialize(
-        valid_documents(deliveries.dropna(subset="id")).select(
+        valid_documents(deliveries.where(F.isnotnull("id"))).select(
             "doc_no", "id", "batch_no", *profile_fields("status")
         )
     )

@@ -71,6 +71,6 @@ def current_profiles(deliveries: DataFrame, *columns: Column) -> DataFrame:
 
     They are extracted first, so only they go through the shuffle and not whole documents.
     """
-    documents = valid_documents(deliveries.dropna(subset="id"))
+    documents = valid_documents(deliveries.where(F.isnotnull("id")))
     extracted = documents.select("id", *DELIVERY_ORDER, *columns)
     return latest_per_key(extracted, ["id"], DELIVERY_ORDER).drop(*DELIVERY_ORDER)

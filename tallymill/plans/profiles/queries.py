@@ -16,6 +16,7 @@ from tallymill.plans.profiles.tables import (
     ProfileLog,
     load_profiles,
     new_profile_table,
+    read_profile_fields,
     validate,
 )
 from tallymill.sources.datasets import read_table
@@ -100,10 +101,7 @@ def profile_table_load(spark: SparkSession, folder: str) -> DataFrame:
     """Load the profiles into a catalog table and read their typed fields back from it."""
     table = new_profile_table(spark)
     load_profiles(_deliveries(spark, folder), table, new_folder(spark, "quarantine"))
-    fields = profile_fields(
-        "user_name", "user_age", "city", "status", "first_hobby", "second_tag", "email_status"
-    )
-    return table.read().select("id", *fields)
+    return read_profile_fields(table)
 
 
 def table_append_rerun(spark: SparkSession, folder: str) -> DataFrame:

@@ -18,6 +18,7 @@ from tallymill.plans.profiles.documents import (
     accepted,
     is_valid,
     parse_deliveries,
+    profile_fields,
     rejected,
     without_valid_text,
 )
@@ -61,6 +62,14 @@ def load_profiles(deliveries: DataFrame, table: CatalogTable, quarantine: str) -
         table.append(accepted(parsed).select("id", "properties"))
 
 
+def read_profile_fields(table: CatalogTable) -> DataFrame:
+    """Each stored profile's typed fields, two list elements, and its email or a default."""
+    fields = profile_fields(
+        "user_name", "user_age", "city", "status", "first_hobby", "second_tag", "email_status"
+    )
+    return table.read().select("id", *fields)
+
+
 class ProfileLog:
     """An append-only table that keeps each batch in a partition of its own.
 

@@ -55,9 +55,8 @@ def scan_typed(spark: SparkSession, path: str, schema: StructType | str) -> Data
         return parse_lines(read_lines(spark, path), schema)
     fields = as_struct(schema).fields
     as_text = StructType([StructField(field.name, StringType()) for field in fields])
-    return spark.read.csv(path, as_text, header=True, escape='"').select(
-        parse_cell(column_named(field.name), field.dataType).alias(field.name) for field in fields
-    )
+    typed = {field.name: parse_cell(column_named(field.name), field.dataType) for field in fields}
+    return spark.read.csv(path, as_text, header=True, escape='"').withColumns(typed)
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:

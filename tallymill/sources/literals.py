@@ -24,16 +24,11 @@ def literal_table(
     The rows travel through Arrow and become part of the query plan. So the optimizer knows
     their exact size when it chooses a join, and reading them starts no Python worker.
     """
-    if isinstance(schema, (StructType, str)):
-        fields = [(field.name, field.type) for field in to_arrow_schema(as_struct(schema))]
-    else:
-        fields = [(name, None) for name in schema]
-    columns = list(zip(*rows, strict=True)) or [()] * len(fields)
-    arrays = {
-        name: pa.array(values, arrow_type)
-        for (name, arrow_type), values in zip(fields, columns, strict=True)
-    }
-    return spark.createDataFrame(pa.table(arrays))
+    declared = as_struct(schema) if isinstance(schema, (StructType, str)) else None
+    names = declared.names if declared else schema
+    records = [dict(zip(names, row, strict=True)) for row in rows]
+    table = pa.Table.from_pylist(records, to_arrow_schema(declared) if declared else None)
+    return spark.createDataFrame(table, declared)
 
 
 def sequence_table(spark: SparkSession, values: Iterable[Any], name: str = "value") -> DataFrame:
