@@ -17,6 +17,7 @@ from tallymill.registry import all_queries
 from tallymill.session import build_session
 from tallymill.sources.catalog import CatalogTable
 from tallymill.sources.csv import read_input
+from tallymill.sources.scratch import workspace
 from tallymill.streaming.sources import stream_text
 from tallymill.streaming.words import start_word_count
 
@@ -34,12 +35,14 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig()
     logging.getLogger(__package__).setLevel(logging.INFO)
     job, output = options.pop("job"), options.pop("output")
-    for name, rows in job(build_session(f"tallymill {command}"), **options).items():
-        if output:
-            rows.write.parquet(f"{output}/{name}")
-        else:
-            print(name)
-            rows.show(truncate=60)
+    spark = build_session(f"tallymill {command}")
+    with workspace(spark):
+        for name, rows in job(spark, **options).items():
+            if output:
+                rows.write.parquet(f"{output}/{name}")
+            else:
+                print(name)
+                rows.show(truncate=60)
 
 
 def _query(spark: SparkSession, name: str, folder: str) -> Report:

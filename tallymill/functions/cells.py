@@ -2,7 +2,7 @@
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType
+from pyspark.sql.types import DataType, StructType
 
 from tallymill.functions.dates import parse_iso_date
 from tallymill.functions.numbers import (
@@ -37,6 +37,14 @@ def _unquote(cell: Column) -> Column:
     return F.when(enclosed, F.replace(inside, F.lit('""'), F.lit('"'))).otherwise(cell)
 
 
+def parse_cells(cells: Column | str, schema: StructType) -> list[Column]:
+    """A named, typed column for each field of the schema, from the cell at its position."""
+    return [
+        parse_cell(F.get(cells, index), field.dataType).alias(field.name)
+        for index, field in enumerate(schema)
+    ]
+
+
 def parse_cell(cell: Column, data_type: DataType) -> Column:
     """The cell as a value of the type; null if it is missing, empty or ill-typed."""
     match data_type.simpleString():

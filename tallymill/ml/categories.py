@@ -38,7 +38,7 @@ class CategoryIndex:
         table = by_frequency.measure(frequencies, _place=row_number()).select(
             *frequencies.columns, (F.col("_place") - 1).cast("int").alias(f"{column}_index")
         )
-        return cls(table, column, by)
+        return cls(materialize(table), column, by)
 
     def apply(self, rows: DataFrame) -> DataFrame:
         """Add ``<column>_index`` to a table or stream; it is null for null and unseen values."""

@@ -7,14 +7,17 @@ are rows of a table, so neither the size nor the number of the groups is limited
 """
 
 from collections.abc import Sequence
+from functools import reduce
 from itertools import combinations_with_replacement
+from math import inf
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallymill.functions.numbers import is_finite
 from tallymill.ml.logistic import MAX_ITERATIONS, log_loss, probability_of
 from tallymill.operators.joins import join_null_safe, lookup
-from tallymill.operators.layout import cached
+from tallymill.operators.layout import cached, spread
 from tallymill.sources.scratch import materialize
 
 # A model is done after a step that lowers its mean loss by less than about this much. Each step
@@ -47,31 +50,21 @@ def fit_logistic_per_group(
             for i, name in enumerate(features)
         ),
     )
-    terms = [F.lit(1.0), *map(F.col, features)]
-    sums = _newton_sums(terms, F.col(label))
-    models = groups.withColumns(
-        {
-            "penalty": F.explode(F.lit([float(penalty) for penalty in penalties])),
-            "_beta": F.lit([0.0] * len(terms)),
-            "_best_beta": F.lit([0.0] * len(terms)),
-            "_best_loss": F.lit(float("inf")),
-            "_done": F.lit(False),
-        }
+    penalty = F.explode(F.lit([float(penalty) for penalty in penalties])).alias("penalty")
+    with cached(spread(standardised)) as training:
+        fitted = _minimise_loss(training, groups.select(*keys, penalty), keys, features, label)
+    return lookup(fitted, groups, keys).select(
+        *keys, "penalty", "training_rows", _unscaled().alias("coefficients")
     )
-    with cached(standardised):
-        for _ in range(MAX_ITERATIONS):
-            unfinished = models.where(~F.col("_done")).select(*keys, "penalty", "_beta")
-            if unfinished.isEmpty():
-                break
-            totals = lookup(standardised, unfinished, keys, "inner").groupBy(*keys, "penalty")
-            summed = join_null_safe(models, totals.agg(*sums), [*keys, "penalty"], "left")
-            models = materialize(_newton_step(summed).select(*models.columns))
-    return models.select(*keys, "penalty", "training_rows", _unscaled().alias("coefficients"))
 
 
 def margin_of(features: Sequence[str]) -> Column:
     """The log-odds of a row that has been joined to its model's ``coefficients``."""
-    return _weighted_sum([F.lit(1.0), *map(F.col, features)], F.col("coefficients"))
+    return _weighted_sum(_terms(features), F.col("coefficients"))
+
+
+def _terms(features: Sequence[str]) -> list[Column]:
+    return [F.lit(1.0), *map(F.col, features)]
 
 
 def _describe_groups(
@@ -87,7 +80,32 @@ def _describe_groups(
     return groups.where(F.col("_rarer_label_rows") >= min_rows).drop("_rarer_label_rows")
 
 
-def _newton_sums(terms: Sequence[Column], label: Column) -> list[Column]:
+def _minimise_loss(
+    rows: DataFrame, models: DataFrame, keys: Sequence[str], features: Sequence[str], label: str
+) -> DataFrame:
+    """Give each model its optimal ``_beta``. A model that is done takes no part in later passes."""
+    model_key, terms = models.columns, _terms(features)
+    averages, penalised = _loss_and_derivatives(terms, F.col(label)), _with_penalty()
+    step, next_state = _solve(F.col("_hessian"), F.col("_gradient")), _next_state()
+    origin = F.lit([0.0] * len(terms))
+    active = models.withColumns({"_beta": origin, "_best_beta": origin, "_best_loss": F.lit(inf)})
+    finished = []
+    for _ in range(MAX_ITERATIONS):
+        measured = lookup(rows, active, keys, "inner").groupBy(*model_key).agg(*averages)
+        stepped = materialize(
+            join_null_safe(measured, active, model_key)
+            .withColumns(penalised)
+            .withColumn("_step", step)
+            .select(*model_key, *next_state)
+        )
+        finished.append(stepped.where("_done"))
+        active = stepped.where("NOT _done")
+        if active.isEmpty():
+            break
+    return reduce(DataFrame.unionByName, finished, active)
+
+
+def _loss_and_derivatives(terms: Sequence[Column], label: Column) -> list[Column]:
     """Aggregates for the mean log loss at ``_beta``, its gradient and its Hessian."""
 
     def mean(value: Column) -> Column:
@@ -97,54 +115,51 @@ def _newton_sums(terms: Sequence[Column], label: Column) -> list[Column]:
     probability = probability_of(margin)
     residual, variance = probability - label, probability * (1.0 - probability)
     indexes = range(len(terms))
-    curvature = {
-        (i, j): mean(variance * terms[i] * terms[j])
-        for i, j in combinations_with_replacement(indexes, 2)
-    }
-    hessian = [F.array(*(curvature[min(i, j), max(i, j)] for j in indexes)) for i in indexes]
+    curvature = {}
+    for i, j in combinations_with_replacement(indexes, 2):
+        curvature[i, j] = curvature[j, i] = mean(variance * terms[i] * terms[j])
     return [
         mean(log_loss(margin, label)).alias("_loss"),
         F.array(*(mean(residual * term) for term in terms)).alias("_gradient"),
-        F.array(*hessian).alias("_hessian"),
+        F.array(*(F.array(*(curvature[i, j] for j in indexes)) for i in indexes)).alias("_hessian"),
     ]
 
 
-def _newton_step(models: DataFrame) -> DataFrame:
-    """Take a Newton step, or go half the way back if the last step made the loss worse."""
+def _with_penalty() -> dict[str, Column]:
+    """Loss, gradient and Hessian with the penalty added, which spares the intercept."""
 
     def penalty_of(term: Column) -> Column:
         return F.when(term > 0, F.col("penalty")).otherwise(0.0)
 
-    def add_diagonal(row: Column, i: Column) -> Column:
+    def raise_diagonal(row: Column, i: Column) -> Column:
         extra = penalty_of(i) + _DAMPING
         return F.transform(row, lambda cell, j: F.when(i == j, cell + extra).otherwise(cell))
 
-    beta, best_beta, step = F.col("_beta"), F.col("_best_beta"), F.col("_step")
-    pull = F.transform(beta, lambda value, term: value * penalty_of(term))
-    solved = models.withColumns(
-        {
-            "_loss": F.col("_loss") + _dot(pull, beta) / 2,
-            "_gradient": F.zip_with("_gradient", pull, lambda a, b: a + b),
-            "_hessian": F.transform("_hessian", add_diagonal),
-        }
-    ).withColumn("_step", _solve(F.col("_hessian"), F.col("_gradient")))
+    pull = F.transform("_beta", lambda value, term: value * penalty_of(term))
+    return {
+        "_loss": F.col("_loss") + _dot(pull, F.col("_beta")) / 2,
+        "_gradient": F.zip_with("_gradient", pull, lambda a, b: a + b),
+        "_hessian": F.transform("_hessian", raise_diagonal),
+    }
 
+
+def _next_state() -> list[Column]:
+    """Take the Newton ``_step``, or go half the way back if the last step made the loss worse."""
+    beta, best_beta, step = F.col("_beta"), F.col("_best_beta"), F.col("_step")
     overshot = F.col("_loss") > F.col("_best_loss") + _TOLERANCE
     gain = _dot(step, F.col("_gradient"))
+    has_step = is_finite(gain).eqNullSafe(True)
     next_beta = (
         F.when(overshot, F.zip_with(beta, best_beta, lambda a, b: (a + b) / 2))
-        .when(gain.isNotNull(), F.zip_with(beta, step, lambda a, b: a - b))
+        .when(has_step, F.zip_with(beta, step, lambda a, b: a - b))
         .otherwise(beta)
     )
-    # Finished models took no part in the sums, so their loss and gain are null.
-    return solved.withColumns(
-        {
-            "_beta": next_beta,
-            "_best_beta": F.when(overshot, best_beta).otherwise(beta),
-            "_best_loss": F.least("_loss", "_best_loss"),
-            "_done": F.coalesce(~overshot & (gain < _TOLERANCE), F.lit(True)),
-        }
-    )
+    return [
+        next_beta.alias("_beta"),
+        F.when(overshot, best_beta).otherwise(beta).alias("_best_beta"),
+        F.least("_loss", "_best_loss").alias("_best_loss"),
+        (~overshot & (~has_step | (gain < _TOLERANCE))).alias("_done"),
+    ]
 
 
 def _solve(matrix: Column, vector: Column) -> Column:

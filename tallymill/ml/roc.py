@@ -11,6 +11,7 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallymill import settings
 from tallymill.functions.numbers import is_finite
 from tallymill.operators.measures import Through, running_total
 from tallymill.operators.series import Series
@@ -24,15 +25,31 @@ def area_under_roc(rows: DataFrame, score: str, label: str, by: Sequence[str] =
     That is the chance that a positive row outscores a negative one, ties counting half. It is
     null unless both labels occur.
     """
-    points = _accumulate(_count_labels(rows, score, label, by), by)
-    outscored_by = F.col("true_positives") - F.col("positives") / 2
-    pairs = F.sum("positives").cast("double") * F.sum("negatives")
-    areas = points.groupBy(*by).agg(
+    pairs = F.col("positives").cast("double") * F.col("negatives")
+    # Pairs are settled within one score, then within each task's range of scores, and last
+    # between the ranges, of which there are only as many as tasks.
+    scores = (
+        _count_labels(rows, score, label, by)
+        .repartitionByRange(*by, "threshold")
+        .withColumns({"wins": pairs / 2, "range": F.spark_partition_id()})
+        .repartitionById(settings.shuffle_width(rows.sparkSession), "range")
+    )
+    ranges = _merge_in_order(scores, [*by, "range"], "threshold")
+    totals = _merge_in_order(ranges, by, "range").fillna(0, ["positives", "negatives"])
+    return totals.withColumn("roc_auc", F.try_divide("wins", pairs)).drop("wins")
+
+
+def _merge_in_order(parts: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
+    """Add up the parts of each key. A part's positives beat the negatives of all lower parts."""
+    placed = Series(keys, [order]).measure_short(
+        parts, lower=running_total("negatives", Through.PREVIOUS_ROW)
+    )
+    wins_across = F.col("positives") * F.coalesce("lower", F.lit(0.0))
+    return placed.groupBy(*keys).agg(
         F.sum("positives").alias("positives"),
         F.sum("negatives").alias("negatives"),
-        F.try_divide(F.sum(F.col("negatives") * outscored_by), pairs).alias("roc_auc"),
+        F.sum(F.col("wins") + wins_across).alias("wins"),
     )
-    return areas.fillna(0, ["positives", "negatives"])
 
 
 def area_per_name(
@@ -75,30 +92,24 @@ def binned_area_per_score(
 
 def roc_points(rows: DataFrame, score: str, label: str) -> DataFrame:
     """Per distinct score, the counts and rates of both labels at or above that ``threshold``."""
-    counts = _count_labels(rows, score, label, by=())
+    counts = materialize(_count_labels(rows, score, label, by=()))
     positives, negatives = counts.agg(F.sum("positives"), F.sum("negatives")).first()
-    return _accumulate(counts, by=()).select(
-        "threshold",
-        "true_positives",
-        "false_positives",
-        F.try_divide("true_positives", F.lit(positives or 0)).alias("tpr"),
-        F.try_divide("false_positives", F.lit(negatives or 0)).alias("fpr"),
+    points = Series([], [F.desc("threshold")]).measure(
+        counts,
+        true_positives=running_total("positives", Through.CURRENT_ROW),
+        false_positives=running_total("negatives", Through.CURRENT_ROW),
+    )
+    return points.drop("positives", "negatives").withColumns(
+        {
+            "tpr": F.try_divide("true_positives", F.lit(positives or 0)),
+            "fpr": F.try_divide("false_positives", F.lit(negatives or 0)),
+        }
     )
 
 
 def _count_labels(rows: DataFrame, score: str, label: str, by: Sequence[str]) -> DataFrame:
     usable = rows.where(is_finite(F.col(score)) & F.col(label).isin(0, 1))
-    return materialize(
-        usable.groupBy(*by, F.col(score).cast("double").alias("threshold")).agg(
-            F.count_if(F.col(label) == 1).alias("positives"),
-            F.count_if(F.col(label) == 0).alias("negatives"),
-        )
-    )
-
-
-def _accumulate(counts: DataFrame, by: Sequence[str]) -> DataFrame:
-    return Series(by, [F.desc("threshold")]).measure(
-        counts,
-        true_positives=running_total("positives", Through.CURRENT_ROW),
-        false_positives=running_total("negatives", Through.CURRENT_ROW),
+    return usable.groupBy(*by, F.col(score).cast("double").alias("threshold")).agg(
+        F.count_if(F.col(label) == 1).alias("positives"),
+        F.count_if(F.col(label) == 0).alias("negatives"),
     )

@@ -11,8 +11,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from tallymill.functions.cells import parse_cell, split_cells
+from tallymill.functions.cells import parse_cells, split_cells
 from tallymill.functions.numbers import is_finite
+from tallymill.operators.layout import compute_once
 from tallymill.sources.csv import is_data, is_header, with_cells
 from tallymill.sources.literals import as_struct
 
@@ -71,24 +72,23 @@ def find_faulty_lines(
     The reason is ``missing`` (the line is too short), ``empty``, ``ill_typed``, ``not_finite``,
     or what the column's entry in ``rules`` says.
     """
+    fields = as_struct(schema)
+    data = with_cells(lines.where(is_data()))
+    typed = compute_once(data, "record", F.struct(*parse_cells("cells", fields)))
     faults = [
-        _fault(F.get("cells", index), field, (rules or {}).get(field.name))
-        for index, field in enumerate(as_struct(schema))
+        _fault(F.get("cells", index), F.col("record")[field.name], field, rules or {})
+        for index, field in enumerate(fields)
     ]
-    checked = with_cells(lines.where(is_data())).select(
-        *lines.columns, F.inline(F.array(F.coalesce(*faults)))
-    )
-    return checked.where(F.col("reason").isNotNull())
+    checked = compute_once(typed, "fault", F.coalesce(*faults))
+    return checked.where(F.isnotnull("fault")).select(*lines.columns, "fault.*")
 
 
-def _fault(cell: Column, field: StructField, rule: Rule | None) -> Column:
-    value = parse_cell(cell, field.dataType)
-    reason = (
-        F.when(cell.isNull(), "missing").when(cell == "", "empty").when(value.isNull(), "ill_typed")
-    )
+def _fault(cell: Column, value: Column, field: StructField, rules: Mapping[str, Rule]) -> Column:
+    untyped = F.when(cell.isNull(), "missing").when(cell == "", "empty").otherwise("ill_typed")
+    reason = F.when(value.isNull(), untyped)
     if isinstance(field.dataType, DoubleType):
         reason = reason.when(~is_finite(value), "not_finite")
-    if rule is not None:
-        reason = reason.otherwise(rule(value))
+    if field.name in rules:
+        reason = reason.otherwise(rules[field.name](value))
     fault = F.struct(F.lit(field.name).alias("column_name"), reason.alias("reason"))
     return F.when(reason.isNotNull(), fault)

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.functions.variant import text_at, value_at
 from tallymill.operators.layout import compute_once
 
 VALID = "valid"
@@ -24,15 +23,15 @@ def parse_documents(rows: DataFrame, column: str, name: str, strict: bool = Fals
     # exactly one value. Being the text's hash, it can't be written into the text beforehand.
     seal = F.xxhash64(text).cast("string")
     sealed_text = F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]"))
-    parsed = compute_once(rows, "_sealed", F.try_parse_json(sealed_text))
-    valid = text_at("_sealed", "$[1]") == seal
+    parsed = compute_once(rows, "_pair", F.from_json(sealed_text, "array<variant>", _STANDARD_JSON))
+    valid = F.get("_pair", 1).cast("string") == seal
 
-    # from_json tolerates repeated keys. It sees only the few texts that were refused above.
+    # Unlike a variant, a string may hold repeated keys. Only refused text is parsed again.
     well_formed = F.get(F.from_json(sealed_text, "array<string>", _STANDARD_JSON), 1) == seal
     fault = F.when(well_formed, "duplicate_key").otherwise("malformed")
     if strict:
         failure = F.raise_error(F.concat(F.lit("Invalid JSON document: "), fault))
         parsed = parsed.where(F.when(text.isNull() | valid, True).otherwise(failure))
     verdict = F.when(text.isNull(), "absent").when(valid, VALID).otherwise(fault)
-    document = F.when(valid, value_at("_sealed", "$[0]"))
-    return parsed.withColumns({name: document, "verdict": verdict}).drop("_sealed")
+    document = F.when(valid, F.get("_pair", 0))
+    return parsed.withColumns({name: document, "verdict": verdict}).drop("_pair")

@@ -28,13 +28,14 @@ def deal(rows: DataFrame, partitions: int, name: str = "partition_no") -> DataFr
     return rows.repartition(partitions).withColumn(name, F.spark_partition_id())
 
 
-def spread(rows: DataFrame) -> DataFrame:
+def spread(rows: DataFrame, splits_per_core: int = 1) -> DataFrame:
     """Give every core a share of a small scan ahead of costly per-row work.
 
-    A scan with at least one split for every two cores, as any large one has, isn't shuffled.
+    A scan with ``splits_per_core``, as any large one has, isn't shuffled. Ask for more where
+    rows are long: a Parquet row group then spans several splits, and only one of them gets it.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    if rows.isStreaming or rows.rdd.getNumPartitions() * 2 > cores:
+    if rows.isStreaming or rows.rdd.getNumPartitions() >= cores * splits_per_core:
         return rows
     return rows.repartition(cores)
 
@@ -46,4 +47,4 @@ def compute_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     pushes down. It can't do that with a generator's output, while predicates on the other
     columns still reach the scan.
     """
-    return rows.withColumn(name, F.explode(F.array(value)))
+    return rows.withColumn(name, value).withColumn(name, F.explode(F.array(name)))

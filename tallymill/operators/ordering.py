@@ -6,31 +6,34 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallymill import settings
 from tallymill.functions.columns import column_named
 from tallymill.sources.literals import literal_table
-from tallymill.sources.scratch import materialize
+from tallymill.sources.scratch import materialize, materialize_in_order
 
 Order = Sequence[Column | str]
 
 
-def with_position(rows: DataFrame, order: Order, name: str = "position") -> DataFrame:
-    """Sort the whole table and number its rows from 1 without gaps. Ties come in any order.
+def with_position(
+    rows: DataFrame, order: Order, name: str = "position", sort: bool = False
+) -> DataFrame:
+    """Number the rows of the whole table from 1 without gaps. Ties come in any order.
 
     ``row_number`` would do this in one task. Here each task numbers one range of the order,
-    and the sizes of the earlier ranges are added afterwards.
+    and the sizes of the earlier ranges are added afterwards. With ``sort`` the rows are also
+    returned in that order, at no further shuffle.
     """
     # The source partition breaks ties, so a value that dominates the table spans several
     # ranges. Unlike a random number it is the same when a lost task runs again.
     ranges = (
         rows.withColumn("_source", F.spark_partition_id())
-        .repartitionByRange(*order, "_source")
+        .repartitionByRange(settings.shuffle_width(rows.sparkSession), *order, "_source")
         .sortWithinPartitions(*order)
         .drop("_source")
+        .withColumns({"_range": F.spark_partition_id(), name: F.monotonically_increasing_id()})
     )
     # Range bounds are sampled anew by each job, so the ranges are stored before they are counted.
-    numbered = materialize(
-        ranges.withColumns({"_range": F.spark_partition_id(), name: F.monotonically_increasing_id()})
-    )
+    numbered = materialize_in_order(ranges) if sort else materialize(ranges)
     sizes = sorted(numbered.groupBy("_range").agg(F.min(name), F.count("*")).collect())
     starts = accumulate((size for _, _, size in sizes), initial=1)
     shift_per_range = literal_table(

@@ -11,6 +11,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from tallymill import settings
 from tallymill.functions.columns import column_named
 from tallymill.operators.joins import lookup
 from tallymill.operators.measures import Cumulative, Measure, Nearby, Tally, Through
@@ -18,7 +19,7 @@ from tallymill.operators.ordering import Order, with_position
 from tallymill.operators.skew import find_hot_keys
 from tallymill.sources.scratch import materialize
 
-# Chunks are hashed to tasks, and several small ones per task even out better than a large one.
+# Chunks are smaller than a task's share of rows, so that a barely hot series is spread out too.
 _CHUNKS_PER_TASK = 8
 
 
@@ -98,7 +99,7 @@ class Series:
         tallies = dict(_tallies(measures))
 
         def chunk_at(offset: int) -> Column:
-            return F.expr(f"(_position + {offset}) div {max(chunk_rows, reach, 1)}")
+            return F.expr(f"int((_position + {offset}) div {max(chunk_rows, reach, 1)})")
 
         numbered = with_position(rows, [*self.keys, *self.order], "_position")
         own = numbered.withColumns(
@@ -113,8 +114,10 @@ class Series:
             pieces = pieces.unionByName(copies, allowMissingColumns=True)
         if tallies:
             pieces = pieces.unionByName(self._opening_rows(own, tallies), allowMissingColumns=True)
+        # Dealt out by number, chunks can't collide in a hash or be merged again by Spark.
+        dealt = pieces.repartitionById(settings.shuffle_width(rows.sparkSession), "_chunk")
         chunks = Series([*self.keys, "_chunk"], ["_position"])
-        measured = chunks.measure_short(pieces, **_reading_tally_columns(measures))
+        measured = chunks.measure_short(dealt, **_reading_tally_columns(measures))
         return _keep(measured.where("_own"), rows, measures)
 
     def _opening_rows(self, chunked: DataFrame, tallies: Mapping[str, Tally]) -> DataFrame:

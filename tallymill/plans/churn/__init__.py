@@ -1 +1 @@
-"""Subscriber churn: checking delivered files, and fitting, applying and judging the model."""
+"""Subscriber churn: checking delivered files, and fitting, applying and evaluating the model."""

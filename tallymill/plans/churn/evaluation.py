@@ -1,4 +1,4 @@
-"""Judging the churn model. Each function takes records that have passed `usable_accounts`."""
+"""Evaluating the churn model. Each function takes records that have passed `usable_accounts`."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass

@@ -58,13 +58,13 @@ def fill_nulls_by_column(spark: SparkSession, folder: str) -> DataFrame:
 
 def sort_ascending(spark: SparkSession, folder: str) -> DataFrame:
     """All people in numbered order of rising age, unknown ages first."""
-    numbered = with_position(_people(spark, folder), [F.asc_nulls_first("age")])
+    numbered = with_position(_people(spark, folder), [F.asc_nulls_first("age")], sort=True)
     return numbered.select("position", "name", "age")
 
 
 def sort_descending(spark: SparkSession, folder: str) -> DataFrame:
     """All people in numbered order of falling age, unknown ages last."""
-    numbered = with_position(_people(spark, folder), [F.desc_nulls_last("age")])
+    numbered = with_position(_people(spark, folder), [F.desc_nulls_last("age")], sort=True)
     return numbered.select("position", "name", "age")
 
 

@@ -73,7 +73,7 @@ def profile_path_census(spark: SparkSession, folder: str) -> DataFrame:
 def profile_auto_flatten(spark: SparkSession, folder: str) -> DataFrame:
     """All valid documents, written as a flat Parquet table with a typed column per path."""
     path = new_folder(spark, "flat-profiles")
-    analysis.flatten_profiles(_deliveries(spark, folder)).write.parquet(path, compression="zstd")
+    analysis.flatten_profiles(_deliveries(spark, folder)).write.parquet(path)
     return spark.read.parquet(path)
 
 

@@ -3,7 +3,7 @@
 DuckDB's JSON parser also accepts trailing commas and NaN, so these hold for input without them.
 """
 
-_JUDGED = """(
+_CHECKED = """(
     WITH readable AS (
         SELECT *, CASE WHEN json_valid(json_str) THEN json_str END AS doc FROM profile_docs
     ), repeated AS (
@@ -50,7 +50,7 @@ VALID_PROFILES = f"""(
             WHEN json_type(doc, '$.user.age') = 'DOUBLE'
                 THEN try_cast(trunc(try_cast(age_text AS DOUBLE)) AS INTEGER)
         END AS user_age
-    FROM {_JUDGED} WHERE verdict = 'valid'
+    FROM {_CHECKED} WHERE verdict = 'valid'
 )"""
 
 _CURRENT = f"""(
@@ -60,7 +60,7 @@ _CURRENT = f"""(
 
 JSON_VALIDATION = f"""
 SELECT doc_no, id, verdict, if(verdict = 'valid', {_kind("json_type(doc)")}, NULL) AS root_kind
-FROM {_JUDGED}
+FROM {_CHECKED}
 """
 
 VARIANT_FIELDS = f"SELECT doc_no, id, user_name, user_age, city, status FROM {VALID_PROFILES}"
@@ -141,7 +141,7 @@ RECORDS_PER_APPEND = f"""
 SELECT batch_no, count(*) FILTER (verdict = 'valid') AS added_records,
     count(*) - added_records AS rejected_records,
     sum(added_records) OVER (ORDER BY batch_no)::BIGINT AS total_records
-FROM {_JUDGED} GROUP BY batch_no
+FROM {_CHECKED} GROUP BY batch_no
 """
 
 TABLE_READ_AS_OF = f"""

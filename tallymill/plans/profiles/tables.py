@@ -24,7 +24,7 @@ from tallymill.plans.profiles.documents import (
 )
 from tallymill.sources.catalog import CatalogTable, unique_table_name
 from tallymill.sources.quarantine import set_aside
-from tallymill.sources.scratch import materialize, materialize_by, new_folder
+from tallymill.sources.scratch import materialize, new_folder
 from tallymill.sources.versioned import VersionedTable
 
 # Table formats that have versions need this one for VARIANT; plain Parquet just records it.
@@ -86,7 +86,7 @@ class ProfileLog:
         The numbers of records and files, and their running totals, are read from the table.
         """
         self.table.create("id bigint, properties variant, batch_no int", partition_by=["batch_no"])
-        staged = materialize_by(without_valid_text(parse_deliveries(deliveries)), "batch_no")
+        staged = materialize(without_valid_text(parse_deliveries(deliveries)), "batch_no")
         set_aside(rejected(staged), self.quarantine)
         for _, documents in _batches(staged):
             self.table.append(documents.select("id", "properties", "batch_no"))
@@ -131,26 +131,27 @@ class LatestProfiles:
         """Merge the batches in rising ``batch_no``, setting invalid ones and null ids aside."""
         verdict = F.when(is_valid() & F.isnull("id"), "null_id").otherwise(F.col("verdict"))
         parsed = parse_deliveries(deliveries).withColumn("verdict", verdict)
-        staged = materialize_by(without_valid_text(parsed), "batch_no")
+        staged = materialize(without_valid_text(parsed), "batch_no")
         set_aside(rejected(staged), self.quarantine)
         (newest_stored,) = self.read().agg(F.max("batch_no")).first()
         for batch_no, documents in _batches(staged):
-            is_new = newest_stored is None or batch_no > newest_stored
-            if is_new or self._would_change(documents):
-                merged = latest_per_key(self.read().unionByName(documents), ["id"], DELIVERY_ORDER)
-                self.table.commit(merged)
+            latest = latest_per_key(documents, ["id"], DELIVERY_ORDER)
+            if newest_stored is not None and batch_no <= newest_stored:
+                latest = materialize(self._later_than_stored(latest))
+                if latest.isEmpty():
+                    continue
+            # Unless the batch's ids are too many to broadcast, stored documents aren't shuffled.
+            unchanged = self.read().join(latest.select("id"), "id", "left_anti")
+            self.table.commit(unchanged.unionByName(latest))
 
     def read(self) -> DataFrame:
         """One row per id, with the ``batch_no`` and ``doc_no`` of its document."""
         return self.table.read()
 
-    def _would_change(self, documents: DataFrame) -> bool:
-        """Whether any document is later than its id's stored one. This reads no variant."""
+    def _later_than_stored(self, documents: DataFrame) -> DataFrame:
         delivered = F.struct(*DELIVERY_ORDER)
-        offered = documents.groupBy("id").agg(F.max(delivered).alias("offered"))
-        compared = offered.join(self.read().select("id", delivered.alias("stored")), "id", "left")
-        is_later = F.isnull("stored") | (F.col("offered") > F.col("stored"))
-        return not compared.where(is_later).isEmpty()
+        compared = documents.join(self.read().select("id", delivered.alias("stored")), "id", "left")
+        return compared.where(F.isnull("stored") | (delivered > F.col("stored"))).drop("stored")
 
 
 def _batches(staged: DataFrame) -> Iterator[tuple[int, DataFrame]]:

@@ -39,13 +39,16 @@ def with_store_and_chain_totals(sales: DataFrame) -> DataFrame:
 
 def calendar_mean(sales: DataFrame, days: int = 3) -> DataFrame:
     """Each current row with the mean quantity of the previous calendar days that have one."""
-    by_day_number = Series(SERIES_KEY, [F.unix_date("sales_date")])
-    previous_days = by_day_number.window.rangeBetween(-days, -1)
-    return current_sales(sales, up_to="sales_qty").select(
+    # Only SQL can state a range over dates, and ordering by a day number would sort again.
+    previous_days = (
+        f"PARTITION BY {', '.join(SERIES_KEY)} ORDER BY sales_date "
+        f"RANGE BETWEEN {days:d} PRECEDING AND 1 PRECEDING"
+    )
+    return current_sales(sales, up_to="sales_qty").selectExpr(
         *DAY_KEY,
         "sales_qty",
-        F.count("sales_qty").over(previous_days).cast("int").alias("days_used"),
-        F.avg("sales_qty").over(previous_days).alias(f"mean_{days}_days"),
+        f"int(count(sales_qty) OVER ({previous_days})) AS days_used",
+        f"avg(sales_qty) OVER ({previous_days}) AS mean_{days}_days",
     )
 
 

@@ -15,6 +15,7 @@ from tallymill.plans.sales.series import (
     SERIES_KEY,
     current_sales,
     has_full_key,
+    latest_per_day,
     month_of_sale,
     sales_measures,
 )
@@ -92,16 +93,18 @@ class StoredMeasures:
         earliest date on are rewritten, since no measure looks ahead.
         """
         if not self.table.exists():
-            self.table.commit(_measure(sales))
+            self.table.commit(_measure(current_sales(sales)))
             return
-        arrived = sales.where(has_full_key()).select(*DAY_KEY, "loaded_at", "sales_qty", "price")
+        arrived = materialize(current_sales(sales))
         (first_month,) = arrived.agg(F.trunc(F.min("sales_date"), "month")).first()
         if first_month is None:
             return
         stored, touched = self.table.read(), arrived.select(*SERIES_KEY).distinct()
         earlier = stored.select(*arrived.columns).join(touched, list(SERIES_KEY), "left_semi")
         untouched = stored.join(touched, list(SERIES_KEY), "left_anti")
-        updated = untouched.unionByName(_measure(earlier.unionByName(arrived)))
+        # With at most two rows per day no series is hot, so one shuffle serves both steps.
+        candidates = earlier.unionByName(arrived).repartition(*SERIES_KEY)
+        updated = untouched.unionByName(_measure(latest_per_day(candidates)))
         self.table.commit(updated.where(F.col("sales_date") >= first_month))
 
     def read(self) -> DataFrame:
@@ -109,9 +112,9 @@ class StoredMeasures:
         return self.table.read().drop("loaded_at")
 
 
-def _measure(sales: DataFrame) -> DataFrame:
+def _measure(current: DataFrame) -> DataFrame:
     measures = sales_measures(
         "total_sales", "max_price", "prev_day_sales_lag", "last_3_day_avg", "cumulative_mean"
     )
-    measured = BY_DAY.measure_short(current_sales(sales), **measures)
+    measured = BY_DAY.measure_short(current, **measures)
     return measured.withColumnRenamed("prev_day_sales_lag", "prev_qty")

@@ -63,7 +63,7 @@ def is_series(store_code: str, product_code: int | str) -> Column:
 
 def month_of_sale(date_column: str = "sales_date") -> Column:
     """The label by which stored sales tables are partitioned: the first day of the month."""
-    return F.trunc(date_column, "month").cast("string")
+    return F.trunc(date_column, "month")
 
 
 def current_sales(sales: DataFrame, up_to: str = "price") -> DataFrame:
@@ -72,6 +72,10 @@ def current_sales(sales: DataFrame, up_to: str = "price") -> DataFrame:
     Only the `PRECEDENCE` columns ``up_to`` the named one are read and returned; later ones can't
     change them. Unless a series is hot, windows over the result need no further shuffle.
     """
-    precedence = PRECEDENCE[: PRECEDENCE.index(up_to) + 1]
-    keyed = sales.where(has_full_key()).select(*DAY_KEY, *precedence)
-    return latest_per_key(cluster_unless_hot(keyed, SERIES_KEY), DAY_KEY, precedence)
+    keyed = sales.where(has_full_key()).select(*DAY_KEY, *PRECEDENCE[: PRECEDENCE.index(up_to) + 1])
+    return latest_per_day(cluster_unless_hot(keyed, SERIES_KEY))
+
+
+def latest_per_day(sales: DataFrame) -> DataFrame:
+    """Per store, product and day, the row that is greatest in the `PRECEDENCE` columns present."""
+    return latest_per_key(sales, DAY_KEY, [name for name in PRECEDENCE if name in sales.columns])

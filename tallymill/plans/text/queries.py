@@ -23,6 +23,6 @@ def explode_array(spark: SparkSession, folder: str) -> DataFrame:
 
 def word_frequency_rank(spark: SparkSession, folder: str) -> DataFrame:
     """Every word in the documents with its count and its rank; equal counts share a rank."""
-    texts = spread(read_table(spark, folder, "documents").select("text"))
+    texts = spread(read_table(spark, folder, "documents").select("text"), splits_per_core=4)
     counts = texts.select(F.explode(words_of_text("text")).alias("word")).groupBy("word").count()
     return with_rank(materialize(counts), "count", "word_rank", descending=True)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.functions.columns import quoted
+from tallymill.sources.filesystem import list_names
 
 
 @dataclass(frozen=True)
@@ -25,7 +26,13 @@ class CatalogTable:
     properties: Mapping[str, str] = field(default_factory=dict)
 
     def create(self, schema: str, partition_by: Sequence[str] = ()) -> None:
-        """Create the table unless it exists; an existing one keeps its rows and properties."""
+        """Create the table unless it exists; an existing one keeps its rows and properties.
+
+        Rows that already lie at ``location`` become part of the new table, so it carries on
+        even with a catalog that ends with each session.
+        """
+        if self.spark.catalog.tableExists(self.name):
+            return
         clauses = [f"CREATE TABLE IF NOT EXISTS {self.name} ({schema}) USING {self.provider}"]
         if self.provider == "parquet":
             clauses.append("OPTIONS (compression 'zstd')")
@@ -37,6 +44,9 @@ class CatalogTable:
             pairs = (f"{_sql_text(k)} = {_sql_text(v)}" for k, v in self.properties.items())
             clauses.append(f"TBLPROPERTIES ({', '.join(pairs)})")
         self.spark.sql(" ".join(clauses))
+        has_files = self.location and list_names(self.spark, self.location)
+        if has_files and partition_by and self.provider == "parquet":
+            self.spark.catalog.recoverPartitions(self.name)
 
     def append(self, rows: DataFrame) -> None:
         """Add the rows, matching columns by name. Appending them again adds them again."""

@@ -15,7 +15,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from tallymill.functions.cells import fitting_types, narrowest_type, parse_cell, split_cells
+from tallymill.functions.cells import (
+    fitting_types,
+    narrowest_type,
+    parse_cell,
+    parse_cells,
+    split_cells,
+)
 from tallymill.functions.columns import column_named, quoted
 from tallymill.operators.joins import lookup
 from tallymill.operators.layout import compute_once, spread
@@ -94,10 +100,7 @@ def with_cells(lines: DataFrame) -> DataFrame:
 
 def parse_lines(lines: DataFrame, schema: StructType | str, keep: Sequence[str] = ()) -> DataFrame:
     """The records of a line table, typed as in `scan_typed`, after the columns in ``keep``."""
-    typed = [
-        parse_cell(F.get("cells", index), field.dataType).alias(field.name)
-        for index, field in enumerate(as_struct(schema))
-    ]
+    typed = parse_cells("cells", as_struct(schema))
     return with_cells(lines.where(is_data())).select(*keep, *typed)
 
 
@@ -107,21 +110,22 @@ def infer_column_types(lines: DataFrame, by: Sequence[str] = ("file_name",)) ->
     Gives ``position`` (from 1), ``column_name``, ``value_count`` and ``inferred_type``. Where
     a group spans several files, the earliest header that reaches a position names it.
     """
-    cells = spread(lines.where(is_header() | is_data())).select(
-        *by, "line_id", "line_no", F.posexplode(split_cells(F.col("line"))).alias("index", "cell")
+    cells = with_cells(lines.where(is_header() | is_data())).select(
+        *by,
+        F.when(is_header(), F.col("line_id")).alias("header_id"),
+        F.posexplode("cells").alias("index", "cell"),
     )
+    in_header = F.isnotnull("header_id")
     # Header cells are grouping keys at first, which keeps the large aggregate fixed-width.
-    header = F.when(is_header(), F.struct("line_id", "cell"))
-    types = F.when(~is_header(), fitting_types(F.col("cell")))
     tallies = (
-        cells.select(*by, "index", header.alias("header"), types.alias("types"))
-        .groupBy(*by, "index", "header")
+        cells.withColumn("types", F.when(~in_header, fitting_types(F.col("cell"))))
+        .groupBy(*by, "index", "header_id", F.when(in_header, F.col("cell")).alias("name"))
         .agg(F.count("types").alias("values"), F.bit_and("types").alias("types"))
     )
     return (
         tallies.groupBy(*by, (F.col("index") + 1).alias("position"))
         .agg(
-            F.min("header")["cell"].alias("column_name"),
+            F.min_by("name", "header_id").alias("column_name"),
             F.sum("values").alias("value_count"),
             narrowest_type(F.bit_and("types")).alias("inferred_type"),
         )

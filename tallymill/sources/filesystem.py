@@ -1,5 +1,7 @@
 """The few file operations that DataFrames don't offer, on any storage that Spark can read."""
 
+from collections.abc import Collection
+
 from pyspark.sql import SparkSession
 
 
@@ -37,9 +39,9 @@ class OwnedFolders:
         storage.mkdirs(path)
         self._folders.add(folder)
 
-    def remove_all_but(self, needed: set[str]) -> None:
-        """Remove the folders created here, except those that are still needed."""
-        for folder in self._folders - needed:
+    def remove(self, keep: Collection[str] = ()) -> None:
+        """Remove the folders created here, except those to ``keep``."""
+        for folder in self._folders.difference(keep):
             storage, path = _resolve(self._spark, folder)
             storage.delete(path, True)
-        self._folders &= needed
+            self._folders.remove(folder)

@@ -5,4 +5,4 @@ from pyspark.sql import DataFrame
 
 def set_aside(rows: DataFrame, path: str) -> None:
     """Add rows to a quarantine folder. It is a log: each run adds what that run rejected."""
-    rows.write.parquet(str(path), mode="append", compression="zstd")
+    rows.write.parquet(str(path), mode="append")

@@ -4,11 +4,19 @@ import atexit
 import shutil
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallymill.functions.columns import quoted
+from tallymill.sources.filesystem import OwnedFolders
+
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+_workspace: ContextVar[str | None] = ContextVar("workspace", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's own folder below ``spark.checkpoint.dir``.
@@ -33,18 +41,38 @@ def _temporary_folder(master: str) -> str:
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """A path in the shared folder that nothing has used yet."""
-    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    return f"{_workspace.get() or shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute the rows once, now, into the shared folder, keeping partitions and order."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+@contextmanager
+def workspace(spark: SparkSession) -> Iterator[None]:
+    """Put the block's working tables into one new folder, and remove that when the block ends.
+
+    Results are lazy and may read those tables, so store or collect them within the block.
+    """
+    folder, owned = new_folder(spark, "workspace"), OwnedFolders(spark)
+    owned.create(folder)
+    token = _workspace.set(folder)
+    try:
+        yield
+    finally:
+        _workspace.reset(token)
+        owned.remove()
 
 
-def materialize_by(rows: DataFrame, column: str) -> DataFrame:
-    """Compute the rows once, now, so that a filter on ``column`` reads only its own rows."""
+def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+    """Compute the rows once, now, as a Parquet table in the shared folder.
+
+    Later steps read only the columns that they use, and the optimizer knows the true size.
+    With ``partition_by``, a filter on that column also reads only its own rows.
+    """
     spark = rows.sparkSession
-    folder = new_folder(spark, "staged")
-    rows.write.partitionBy(column).parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder).select(*rows.columns)
+    folder = new_folder(spark, "table")
+    rows.write.parquet(folder, partitionBy=partition_by)
+    return spark.read.schema(rows.schema).parquet(folder).select(*map(quoted, rows.columns))
+
+
+def materialize_in_order(rows: DataFrame) -> DataFrame:
+    """Like `materialize`, but slower to read, and keeping the partitions and their row order."""
+    shared_folder(rows.sparkSession)
+    return rows.checkpoint()

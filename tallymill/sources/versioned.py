@@ -24,7 +24,7 @@ class VersionedTable:
 
     Without ``partition`` each commit replaces the whole table. With it, a commit replaces only
     the partitions that its rows fall into. ``partition`` computes a row's label, such as its
-    month: non-null text of letters, digits and dashes, with few distinct values.
+    month: a non-null date, integer or plain word, with few distinct values.
     """
 
     def __init__(
@@ -45,8 +45,9 @@ class VersionedTable:
         return self.version() >= 0
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
-        """The labels of the partitions that these rows fall into."""
-        return {label for (label,) in rows.select(self._partition).distinct().collect()}
+        """The labels, as text, of the partitions that these rows fall into."""
+        labels = rows.select(self._partition.alias(_PART)).distinct()
+        return {label for (label,) in labels.select(labels[_PART].cast("string")).collect()}
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The current rows of the table, or of some of its partitions."""
@@ -73,7 +74,7 @@ class VersionedTable:
         used_before = set(self._owners().values())
         folder = f"{self._path}/v{version:012d}-{uuid.uuid4().hex}"
         self._write(rows.select(*self._schema.names).to(self._schema), folder)
-        self._written.remove_all_but(used_before | {folder})
+        self._written.remove(keep=used_before | {folder})
 
     def _write(self, rows: DataFrame, folder: str) -> None:
         if self._partition is None:
@@ -82,7 +83,7 @@ class VersionedTable:
             writer = rows.withColumn(_PART, self._partition).write.partitionBy(_PART)
         self._written.create(folder)
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.parquet(folder, mode="append", compression="zstd")
+        writer.parquet(folder, mode="append")
 
     def _commits(self) -> list[tuple[int, str, list[str]]]:
         """Version, folder and entry names of each finished write, oldest first."""

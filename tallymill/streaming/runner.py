@@ -56,7 +56,7 @@ def checkpointed(rows: DataFrame, folder: str, drain: bool) -> DataStreamWriter:
 def append_to_folder(rows: DataFrame, folder: str, drain: bool = True) -> RunningJob:
     """Append a stream to Parquet files, exactly once by the file sink's own log."""
     path = f"{folder}/rows"
-    query = checkpointed(rows, folder, drain).start(path, "parquet", compression="zstd")
+    query = checkpointed(rows, folder, drain).start(path, "parquet")
     return RunningJob([query], lambda: rows.sparkSession.read.schema(rows.schema).parquet(path))
 
 

@@ -73,7 +73,7 @@ def start_hourly_word_count(lines: DataFrame, folder: str, drain: bool = True) -
         lines.sparkSession,
         f"{folder}/hourly_counts",
         "hour_start timestamp_ntz, word string, count bigint",
-        partition=F.col("hour_start").cast("date").cast("string"),
+        partition=F.col("hour_start").cast("date"),
     )
 
     def publish(batch: DataFrame, batch_id: int) -> None:

@@ -63,7 +63,8 @@ def _daily_sales(dice):
 
 def _csv_line(dice, values, bad_cells):
     cells = ["" if value is None else str(value) for value in values]
-    cells = [_sometimes(dice, cell, *bad_cells, share=0.02) if bad_cells else cell for cell in cells]
+    if bad_cells:
+        cells = [_sometimes(dice, cell, *bad_cells, share=0.02) for cell in cells]
     cells = [f'"{cell}"' if "," in cell or dice.random() < 0.05 else cell for cell in cells]
     shapes = [cells[: dice.randrange(1, len(cells))], [*cells, "", "extra"], [""], ["   "]]
     return ",".join(_sometimes(dice, cells, *shapes, share=0.08))

@@ -98,7 +98,7 @@ def test_flattening_merges_types_and_names(spark):
     ]
     rows = parsed(spark, map(json.dumps, documents))
     flat = flatten_documents(rows, "doc", find_paths(rows, "text"), keep=[])
-    columns = {name: (kind, list(values)) for (name, kind), *values in zip(flat.dtypes, *tuples(flat))}
+    columns = {name: (kind, values) for (name, kind), *values in zip(flat.dtypes, *tuples(flat))}
     assert columns == {
         "n": ("bigint", [1, None, None]),
         "n_2": ("bigint", [None, 2, None]),

@@ -57,9 +57,8 @@ def test_sales_report(run, text_file, caplog):
         "08,5,2024-01-01,1,10,10",
     )
     report = run("sales-report", path, "--store-code", "07", "--series", "07", "005")
-    last_columns = {name: [row[-1] for row in sorted(rows, key=str)] for name, rows in report.items()}
-    assert len(last_columns.pop("all_measures")) == 4
-    assert last_columns == {
+    assert len(report.pop("all_measures")) == 4
+    assert {name: [row[-1] for row in sorted(rows)] for name, rows in report.items()} == {
         "running_total": [2, 8, 8],
         "running_top_price": [10, 10, 12],
         "previous_sale": [None, 2, 6],
@@ -119,7 +118,7 @@ def test_jobs_report(run, text_file):
 
 
 def test_profile_load(spark, run, text_file, tmp_path):
-    path = text_file("profiles.csv", "id,json_str", '1,"{""user"": {""age"": 44}, ""tags"": [1,2]}"')
+    path = text_file("docs.csv", "id,json_str", '1,"{""user"": {""age"": 44}, ""tags"": [1, 2]}"')
     report = run("load-profiles", path, unique_table_name(spark, "cli"), tmp_path / "quarantine")
     assert report == {"profiles": [(1, None, 44, None, None, None, "2", "No email provided")]}
 

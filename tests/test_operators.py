@@ -62,7 +62,7 @@ def test_a_large_lookup_keeps_hot_keys_out_of_the_shuffle(spark, skewed, low_lim
 
 def test_positions_are_gapless_and_dominant_values_span_tasks(spark, skewed):
     with session_settings(spark, UNCOALESCED):
-        numbered = with_position(skewed, [F.desc("key")])
+        numbered = with_position(skewed, [F.desc("key")], sort=True)
     keys, positions = zip(*tuples(numbered))
     assert list(positions) == list(range(1, 30_001))
     assert list(keys) == sorted(keys, key=lambda key: -1 if key is None else key, reverse=True)

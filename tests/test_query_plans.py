@@ -67,7 +67,7 @@ def test_top_rows_are_chosen_before_the_shuffle(plan):
 
 
 def test_each_document_is_parsed_once(plan):
-    assert plan("variant_fields").count("parseJson") == 1
+    assert plan("variant_fields").count("from_json(") == 1
 
 
 @pytest.mark.parametrize("name", ["people_jobs_report", "profile_jobs_join"])

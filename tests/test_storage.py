@@ -9,7 +9,13 @@ from pyspark.sql import functions as F
 
 from tallymill.sources.catalog import CatalogTable, unique_table_name
 from tallymill.sources.literals import literal_table
-from tallymill.sources.scratch import CHECKPOINT_DIR, new_folder, shared_folder
+from tallymill.sources.scratch import (
+    CHECKPOINT_DIR,
+    materialize,
+    new_folder,
+    shared_folder,
+    workspace,
+)
 from tallymill.sources.versioned import VersionedTable
 from tests.support.compare import assert_same_rows, tuples
 
@@ -25,6 +31,15 @@ def test_working_folders_lie_in_the_configured_shared_folder(spark):
     assert new_folder(spark, "a") != new_folder(spark, "a")
 
 
+def test_a_workspace_removes_its_own_tables_and_no_others(spark):
+    outside = materialize(spark.range(3))
+    with workspace(spark):
+        inside = materialize(outside)
+        assert inside.count() == 3
+    assert not any(Path(uri.removeprefix("file://")).exists() for uri in inside.inputFiles())
+    assert outside.count() == 3
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=CHECKPOINT_DIR):
@@ -44,7 +59,8 @@ def test_a_commit_may_read_the_rows_that_it_replaces(spark, tmp_path):
 def test_a_failed_commit_leaves_the_table_as_it_was(spark, tmp_path):
     table = VersionedTable(spark, tmp_path, SCHEMA)
     table.commit(rows_of(spark, ("north", 1)))
-    failing = spark.range(8).selectExpr("'x' AS region", "if(id < 7, id, raise_error('lost')) amount")
+    amount = "if(id < 7, id, raise_error('lost')) AS amount"
+    failing = spark.range(8).selectExpr("'x' AS region", amount)
     with pytest.raises(Exception, match="lost"):
         table.commit(failing)
     assert tuples(VersionedTable(spark, tmp_path, SCHEMA).read()) == [("north", 1)]

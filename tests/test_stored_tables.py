@@ -100,9 +100,12 @@ def test_validation_quarantines_or_fails(spark, deliveries, tmp_path):
 
 
 def test_the_log_describes_real_files_and_every_past_state(spark, deliveries, tmp_path):
-    table = CatalogTable(spark, unique_table_name(spark, "log"), str(tmp_path / "table"))
-    log = ProfileLog(table, tmp_path / "quarantine")
-    log.append_batches(deliveries.where("batch_no = 1"))
+    def open_in_new_catalog():
+        table = CatalogTable(spark, unique_table_name(spark, "log"), str(tmp_path / "table"))
+        return ProfileLog(table, tmp_path / "quarantine")
+
+    open_in_new_catalog().append_batches(deliveries.where("batch_no = 1"))
+    log = open_in_new_catalog()
     summary = log.append_batches(deliveries.where("batch_no > 1"))
     files = len(list((tmp_path / "table").rglob("*.parquet")))
     assert_same_rows(summary, [(2, 1, 1, 4, 1, files - 1), (3, 1, 0, 5, 1, files)])
