@@ -1,12 +1,14 @@
 """Applying a caller's function to every value of a column."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
+from tallymill.sources.literals import sequence_table
+
 
 def map_column(
     rows: DataFrame,
@@ -22,8 +24,6 @@ def map_column(
 
     With ``returns``, the function may be any Python code that gives that type. It is called on
     the executors with each non-null value, transferred in Arrow batches; null gives null.
-
-    To map a literal sequence, pass `tallymill.sources.literals.sequence_table` as the rows.
     """
     if returns is None:
         return rows.withColumn(name, function(F.col(column)))
@@ -33,3 +33,13 @@ def map_column(
         return None if value is None else function(value)
 
     return rows.withColumn(name, apply(column))
+
+
+def map_sequence(
+    spark: SparkSession,
+    values: Iterable[Any],
+    function: Callable[[Any], Any],
+    returns: DataType | str | None = None,
+) -> DataFrame:
+    """Distribute literal values and give each ``value`` its ``result``, as in `map_column`."""
+    return map_column(sequence_table(spark, values), "value", function, "result", returns)

@@ -44,13 +44,15 @@ class Series:
 
         This counts the rows per series first, so materialize rows that are costly to compute.
         """
+        if taken := measures.keys() & rows.columns:
+            raise ValueError(f"Measures need new column names, not {sorted(taken)}")
         hot_keys = find_hot_keys(rows, self.keys)
         if hot_keys is None:
             return self.measure_short(rows, **measures)
         short, long = hot_keys.split(rows)
         by_ties, by_rows = _separate_ties(measures)
         if by_ties:
-            long = self.measure_ties(long, **by_ties)
+            long = self._measure_ties(long, by_ties)
         if by_rows:
             long = self._measure_chunks(long, by_rows, hot_keys.task_rows // _CHUNKS_PER_TASK)
         return self.measure_short(short, **measures).unionByName(long)
@@ -65,11 +67,11 @@ class Series:
         columns = {name: self._column(measure) for name, measure in (by_rows | by_ties).items()}
         return _keep(rows.withColumns(columns), rows, measures)
 
-    def measure_ties(self, rows: DataFrame, /, **measures: Cumulative) -> DataFrame:
-        """Add measures through ties without sorting the rows.
+    def _measure_ties(self, rows: DataFrame, measures: Mapping[str, Cumulative]) -> DataFrame:
+        """Add measures through ties to long series, without sorting their rows.
 
         Tied rows share their results, so they are aggregated to one row, measured as such,
-        and the results are looked up. That pays where there are many rows per tie.
+        and the results are looked up.
         """
         tie = [*self.keys, self.order[0]]
         totals = materialize(

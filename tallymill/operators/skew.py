@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymill import settings
-from tallymill.sources.literals import literal_table
 
 _ROWS = "_key_rows"
 
@@ -42,13 +41,15 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys | None:
     spark = rows.sparkSession
     floor, tasks = settings.min_hot_rows(spark), settings.shuffle_width(spark)
     sizes = rows.groupBy(*keys).agg(F.count("*").alias(_ROWS))
-    largest = sizes.where(F.col(_ROWS) > floor).orderBy(F.desc(_ROWS)).take(tasks)
-    if not largest:
+    largest = sizes.where(F.col(_ROWS) > floor).orderBy(F.desc(_ROWS)).limit(tasks).toArrow()
+    if largest.num_rows == 0:
         return None
-    total = rows.count() if keys else largest[0][_ROWS]
-    task_rows = max(floor, total // tasks)
-    hot = [size for size in largest if size[_ROWS] > task_rows]
-    return HotKeys(keys, literal_table(spark, hot, sizes.schema), task_rows) if hot else None
+    most_rows = largest[_ROWS][0].as_py()
+    task_rows = max(floor, (rows.count() if keys else most_rows) // tasks)
+    if most_rows <= task_rows:
+        return None
+    hot = spark.createDataFrame(largest, sizes.schema).where(F.col(_ROWS) > task_rows)
+    return HotKeys(keys, hot, task_rows)
 
 
 def cluster_unless_hot(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -13,8 +13,7 @@ from tallymill.plans.sales.series import (
     is_series,
     sales_measures,
 )
-from tallymill.sources.csv import scan_inferred, scan_typed
-from tallymill.sources.scratch import materialize
+from tallymill.sources.csv import load_and_infer
 
 logger = logging.getLogger(__name__)
 
@@ -32,9 +31,9 @@ def read_delivery(spark: SparkSession, path: str) -> DataFrame:
     One bad cell makes inference call a whole column text, which would sort dates wrongly and
     fail the sums. So such a column is reported and read with its usual type, bad cells as null.
     """
-    inferred = scan_inferred(spark, path)
-    sales = scan_typed(spark, path, DELIVERY_SCHEMA)
-    for (_, found), (name, usual) in zip(inferred.dtypes, sales.dtypes):
+    sales, inferred = load_and_infer(spark, path, DELIVERY_SCHEMA)
+    for name, usual in sales.dtypes:
+        found = inferred.get(name, usual)
         if usual not in (found, "string") and (found, usual) not in _WIDENINGS:
             logger.warning("%s reads as %s; its cells that aren't %s are null", name, found, usual)
     return sales
@@ -51,7 +50,7 @@ def sales_report(
     Running total and running top price are reported for one store; previous sale, trailing
     mean and cumulative mean for one series. The files are parsed once for all of them.
     """
-    sales = materialize(read_delivery(spark, path).drop("sales_rev"))
+    sales = read_delivery(spark, path).drop("sales_rev")
     measured = _AS_DELIVERED.measure(sales, **sales_measures())
     of_store = measured.where(F.col("store_code") == store_code)
     of_series = measured.where(is_series(*series))

@@ -11,7 +11,7 @@ Line 1 of each file is its header, and blank lines are skipped. A record is one
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -57,12 +57,37 @@ def scan_typed(spark: SparkSession, path: str, schema: StructType | str) -> Data
     Every data line gives a row. A missing, empty or ill-typed cell is null and leaves the
     other cells intact; cells beyond the schema are ignored.
     """
+    fields = as_struct(schema)
+    return _with_types(_scan_text(spark, path, fields.names), fields)
+
+
+def load_and_infer(
+    spark: SparkSession, path: str, schema: StructType | str
+) -> tuple[DataFrame, dict[str, str]]:
+    """Materialize the rows of `scan_typed`, and infer each column's type in the same pass.
+
+    Spark's own inference would read all files a second time.
+    """
+    fields, inference = as_struct(schema), Observation()
+    types = [
+        narrowest_type(F.bit_and(fitting_types(column_named(name)))).alias(name)
+        for name in fields.names
+    ]
+    cells = _scan_text(spark, path, fields.names).observe(inference, *types)
+    return materialize(_with_types(cells, fields)), inference.get
+
+
+def _scan_text(spark: SparkSession, path: str, names: Sequence[str]) -> DataFrame:
+    as_text = StructType([StructField(name, StringType()) for name in names])
     if is_parquet(path):
-        return parse_lines(read_lines(spark, path), schema)
-    fields = as_struct(schema).fields
-    as_text = StructType([StructField(field.name, StringType()) for field in fields])
-    typed = {field.name: parse_cell(column_named(field.name), field.dataType) for field in fields}
-    return spark.read.csv(path, as_text, header=True, escape='"').withColumns(typed)
+        return parse_lines(read_lines(spark, path), as_text)
+    return spark.read.csv(path, as_text, header=True, escape='"')
+
+
+def _with_types(cells: DataFrame, schema: StructType) -> DataFrame:
+    return cells.withColumns(
+        {field.name: parse_cell(column_named(field.name), field.dataType) for field in schema}
+    )
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -17,6 +18,9 @@ _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# A stream copies the session's settings when it starts, so no two may start at once.
+_STARTING = Lock()
+
 
 @dataclass(frozen=True)
 class RunningJob:
@@ -73,7 +77,7 @@ def publish_batches(
     After a failure the last batch is delivered again, so ``publish`` must be idempotent.
     """
     writer = checkpointed(rows, folder, drain).outputMode(output_mode).foreachBatch(publish)
-    with _state_on_disk(rows.sparkSession):
+    with _STARTING, _state_on_disk(rows.sparkSession):
         return RunningJob([writer.start()], table.read)
 
 

@@ -3,16 +3,12 @@ from pathlib import Path
 
 import pytest
 
-from tallymill import settings
 from tallymill.session import build_session
 from tallymill.sources.datasets import SCHEMAS
 from tests.support.awkward_tables import awkward_tables
-from tests.support.spark import session_settings
+from tests.support.spark import LOW_LIMITS, session_settings
 from tests.support.tables import write_tables
 
-# Limits so low that a few hundred rows take the routes meant for hot keys and large lookups.
-LOW_LIMITS = {settings.MIN_HOT_ROWS: "8", settings.MAX_BROADCAST_BYTES: "0"}
-
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):

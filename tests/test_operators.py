@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tallymill import settings
 from tallymill.operators.joins import fits_broadcast, lookup
 from tallymill.operators.layout import cached, spread
-from tallymill.operators.mapping import map_column
+from tallymill.operators.mapping import map_sequence
 from tallymill.operators.ordering import latest_per_key, top_rows_per_key, with_position
 from tallymill.operators.ranking import with_rank
 from tallymill.operators.skew import find_hot_keys
@@ -109,7 +109,7 @@ def test_only_narrow_scans_are_spread(spark):
 
 @pytest.mark.parametrize("values", [range(1, 6), [1, 2, 3, 4, 5]])
 def test_mapping_a_literal_sequence_stays_in_the_jvm(spark, values):
-    mapped = map_column(sequence_table(spark, values), "value", lambda value: value * 2, "twice")
+    mapped = map_sequence(spark, values, lambda value: value * 2)
     assert_same_rows(mapped, [(value, 2 * value) for value in values])
     assert "Python" not in plan_of(mapped)
 
@@ -119,5 +119,5 @@ def test_mapping_with_any_python_function(spark):
         return zlib.crc32(value.to_bytes(8, "big"))
 
     values = [1, 2**60 + 1, None]
-    mapped = map_column(sequence_table(spark, values), "value", checksum, "crc", returns="bigint")
+    mapped = map_sequence(spark, values, checksum, returns="bigint")
     assert_same_rows(mapped, [(value, value and checksum(value)) for value in values])

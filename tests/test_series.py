@@ -102,6 +102,11 @@ def test_chunked_series_give_the_results_of_whole_ones(spark, low_limits, rows):
     assert_same_rows(measured, list(measured_by_hand(rows)))
 
 
+def test_a_measure_may_not_replace_a_column(spark):
+    with pytest.raises(ValueError, match="new column names"):
+        Series([], ["id"]).measure(spark.range(3), id=measures.lag("id"))
+
+
 def test_an_offset_may_be_longer_than_a_chunk(spark, low_limits):
     measured = Series([], ["id"]).measure(spark.range(200), back=measures.lead("id", -50))
     assert_same_rows(measured, [(n, n - 50 if n >= 50 else None) for n in range(200)])

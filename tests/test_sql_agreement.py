@@ -1,11 +1,13 @@
 """Each query against the DuckDB statement of the same name, in names, types and rows."""
 
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 
 import pytest
 
 from tallymill.registry import all_queries
 from tests.support.compare import assert_matches_sql
+from tests.support.spark import LOW_LIMITS, session_settings
 
 
 def statement_for(query):
@@ -13,14 +15,24 @@ def statement_for(query):
     return getattr(statements, query.__name__.upper(), None)
 
 
-WITH_SQL = [pytest.param(q, id=name) for name, q in all_queries().items() if statement_for(q)]
+WITH_SQL = {name: query for name, query in all_queries().items() if statement_for(query)}
 
 
-@pytest.mark.parametrize("query", WITH_SQL)
-def test_query_matches_sql(spark, folder, query):
-    assert_matches_sql(query(spark, folder), folder, statement_for(query))
+@pytest.fixture(scope="module", params=["sample", "awkward", "empty"])
+def comparisons(request, spark):
+    """The selected queries' comparisons on one set of tables, run side by side to save time."""
+    folder = request.getfixturevalue(f"{request.param}_folder")
+    tests = [item for item in request.session.items if "comparisons" in item.fixturenames]
+    selected = dict.fromkeys(test.callspec.params["name"] for test in tests)
 
+    def compare(query):
+        assert_matches_sql(query(spark, folder), folder, statement_for(query))
 
-@pytest.mark.parametrize("query", WITH_SQL)
-def test_query_matches_sql_on_empty_tables(spark, empty_folder, query):
-    assert_matches_sql(query(spark, empty_folder), empty_folder, statement_for(query))
+    limits = LOW_LIMITS if request.param == "awkward" else {}
+    with session_settings(spark, limits), ThreadPoolExecutor(max_workers=4) as pool:
+        return {name: pool.submit(compare, WITH_SQL[name]) for name in selected}
+
+
+@pytest.mark.parametrize("name", WITH_SQL)
+def test_query_matches_sql(comparisons, name):
+    comparisons[name].result()
