@@ -7,6 +7,8 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallymill.core.scratch import workspace
+from tallymill.core.session import build_session
 from tallymill.plans.cases.analysis import FOCUS_LOCATION, explore_cases
 from tallymill.plans.churn.model import predict_churn
 from tallymill.plans.housing.profile import profile_housing
@@ -14,10 +16,8 @@ from tallymill.plans.people.reports import AGE_BOUND, age_report, jobs_report
 from tallymill.plans.profiles.tables import TABLE_PROPERTIES, load_profiles, read_profile_fields
 from tallymill.plans.sales.report import FOCUS_SERIES, FOCUS_STORE, sales_report
 from tallymill.registry import all_queries
-from tallymill.session import build_session
 from tallymill.sources.catalog import CatalogTable
 from tallymill.sources.csv import read_input
-from tallymill.sources.scratch import workspace
 from tallymill.streaming.sources import stream_text
 from tallymill.streaming.words import start_word_count
 

@@ -10,8 +10,8 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallymill.core.filesystem import OwnedFolders
 from tallymill.functions.columns import quoted
-from tallymill.sources.filesystem import OwnedFolders
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 

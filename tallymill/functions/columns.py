@@ -1,5 +1,9 @@
 """Referring to columns by name."""
 
+from collections.abc import Sequence
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -12,3 +16,8 @@ def quoted(name: str) -> str:
 def column_named(name: str) -> Column:
     """The top-level column with exactly this name; a dot doesn't reach into a struct."""
     return F.col(quoted(name))
+
+
+def all_present(names: Sequence[str]) -> Column:
+    """Whether none of the columns is null. Unlike ``dropna``, this filter reaches the scan."""
+    return reduce(and_, map(F.isnotnull, names))

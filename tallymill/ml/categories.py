@@ -7,10 +7,10 @@ from typing import Self
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallymill.core.scratch import materialize
 from tallymill.operators.joins import lookup
 from tallymill.operators.measures import row_number
 from tallymill.operators.series import Series
-from tallymill.sources.scratch import materialize
 
 
 @dataclass(frozen=True)

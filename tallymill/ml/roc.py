@@ -11,12 +11,12 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallymill import settings
+from tallymill.core import settings
+from tallymill.core.literals import literal_table
+from tallymill.core.scratch import materialize
 from tallymill.functions.numbers import is_finite
 from tallymill.operators.measures import Through, running_total
 from tallymill.operators.series import Series
-from tallymill.sources.literals import literal_table
-from tallymill.sources.scratch import materialize
 
 
 def area_under_roc(rows: DataFrame, score: str, label: str, by: Sequence[str] = ()) -> DataFrame:

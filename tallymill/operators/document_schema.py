@@ -6,12 +6,12 @@ from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from tallymill.core.literals import as_struct
 from tallymill.functions.variant import elements_at, members_at
-from tallymill.sources.literals import as_struct
 
 _KINDS = {
     dict: "object",
@@ -106,35 +106,44 @@ def flatten_documents(
 ) -> DataFrame:
     """The columns in ``keep``, then a typed column for each of the ``paths`` that holds scalars.
 
-    A column is bigint, double or boolean if all its values are, and text otherwise. Below an
+    A column is bigint, double or boolean if all its scalars are, and text otherwise. Below an
     array it is the list of all values found. Documents that use data as keys can have more than
     ``max_columns`` paths: the commonest then get columns, and the whole ``document`` is kept
     beside them so that no value is lost.
     """
-    kinds = F.array_remove(F.collect_set("kind"), "null")
-    data_type = (
-        F.when((kinds == F.lit(["number"])) & F.every("fits_bigint"), "bigint")
-        .when(kinds == F.lit(["number"]), "double")
-        .when(kinds == F.lit(["boolean"]), "boolean")
-        .otherwise("string")
-    )
-    leaves = (
-        paths.where(~F.col("kind").isin("object", "array"))
-        .groupBy("path", "steps")
-        .agg(data_type.alias("data_type"), F.sum("documents").alias("documents"))
-        .orderBy(F.desc("documents"), "path")
-        .take(max_columns + 1)
-    )
+    leaves = _scalar_paths(paths).orderBy(F.desc("documents"), "path").take(max_columns + 1)
     kept = [*keep, document] if len(leaves) > max_columns else list(keep)
     taken = {name.lower() for name in kept}
     columns = {}
     for leaf in leaves[:max_columns]:
         name = _free_name(leaf.steps, taken)
         taken.add(name)
-        columns[name] = _values_at(F.col(document), leaf.steps, leaf.data_type)
+        columns[name] = _values_at(F.col(document), leaf.steps, leaf)
     return rows.select(*kept, *(columns[name].alias(name) for name in sorted(columns)))
 
 
+def _scalar_paths(paths: DataFrame) -> DataFrame:
+    """Each path that needs a column, with its ``data_type`` and whether it ``also_nests``."""
+    nests = F.col("kind").isin("object", "array")
+    merged = paths.groupBy("path").agg(
+        F.min("steps").alias("steps"),
+        F.collect_set(F.when(~nests & (F.col("kind") != "null"), F.col("kind"))).alias("kinds"),
+        F.some(nests).alias("also_nests"),
+        F.every("fits_bigint").alias("fits_bigint"),
+        F.sum(F.when(~nests, F.col("documents"))).alias("documents"),
+    )
+    kinds = F.col("kinds")
+    data_type = (
+        F.when((kinds == F.lit(["number"])) & F.col("fits_bigint"), "bigint")
+        .when(kinds == F.lit(["number"]), "double")
+        .when(kinds == F.lit(["boolean"]), "boolean")
+        .otherwise("string")
+    )
+    # A null in place of an object or array already shows in the columns below it.
+    needed = (F.size(kinds) > 0) | ~F.col("also_nests")
+    return merged.where(needed).withColumn("data_type", data_type)
+
+
 def _free_name(steps: Sequence[str | None], taken: set[str]) -> str:
     """A lower-case column name for a path, numbered if a commoner path has the same."""
     keys = [key for key in steps if key is not None]
@@ -148,17 +157,23 @@ def _free_name(steps: Sequence[str | None], taken: set[str]) -> str:
     return name
 
 
-def _values_at(value: Column, steps: Sequence[str | None], data_type: str) -> Column:
+def _values_at(value: Column, steps: Sequence[str | None], leaf: Row) -> Column:
+    """Follow the remaining steps of a leaf's path down from a variant."""
     path = "$"
     for index, key in enumerate(steps):
         rest = steps[index + 1 :]
         if key is None:
-            each = F.transform(
-                elements_at(value, path), lambda element: _values_at(element, rest, data_type)
-            )
-            return F.flatten(F.array_compact(each)) if None in rest else each
+            return _values_of_each(elements_at(value, path), rest, leaf)
         if not _PLAIN_KEY.fullmatch(key):
             # Paths have no escapes for quotes, whereas a map takes any key.
-            return _values_at(members_at(value, path)[key], rest, data_type)
+            return _values_at(members_at(value, path)[key], rest, leaf)
         path = f"{path}.{key}"
-    return F.try_variant_get(value, path, data_type)
+    scalar = F.try_variant_get(value, path, leaf.data_type)
+    if not leaf.also_nests:
+        return scalar
+    return F.when(members_at(value, path).isNull() & elements_at(value, path).isNull(), scalar)
+
+
+def _values_of_each(elements: Column, steps: Sequence[str | None], leaf: Row) -> Column:
+    each = F.transform(elements, lambda element: _values_at(element, steps, leaf))
+    return F.flatten(F.array_compact(each)) if None in steps else each

@@ -1,15 +1,15 @@
-"""Attaching a lookup table to a large table."""
+"""Joins that stay parallel when a key is hot."""
 
 from collections.abc import Sequence
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
+from pyspark.sql.types import DataType
 
-from tallymill import settings
-from tallymill.functions.columns import column_named
-from tallymill.operators.skew import find_hot_keys
+from tallymill.core import settings
+from tallymill.functions.columns import all_present, column_named
+from tallymill.operators.skew import HotKeys, find_hot_keys
 
 _WORD_BYTES = 8
 
@@ -35,12 +35,9 @@ def fits_broadcast(table: DataFrame) -> bool:
 
 def _bytes_of(value: Column, data_type: DataType) -> Column:
     """About what a value takes in a row: one word, plus its content if that varies in length."""
-    if isinstance(data_type, (StringType, BinaryType)):
+    if data_type.typeName() in ("string", "binary"):
         content = F.octet_length(value)
-    elif isinstance(data_type, (ArrayType, StructType)) or data_type.typeName() in (
-        "map",
-        "variant",
-    ):
+    elif data_type.typeName() in ("array", "map", "struct", "variant"):
         content = F.octet_length(F.to_json(value)).cast("bigint") * _WORD_BYTES
     else:
         return F.lit(_WORD_BYTES)
@@ -69,3 +66,37 @@ def lookup(
     return join_null_safe(ordinary_rows, table, keys, how).unionByName(
         join_null_safe(hot_rows, F.broadcast(hot_table), keys, how)
     )
+
+
+def salt_hot_keys(
+    left: DataFrame, right: DataFrame, keys: Sequence[str]
+) -> tuple[DataFrame, DataFrame, list[str]]:
+    """Prepare an inner join with repeats on both sides: give the sides and the columns to join on.
+
+    The rows of a key that is hot on one side are dealt over several salts, and its rows on the
+    other side are copied to each of them. Without hot keys, nothing changes. Both sides are
+    read here already, so materialize them if they are costly.
+    """
+    hot_left, hot_right = find_hot_keys(left, keys), find_hot_keys(right, keys)
+    on = list(keys)
+    if hot_left:
+        on.append("_left_salt")
+        left, right = _deal_and_copy(left, right, hot_left, on[-1])
+    if hot_right:
+        on.append("_right_salt")
+        right, left = _deal_and_copy(right, left, hot_right, on[-1])
+    return left, right, on
+
+
+def _deal_and_copy(
+    dealt: DataFrame, copied: DataFrame, hot_keys: HotKeys, salt: str
+) -> tuple[DataFrame, DataFrame]:
+    dealt, copied = (
+        hot_keys.with_piece_count(side.where(all_present(hot_keys.keys)), salt)
+        for side in (dealt, copied)
+    )
+    # Unlike a random number, the source partition is the same when a lost task runs again.
+    return (
+        dealt.withColumn(salt, F.spark_partition_id() % F.col(salt)),
+        copied.withColumn(salt, F.explode(F.sequence(F.lit(0), F.col(salt) - 1))),
+    )

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
-from tallymill.sources.literals import sequence_table
+from tallymill.core.literals import sequence_table
 
 
 def map_column(

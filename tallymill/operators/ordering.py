@@ -6,10 +6,10 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallymill import settings
+from tallymill.core import settings
+from tallymill.core.literals import literal_table
+from tallymill.core.scratch import materialize, materialize_in_order
 from tallymill.functions.columns import column_named
-from tallymill.sources.literals import literal_table
-from tallymill.sources.scratch import materialize, materialize_in_order
 
 Order = Sequence[Column | str]
 
@@ -55,21 +55,15 @@ def top_rows(rows: DataFrame, order: Order, count: int, name: str = "position")
 
 
 def top_rows_per_key(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Order,
-    count: int,
-    name: str = "position",
-    keep_ties: bool = False,
+    rows: DataFrame, keys: Sequence[str], order: Order, count: int, name: str = "position"
 ) -> DataFrame:
-    """The first ``count`` rows of each key, or its first ``count`` ranks with ``keep_ties``.
+    """The first ``count`` rows of each key, numbered from 1.
 
     Spark applies the limit on the map side too (``WindowGroupLimit``, by default for counts up
     to 1000), so a hot key sends only each task's best rows through the shuffle.
     """
-    numbering = F.rank() if keep_ties else F.row_number()
-    window = Window.partitionBy(*keys).orderBy(*order)
-    return rows.withColumn(name, numbering.over(window)).where(F.col(name) <= count)
+    position = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    return rows.withColumn(name, position).where(F.col(name) <= count)
 
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], precedence: Sequence[str]) -> DataFrame:

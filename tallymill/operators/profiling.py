@@ -6,9 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, NumericType, StringType, StructField
 
+from tallymill.core.literals import literal_table
 from tallymill.functions.columns import column_named
 from tallymill.functions.numbers import parse_decimal
-from tallymill.sources.literals import literal_table
 
 
 def schema_table(rows: DataFrame) -> DataFrame:

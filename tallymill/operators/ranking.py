@@ -1,27 +1,48 @@
-"""Ranking a whole table."""
+"""Ranks: 1 plus the number of rows ahead, so that ties share a rank and leave a gap after it.
+
+Spark's ``rank`` sorts a whole table or key in one task. Here the rows aren't sorted at all:
+only the counts per distinct value are summed up in order, and each row looks up its value's rank.
+"""
+
+from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallymill.core.scratch import materialize
 from tallymill.operators.joins import lookup
-from tallymill.operators.measures import Through, running_total
+from tallymill.operators.measures import Cumulative, Through, running_total
+from tallymill.operators.ordering import top_rows_per_key
 from tallymill.operators.series import Series
-from tallymill.sources.scratch import materialize
 
 
 def with_rank(
     rows: DataFrame, value: Column | str, name: str = "rank", descending: bool = False
 ) -> DataFrame:
-    """Add 1 plus the number of rows ahead, so that ties share a rank and leave a gap after it.
-
-    Null is the lowest value. ``rank`` over an unpartitioned window would sort all rows in one
-    task. Here the rows aren't sorted at all: only the counts per distinct value are summed up
-    in order, in chunks if they are many, and each row looks up the rank of its value.
-    """
+    """Add each row's rank in the whole table. Null is the lowest value."""
     valued = rows.withColumn("_value", F.col(value) if isinstance(value, str) else value)
     counts = materialize(valued.groupBy("_value").agg(F.count("*").alias("_rows")))
     in_order = Series([], [F.desc("_value") if descending else F.asc("_value")])
-    ranks = in_order.measure(counts, _ahead=running_total("_rows", Through.PREVIOUS_ROW)).select(
-        "_value", (F.coalesce("_ahead", F.lit(0)) + 1).alias(name)
-    )
+    ranks = in_order.measure(counts, **{name: _rank_from_counts()}).drop("_rows")
     return lookup(valued, ranks, ["_value"]).drop("_value")
+
+
+def top_ranks_per_key(
+    rows: DataFrame, keys: Sequence[str], value: str, ranks: int, name: str = "rank"
+) -> DataFrame:
+    """The rows in each key's first ``ranks`` ranks by falling value, however many of them tie.
+
+    The rows are read twice, so materialize them if they are costly.
+    """
+    order = [F.desc(value)]
+    counts = rows.groupBy(*keys, value).agg(F.count("*").alias("_rows"))
+    highest = top_rows_per_key(counts, keys, order, ranks, "_place")
+    ranked = Series(keys, order).measure_short(highest, **{name: _rank_from_counts()})
+    winning = materialize(ranked.where(F.col(name) <= ranks).drop("_rows", "_place"))
+    return lookup(rows, winning, [*keys, value], "inner")
+
+
+def _rank_from_counts() -> Cumulative:
+    rows_ahead = running_total("_rows", Through.PREVIOUS_ROW)
+    return replace(rows_ahead, finish=lambda ahead: F.coalesce(ahead, F.lit(0)) + 1)

@@ -11,16 +11,13 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tallymill import settings
+from tallymill.core import settings
+from tallymill.core.scratch import materialize
 from tallymill.functions.columns import column_named
 from tallymill.operators.joins import lookup
 from tallymill.operators.measures import Cumulative, Measure, Nearby, Tally, Through
 from tallymill.operators.ordering import Order, with_position
 from tallymill.operators.skew import find_hot_keys
-from tallymill.sources.scratch import materialize
-
-# Chunks are smaller than a task's share of rows, so that a barely hot series is spread out too.
-_CHUNKS_PER_TASK = 8
 
 
 @dataclass(frozen=True)
@@ -54,7 +51,7 @@ class Series:
         if by_ties:
             long = self._measure_ties(long, by_ties)
         if by_rows:
-            long = self._measure_chunks(long, by_rows, hot_keys.task_rows // _CHUNKS_PER_TASK)
+            long = self._measure_chunks(long, by_rows, hot_keys.piece_rows)
         return self.measure_short(short, **measures).unionByName(long)
 
     def measure_short(self, rows: DataFrame, /, **measures: Measure) -> DataFrame:
@@ -101,7 +98,7 @@ class Series:
         tallies = dict(_tallies(measures))
 
         def chunk_at(offset: int) -> Column:
-            return F.expr(f"int((_position + {offset}) div {max(chunk_rows, reach, 1)})")
+            return F.expr(f"int((_position + {offset}) div {max(chunk_rows, reach)})")
 
         numbered = with_position(rows, [*self.keys, *self.order], "_position")
         own = numbered.withColumns(

@@ -6,50 +6,66 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallymill import settings
+from tallymill.core import settings
 
 _ROWS = "_key_rows"
 
+# How often the smallest hot key is expected in the sample. Its size is then known to about 3%.
+_SIGHTINGS = 1000
+
+# Pieces are smaller than a task's share of the rows, so that they even out over the tasks.
+_PIECES_PER_SHARE = 8
+
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The keys that have more than ``task_rows`` rows each.
+    """The keys that are too large for one task, and the size of the pieces to cut them into.
 
-    ``task_rows`` is at least an even share of all rows, so there are fewer hot keys than
-    shuffle tasks. That bound is what allows ``table`` to be broadcast.
+    There are at most as many as shuffle tasks, which is what allows ``table`` to be broadcast.
     """
 
     keys: Sequence[str]
     table: DataFrame
-    task_rows: int
+    piece_rows: int
 
     def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The rows of ordinary keys and the rows of hot keys, without a shuffle."""
         if not self.keys:
             return rows.limit(0), rows
-        hot = F.broadcast(self.table.withColumnsRenamed({key: f"_hot_{key}" for key in self.keys}))
-        same_key = [F.col(key).eqNullSafe(F.col(f"_hot_{key}")) for key in self.keys]
-        return rows.join(hot, same_key, "left_anti"), rows.join(hot, same_key, "left_semi")
+        return self._join(rows, "left_anti"), self._join(rows, "left_semi")
+
+    def with_piece_count(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add the number of pieces that each row's key is cut into; 1 for an ordinary key."""
+        pieces = F.coalesce(F.ceil(F.col(_ROWS) / self.piece_rows), F.lit(1))
+        return self._join(rows, "left").withColumn(name, pieces).drop(_ROWS)
+
+    def _join(self, rows: DataFrame, how: str) -> DataFrame:
+        renamed = {key: f"_hot_{key}" for key in self.keys}
+        same_key = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
+        hot = F.broadcast(self.table.withColumnsRenamed(renamed))
+        return rows.join(hot, same_key, how).drop(*renamed.values())
 
 
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys | None:
-    """Count the rows per key, now, and return the hot keys if there are any.
+    """Find, now, the keys with more than an even share of the rows, if there are any.
 
-    Null is a key like any other, and without ``keys`` the whole table is one key. The count
-    reads only the key columns and is combined on the map side.
+    Null is a key like any other, and without ``keys`` the whole table is one key. Only the key
+    columns are read, and sizes are estimated from a sample so that next to nothing is shuffled.
+    The estimate only chooses between plans that give the same, whole result.
     """
     spark = rows.sparkSession
     floor, tasks = settings.min_hot_rows(spark), settings.shuffle_width(spark)
-    sizes = rows.groupBy(*keys).agg(F.count("*").alias(_ROWS))
+    fraction = _SIGHTINGS / max(floor, _SIGHTINGS)
+    sizes = rows.sample(fraction, seed=0).groupBy(*keys).agg((F.count("*") / fraction).alias(_ROWS))
     largest = sizes.where(F.col(_ROWS) > floor).orderBy(F.desc(_ROWS)).limit(tasks).toArrow()
     if largest.num_rows == 0:
         return None
-    most_rows = largest[_ROWS][0].as_py()
-    task_rows = max(floor, (rows.count() if keys else most_rows) // tasks)
-    if most_rows <= task_rows:
+    most_rows = int(largest[_ROWS][0].as_py())
+    share = max(floor, (rows.count() if keys else most_rows) // tasks)
+    if most_rows <= share:
         return None
-    hot = spark.createDataFrame(largest, sizes.schema).where(F.col(_ROWS) > task_rows)
-    return HotKeys(keys, hot, task_rows)
+    hot = spark.createDataFrame(largest, sizes.schema).where(F.col(_ROWS) > share)
+    return HotKeys(keys, hot, piece_rows=max(share // _PIECES_PER_SHARE, 1))
 
 
 def cluster_unless_hot(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallymill.core.scratch import materialize
+from tallymill.functions.columns import all_present
 from tallymill.functions.numbers import is_finite
-from tallymill.operators.csv_audit import find_faulty_lines
+from tallymill.sources.csv_audit import find_faulty_lines
 from tallymill.sources.datasets import SCHEMAS
 from tallymill.sources.quarantine import set_aside
-from tallymill.sources.scratch import materialize
 
 ACCOUNT_SCHEMA = SCHEMAS["churn_accounts"]
 LABEL = "churn_int"
@@ -30,7 +31,7 @@ HEADER = (
 def usable_accounts(accounts: DataFrame) -> DataFrame:
     """The records with no null in any column, finite charges and a label of 0 or 1."""
     finite_charges = is_finite(F.col("monthly_charges")) & is_finite(F.col("total_charges"))
-    return accounts.dropna().where(finite_charges & F.col(LABEL).isin(0, 1))
+    return accounts.where(all_present(accounts.columns) & finite_charges & F.col(LABEL).isin(0, 1))
 
 
 def quarantine_unusable_lines(lines: DataFrame, quarantine: str) -> DataFrame:

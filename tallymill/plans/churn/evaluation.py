@@ -7,6 +7,8 @@ from itertools import product
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallymill.core.literals import literal_table
+from tallymill.core.scratch import materialize
 from tallymill.ml.categories import CategoryIndex
 from tallymill.ml.grouped_logistic import fit_logistic_per_group, margin_of
 from tallymill.ml.logistic import log_loss
@@ -14,8 +16,6 @@ from tallymill.ml.roc import area_per_name
 from tallymill.operators.joins import lookup
 from tallymill.plans.churn.accounts import LABEL
 from tallymill.plans.churn.model import FEATURES, INPUTS, ChurnModel
-from tallymill.sources.literals import literal_table
-from tallymill.sources.scratch import materialize
 
 FOLDS = 5
 PENALTIES = (0.0, 0.01, 0.1)

@@ -6,14 +6,14 @@ from typing import Self
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallymill.core.literals import literal_table
+from tallymill.core.scratch import materialize
 from tallymill.ml.categories import CategoryIndex
 from tallymill.ml.grouped_logistic import fit_logistic_per_group
 from tallymill.ml.logistic import INTERCEPT, LogisticModel, fit_logistic
 from tallymill.ml.roc import area_under_roc
 from tallymill.plans.churn.accounts import ACCOUNT_SCHEMA, LABEL, usable_accounts
 from tallymill.sources.csv import scan_typed
-from tallymill.sources.literals import literal_table
-from tallymill.sources.scratch import materialize
 from tallymill.sources.versioned import VersionedTable
 
 NUMERIC_INPUTS = ("tenure", "monthly_charges", "total_charges")

@@ -6,9 +6,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallymill.core.literals import literal_table
+from tallymill.core.scratch import new_folder
 from tallymill.ml.categories import CategoryIndex
 from tallymill.ml.roc import area_per_score
-from tallymill.operators.csv_audit import check_headers
 from tallymill.plans.churn import evaluation
 from tallymill.plans.churn.accounts import (
     ACCOUNT_SCHEMA,
@@ -27,9 +28,8 @@ from tallymill.plans.churn.model import (
     with_method_index,
 )
 from tallymill.sources.csv import scan_typed
+from tallymill.sources.csv_audit import check_headers
 from tallymill.sources.datasets import read_table, table_path
-from tallymill.sources.literals import literal_table
-from tallymill.sources.scratch import new_folder
 
 logger = logging.getLogger(__name__)
 

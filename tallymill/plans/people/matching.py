@@ -6,10 +6,10 @@ Namesakes multiply in that join, so one common name can make it far larger than
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallymill.core.scratch import materialize
 from tallymill.operators.joins import lookup
 from tallymill.operators.ranking import with_rank
 from tallymill.plans.people.reports import AGE_BOUND
-from tallymill.sources.scratch import materialize
 
 
 def audit_matches(people: DataFrame, jobs: DataFrame) -> DataFrame:

@@ -3,13 +3,20 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallymill.core.literals import literal_table
 from tallymill.operators.layout import cached, deal
 from tallymill.operators.ordering import with_position
 from tallymill.operators.ranking import with_rank
 from tallymill.plans.people import matching
-from tallymill.plans.people.reports import AGE_BOUND, DEFAULTS, age_report, ask_in_sql, jobs_report
+from tallymill.plans.people.reports import (
+    AGE_BOUND,
+    DEFAULTS,
+    PEOPLE_VIEW,
+    age_report,
+    ask_about_ages,
+    jobs_report,
+)
 from tallymill.sources.datasets import read_table
-from tallymill.sources.literals import literal_table
 
 
 def _people(spark: SparkSession, folder: str) -> DataFrame:
@@ -37,7 +44,8 @@ def people_jobs_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def younger_people(spark: SparkSession, folder: str, bound: int = AGE_BOUND) -> DataFrame:
     """All columns of the people below an age, selected in SQL."""
-    return ask_in_sql(_people(spark, folder), _jobs(spark, folder), bound)["younger"]
+    _people(spark, folder).createOrReplaceTempView(PEOPLE_VIEW)
+    return ask_about_ages(spark, bound)["younger"]
 
 
 def filter_compare(spark: SparkSession, folder: str, bound: int = AGE_BOUND) -> DataFrame:

@@ -1,8 +1,9 @@
 """The two standard reports: people by age, and people with their jobs in SQL."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallymill.operators.joins import salt_hot_keys
 from tallymill.operators.ranking import with_rank
 
 AGE_BOUND = 30
@@ -27,30 +28,35 @@ def age_report(people: DataFrame, bound: int = AGE_BOUND) -> dict[str, DataFrame
     }
 
 
-def ask_in_sql(people: DataFrame, jobs: DataFrame, bound: int = AGE_BOUND) -> dict[str, DataFrame]:
-    """Expose both lists as views, replacing earlier ones, and answer four questions in SQL.
+def jobs_report(people: DataFrame, jobs: DataFrame, bound: int = AGE_BOUND) -> dict[str, DataFrame]:
+    """Answers in SQL about people and their jobs, and the people cleaned and ranked by age.
 
-    Both sides of the join come straight from a scan, which is the shape in which adaptive
-    execution splits a hot name over several tasks.
+    Both lists stay available as views, which replace any earlier ones of the same names.
     """
     people.createOrReplaceTempView(PEOPLE_VIEW)
     jobs.createOrReplaceTempView(JOBS_VIEW)
+    return ask_about_ages(people.sparkSession, bound) | {
+        "with_jobs": join_views(people.sparkSession),
+        "complete": people.dropna(),
+        "known_age": people.dropna(subset="age"),
+        "ages_filled": people.fillna(DEFAULTS["age"]),
+        "all_filled": people.fillna(DEFAULTS),
+        "ranked": with_rank(people, "age"),
+    }
+
+
+def ask_about_ages(spark: SparkSession, bound: int = AGE_BOUND) -> dict[str, DataFrame]:
+    """From the people view, those above and below an age and the head count per age."""
     statements = {
         "older": f"SELECT * FROM {PEOPLE_VIEW} WHERE age > :bound",
         "younger": f"SELECT * FROM {PEOPLE_VIEW} WHERE age < :bound",
         "head_counts": f"SELECT age, count(*) AS people_count FROM {PEOPLE_VIEW} GROUP BY ALL",
-        "with_jobs": f"SELECT name, age, job FROM {PEOPLE_VIEW} JOIN {JOBS_VIEW} USING (name)",
     }
-    spark = people.sparkSession
     return {name: spark.sql(text, args={"bound": bound}) for name, text in statements.items()}
 
 
-def jobs_report(people: DataFrame, jobs: DataFrame, bound: int = AGE_BOUND) -> dict[str, DataFrame]:
-    """The answers of `ask_in_sql`, and the people cleaned in four ways and ranked by age."""
-    return ask_in_sql(people, jobs, bound) | {
-        "complete": people.dropna(),
-        "known_age": people.dropna(subset="age"),
-        "ages_filled": people.fillna(DEFAULTS["age"]),
-        "all_filled": people.fillna(DEFAULTS),
-        "ranked": with_rank(people, "age"),
-    }
+def join_views(spark: SparkSession) -> DataFrame:
+    """From both views, each person with each job of the same name. Hot names are salted."""
+    people, jobs, on = salt_hot_keys(spark.table(PEOPLE_VIEW), spark.table(JOBS_VIEW), ["name"])
+    statement = f"SELECT name, age, job FROM {{people}} JOIN {{jobs}} USING ({', '.join(on)})"
+    return spark.sql(statement, people=people, jobs=jobs)

@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallymill.core.scratch import materialize
 from tallymill.functions.variant import strings_at
 from tallymill.operators.document_schema import find_paths, flatten_documents
+from tallymill.operators.joins import salt_hot_keys
 from tallymill.operators.measures import lag
 from tallymill.operators.series import Series
 from tallymill.plans.profiles.documents import (
@@ -15,7 +17,6 @@ from tallymill.plans.profiles.documents import (
     profile_fields,
     valid_documents,
 )
-from tallymill.sources.scratch import materialize
 
 _LISTS = {"tags": "$.tags", "hobbies": "$.user.hobbies"}
 
@@ -79,9 +80,10 @@ def find_status_changes(deliveries: DataFrame) -> DataFrame:
 
 
 def join_jobs(deliveries: DataFrame, jobs: DataFrame) -> DataFrame:
-    """Each current profile with each job held under the name inside its document.
-
-    Neither side is partitioned by name beforehand, so adaptive execution can split a hot name.
-    """
-    profiles = current_profiles(deliveries, *profile_fields("user_name", "city"))
-    return profiles.join(jobs, F.col("user_name") == F.col("name")).select(*profiles.columns, "job")
+    """Each current profile with each job held under the name inside its document."""
+    profiles, held, on = salt_hot_keys(
+        materialize(current_profiles(deliveries, *profile_fields("user_name", "city"))),
+        jobs.withColumnRenamed("name", "user_name"),
+        ["user_name"],
+    )
+    return profiles.join(held, on).select("id", "user_name", "city", "job")

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallymill.core.scratch import new_folder
 from tallymill.functions.variant import kind_of, presence_at, value_at
 from tallymill.plans.profiles import analysis
 from tallymill.plans.profiles.documents import (
@@ -20,7 +21,6 @@ from tallymill.plans.profiles.tables import (
     validate,
 )
 from tallymill.sources.datasets import read_table
-from tallymill.sources.scratch import new_folder
 
 
 def _deliveries(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,6 +8,7 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallymill.core.scratch import materialize, new_folder
 from tallymill.functions.variant import kind_of
 from tallymill.operators.layout import cached
 from tallymill.operators.measures import running_total
@@ -24,7 +25,6 @@ from tallymill.plans.profiles.documents import (
 )
 from tallymill.sources.catalog import CatalogTable, unique_table_name
 from tallymill.sources.quarantine import set_aside
-from tallymill.sources.scratch import materialize, new_folder
 from tallymill.sources.versioned import VersionedTable
 
 # Table formats that have versions need this one for VARIANT; plain Parquet just records it.

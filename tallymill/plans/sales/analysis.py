@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallymill.core.scratch import materialize
 from tallymill.operators.joins import lookup
 from tallymill.operators.measures import Through, lag, lead, running_max, running_total
-from tallymill.operators.ordering import top_rows_per_key
+from tallymill.operators.ranking import top_ranks_per_key
 from tallymill.operators.series import Series
 from tallymill.plans.sales.series import (
     BY_DAY,
@@ -15,7 +16,6 @@ from tallymill.plans.sales.series import (
     current_sales,
     sales_measures,
 )
-from tallymill.sources.scratch import materialize
 
 
 def with_store_and_chain_totals(sales: DataFrame) -> DataFrame:
@@ -115,15 +115,14 @@ def find_price_changes(sales: DataFrame) -> DataFrame:
 
 def best_sellers(sales: DataFrame, ranks: int = 5) -> DataFrame:
     """Each store's products in the first ``ranks`` ranks by units sold; ties share a rank."""
-    totals = (
+    totals = materialize(
         current_sales(sales, up_to="sales_qty")
         .groupBy(*SERIES_KEY)
         .agg(F.sum("sales_qty").alias("total_qty"))
         .where(F.col("total_qty").isNotNull())
     )
-    return top_rows_per_key(
-        totals, ["store_code"], [F.desc("total_qty")], ranks, "product_rank", keep_ties=True
-    )
+    best = top_ranks_per_key(totals, ["store_code"], "total_qty", ranks, "product_rank")
+    return best.withColumn("product_rank", F.col("product_rank").cast("int"))
 
 
 def backtest_forecasts(sales: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ update is one commit, so it can be repeated or stopped at any point without harm
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallymill.core.scratch import materialize
 from tallymill.operators.ordering import latest_per_key
 from tallymill.plans.sales.series import (
     BY_DAY,
@@ -21,7 +22,6 @@ from tallymill.plans.sales.series import (
 )
 from tallymill.sources.csv import parse_lines
 from tallymill.sources.quarantine import set_aside
-from tallymill.sources.scratch import materialize
 from tallymill.sources.versioned import VersionedTable
 
 CURRENT_SCHEMA = (

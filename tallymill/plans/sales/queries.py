@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallymill.core.scratch import new_folder
 from tallymill.operators import measures, profiling
 from tallymill.operators.mapping import map_column
 from tallymill.operators.measures import Measure, Through
@@ -13,7 +14,6 @@ from tallymill.plans.sales.report import FOCUS_SERIES, FOCUS_STORE, sales_report
 from tallymill.plans.sales.series import AS_LOADED, DAY_KEY, has_full_key, is_series, sales_measures
 from tallymill.sources.csv import scan_inferred
 from tallymill.sources.datasets import read_table, table_path
-from tallymill.sources.scratch import new_folder
 
 
 def _sales(spark: SparkSession, folder: str) -> DataFrame:

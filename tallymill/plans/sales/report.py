@@ -33,7 +33,7 @@ def read_delivery(spark: SparkSession, path: str) -> DataFrame:
     """
     sales, inferred = load_and_infer(spark, path, DELIVERY_SCHEMA)
     for name, usual in sales.dtypes:
-        found = inferred.get(name, usual)
+        found = inferred[name]
         if usual not in (found, "string") and (found, usual) not in _WIDENINGS:
             logger.warning("%s reads as %s; its cells that aren't %s are null", name, found, usual)
     return sales

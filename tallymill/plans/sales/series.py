@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallymill.functions.columns import all_present
 from tallymill.operators.measures import (
     Measure,
     expanding_mean,
@@ -52,8 +53,7 @@ def sales_measures(*names: str) -> dict[str, Measure]:
 
 def has_full_key() -> Column:
     """Whether a row names its store, product and day."""
-    store, product, day = (F.col(name).isNotNull() for name in DAY_KEY)
-    return store & product & day
+    return all_present(DAY_KEY)
 
 
 def is_series(store_code: str, product_code: int | str) -> Column:

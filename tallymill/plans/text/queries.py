@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallymill.core.scratch import materialize
 from tallymill.functions.text import words_of_line, words_of_text
 from tallymill.operators.layout import spread
 from tallymill.operators.ranking import with_rank
 from tallymill.sources.datasets import read_table
-from tallymill.sources.scratch import materialize
 
 
 def split_text(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,8 +7,8 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallymill.core.filesystem import list_names
 from tallymill.functions.columns import quoted
-from tallymill.sources.filesystem import list_names
 
 
 @dataclass(frozen=True)

@@ -11,10 +11,12 @@ Line 1 of each file is its header, and blank lines are skipped. A record is one
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from tallymill.core.literals import as_struct
+from tallymill.core.scratch import materialize
 from tallymill.functions.cells import (
     fitting_types,
     narrowest_type,
@@ -27,8 +29,6 @@ from tallymill.operators.joins import lookup
 from tallymill.operators.layout import compute_once, spread
 from tallymill.operators.ordering import with_position
 from tallymill.sources.datasets import is_parquet
-from tallymill.sources.literals import as_struct
-from tallymill.sources.scratch import materialize
 
 LINE_SCHEMA = "line_id bigint, file_name string, line_no int, line string"
 
@@ -68,13 +68,12 @@ def load_and_infer(
 
     Spark's own inference would read all files a second time.
     """
-    fields, inference = as_struct(schema), Observation()
-    types = [
-        narrowest_type(F.bit_and(fitting_types(column_named(name)))).alias(name)
-        for name in fields.names
-    ]
-    cells = _scan_text(spark, path, fields.names).observe(inference, *types)
-    return materialize(_with_types(cells, fields)), inference.get
+    fields = as_struct(schema)
+    fits = {f"_fits_{name}": fitting_types(column_named(name)) for name in fields.names}
+    cells = _scan_text(spark, path, fields.names).withColumns(fits)
+    loaded = materialize(_with_types(cells, fields))
+    types = loaded.agg(*(narrowest_type(F.bit_and(column_named(name))) for name in fits)).first()
+    return loaded.drop(*fits), dict(zip(fields.names, types))
 
 
 def _scan_text(spark: SparkSession, path: str, names: Sequence[str]) -> DataFrame:

@@ -11,11 +11,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
+from tallymill.core.literals import as_struct
 from tallymill.functions.cells import parse_cells, split_cells
 from tallymill.functions.numbers import is_finite
 from tallymill.operators.layout import compute_once
 from tallymill.sources.csv import is_data, is_header, with_cells
-from tallymill.sources.literals import as_struct
 
 Rule = Callable[[Column], Column]
 """Gives the reason why a typed value is refused, or null to accept it."""

@@ -11,8 +11,8 @@ from collections.abc import Collection
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from tallymill.sources.filesystem import OwnedFolders, list_names
-from tallymill.sources.literals import as_struct, literal_table
+from tallymill.core.filesystem import OwnedFolders, list_names
+from tallymill.core.literals import as_struct, literal_table
 
 _VERSION_FOLDER = re.compile(r"v(\d{12})-[0-9a-f]{32}")
 _PART = "part"

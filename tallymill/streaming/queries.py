@@ -2,10 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallymill.core.scratch import new_folder
 from tallymill.plans.profiles.documents import profile_fields
 from tallymill.plans.profiles.tables import new_profile_table
 from tallymill.sources.datasets import read_table
-from tallymill.sources.scratch import new_folder
 from tallymill.streaming import words
 from tallymill.streaming.churn import start_churn_scoring
 from tallymill.streaming.profiles import start_profile_append

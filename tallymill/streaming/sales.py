@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallymill.core.literals import as_struct
 from tallymill.plans.sales.history import CURRENT_SCHEMA
 from tallymill.plans.sales.series import SERIES_KEY, current_sales, has_full_key, month_of_sale
-from tallymill.sources.literals import as_struct
 from tallymill.sources.versioned import VersionedTable
 from tallymill.streaming.runner import RunningJob, publish_batches
 

@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallymill.core.filesystem import is_file
 from tallymill.sources.datasets import SCHEMAS, is_parquet, table_path
-from tallymill.sources.filesystem import is_file
 
 # Keeps a backlog from becoming one batch, all of which a failure would repeat.
 _BATCH_BYTES_PER_CORE = 1024**3

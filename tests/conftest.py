@@ -3,7 +3,7 @@ from pathlib import Path
 
 import pytest
 
-from tallymill.session import build_session
+from tallymill.core.session import build_session
 from tallymill.sources.datasets import SCHEMAS
 from tests.support.awkward_tables import awkward_tables
 from tests.support.spark import LOW_LIMITS, session_settings

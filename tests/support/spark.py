@@ -3,7 +3,7 @@
 import io
 from contextlib import contextmanager, redirect_stdout
 
-from tallymill import settings
+from tallymill.core import settings
 
 # Limits so low that a few hundred rows take the routes meant for hot keys and large lookups.
 LOW_LIMITS = {settings.MIN_HOT_ROWS: "8", settings.MAX_BROADCAST_BYTES: "0"}

@@ -10,12 +10,12 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from tallymill.core.literals import as_struct, literal_table, sequence_table
 from tallymill.functions.cells import parse_cell, split_cells
 from tallymill.plans.sales.queries import csv_scan_inferred
 from tallymill.plans.sales.series import DELIVERY_SCHEMA
 from tallymill.sources.csv import LINE_SCHEMA, infer_schema, read_lines, scan_inferred, scan_typed
 from tallymill.sources.datasets import table_path
-from tallymill.sources.literals import as_struct, literal_table, sequence_table
 from tests.support.compare import assert_same_rows, tuples
 from tests.support.spark import session_settings
 

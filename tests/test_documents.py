@@ -5,11 +5,11 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
+from tallymill.core.literals import sequence_table
 from tallymill.functions.variant import integer_at, presence_at, strings_at, text_at
 from tallymill.operators.document_schema import find_paths, flatten_documents
 from tallymill.operators.documents import parse_documents
 from tallymill.plans.profiles import queries, sql
-from tallymill.sources.literals import sequence_table
 from tests.support.compare import assert_same_rows, tuples
 from tests.support.tables import run_sql
 
@@ -113,6 +113,12 @@ def test_flattening_merges_types_and_names(spark):
     }
 
 
+def test_flattening_holds_each_value_in_one_column_only(spark):
+    rows = parsed(spark, ['{"a": {"b": 1}}', '{"a": "text"}', "null"])
+    flat = flatten_documents(rows, "doc", find_paths(rows, "text"), keep=[])
+    assert (flat.columns, tuples(flat)) == (["a", "a_b"], [(None, 1), ("text", None), (None, None)])
+
+
 def test_flattening_keeps_the_document_if_paths_outnumber_columns(spark):
     rows = parsed(spark, [json.dumps({"common": n, f"key{n}": n}) for n in range(5)])
     flat = flatten_documents(rows, "doc", find_paths(rows, "text"), keep=[], max_columns=2)

@@ -5,12 +5,12 @@ import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import StringIndexer
 
+from tallymill.core.literals import literal_table
 from tallymill.ml.categories import CategoryIndex
 from tallymill.ml.grouped_logistic import fit_logistic_per_group
 from tallymill.ml.logistic import fit_logistic
 from tallymill.ml.roc import area_under_roc, binned_area_per_score
 from tallymill.plans.points.queries import FEATURES, point_classifier, roc_auc_binned
-from tallymill.sources.literals import literal_table
 from tests.support import brute_force
 from tests.support.compare import assert_same_rows, tuples
 from tests.support.tables import read_rows, write_tables

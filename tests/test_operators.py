@@ -8,14 +8,14 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tallymill import settings
-from tallymill.operators.joins import fits_broadcast, lookup
+from tallymill.core import settings
+from tallymill.core.literals import literal_table, sequence_table
+from tallymill.operators.joins import fits_broadcast, lookup, salt_hot_keys
 from tallymill.operators.layout import cached, spread
 from tallymill.operators.mapping import map_sequence
-from tallymill.operators.ordering import latest_per_key, top_rows_per_key, with_position
-from tallymill.operators.ranking import with_rank
+from tallymill.operators.ordering import latest_per_key, with_position
+from tallymill.operators.ranking import top_ranks_per_key, with_rank
 from tallymill.operators.skew import find_hot_keys
-from tallymill.sources.literals import literal_table, sequence_table
 from tests.support.compare import assert_same_rows, tuples
 from tests.support.spark import UNCOALESCED, plan_of, session_settings
 
@@ -60,6 +60,22 @@ def test_a_large_lookup_keeps_hot_keys_out_of_the_shuffle(spark, skewed, low_lim
         assert joined.where("found = coalesce(key, -1)").count() == 30_000
 
 
+@pytest.mark.parametrize("hot_side", [0, 1])
+def test_salting_spreads_a_key_that_is_hot_on_either_side(spark, skewed, low_limits, hot_side):
+    sides = [spark.range(600).selectExpr("id div 2 AS key")]
+    sides.insert(hot_side, skewed)
+    with session_settings(spark, UNCOALESCED | NO_AUTOMATIC_BROADCAST):
+        left, right, on = salt_hot_keys(*sides, ["key"])
+        joined = left.join(right, on).select("key")
+        assert max(task_sizes(joined)) < joined.count() / 3
+        assert_same_rows(joined, sides[0].join(sides[1], "key"))
+
+
+def test_sampling_finds_hot_keys_among_many_rows(spark):
+    rows = spark.range(1_000_000).selectExpr("if(id % 3 = 0, -1, id) AS key")
+    assert tuples(find_hot_keys(rows, ["key"]).table.select("key")) == [(-1,)]
+
+
 def test_positions_are_gapless_and_dominant_values_span_tasks(spark, skewed):
     with session_settings(spark, UNCOALESCED):
         numbered = with_position(skewed, [F.desc("key")], sort=True)
@@ -78,9 +94,9 @@ def test_rank_equals_the_window_function(spark, low_limits, descending):
     assert_same_rows(with_rank(rows, "value", descending=descending), expected)
 
 
-def test_top_rows_per_key_may_keep_ties(spark):
+def test_top_ranks_keep_ties_and_leave_gaps(spark):
     rows = literal_table(spark, [("a", 3), ("a", 2), ("a", 2), ("a", 1), (None, 5)], ["key", "n"])
-    best = top_rows_per_key(rows, ["key"], [F.desc("n")], 2, keep_ties=True)
+    best = top_ranks_per_key(rows, ["key"], "n", ranks=3)
     assert_same_rows(best, [("a", 3, 1), ("a", 2, 2), ("a", 2, 2), (None, 5, 1)])
 
 

@@ -6,9 +6,9 @@ from datetime import date
 
 import pytest
 
+from tallymill.core.literals import literal_table
 from tallymill.operators.profiling import count_nulls, describe
 from tallymill.plans.sales.queries import approx_column_quantiles, approx_distinct_counts
-from tallymill.sources.literals import literal_table
 from tests.support.compare import assert_same_rows, tuples
 from tests.support.tables import read_rows
 

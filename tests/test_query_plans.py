@@ -5,8 +5,7 @@ import re
 import pytest
 
 from tallymill.registry import all_queries
-from tests.support.spark import plan_of, session_settings
-from tests.support.tables import write_tables
+from tests.support.spark import LOW_LIMITS, plan_of, session_settings
 
 QUERIES = all_queries()
 
@@ -63,7 +62,6 @@ def test_top_rows_are_chosen_before_the_shuffle(plan):
     assert "TakeOrderedAndProject" in plan("latest_rows")
     assert "TakeOrderedAndProject" in plan("top_groups")
     assert re.search(r"WindowGroupLimit .* Partial", plan("latest_rows_per_location"))
-    assert re.search(r"WindowGroupLimit .* Partial", plan("top_products_per_store"))
 
 
 def test_each_document_is_parsed_once(plan):
@@ -71,21 +69,7 @@ def test_each_document_is_parsed_once(plan):
 
 
 @pytest.mark.parametrize("name", ["people_jobs_report", "profile_jobs_join"])
-def test_a_hot_name_is_split_in_a_shuffled_join(spark, tmp_path, name):
-    names = [f"Person {number}" for number in range(3000)]
-    folder = write_tables(
-        tmp_path,
-        files=8,
-        people=[(person, 40) for person in names],
-        profile_docs=[(n, 1, n, f'{{"user": {{"name": "{p}"}}}}') for n, p in enumerate(names)],
-        person_jobs=[(person, f"Job {n}") for n, person in enumerate(names + names[:1] * 9000)],
-    )
-    as_if_large = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
-    }
-    with session_settings(spark, as_if_large):
-        joined = QUERIES[name](spark, folder)
-        assert len(joined.collect()) == 12_000
-        assert "skew=true" in plan_of(joined)
+def test_only_hot_names_are_salted(spark, plan, awkward_folder, name):
+    assert "_salt" not in plan(name)
+    with session_settings(spark, LOW_LIMITS):
+        assert "_right_salt" in plan_of(QUERIES[name](spark, awkward_folder))

@@ -7,10 +7,10 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from tallymill.core.literals import literal_table
 from tallymill.operators import measures
 from tallymill.operators.measures import Through
 from tallymill.operators.series import Series
-from tallymill.sources.literals import literal_table
 from tests.support.compare import assert_same_rows, tuples
 from tests.support.spark import UNCOALESCED, plan_of, session_settings
 

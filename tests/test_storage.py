@@ -7,15 +7,9 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from tallymill.core.literals import literal_table
+from tallymill.core.scratch import CHECKPOINT_DIR, materialize, new_folder, shared_folder, workspace
 from tallymill.sources.catalog import CatalogTable, unique_table_name
-from tallymill.sources.literals import literal_table
-from tallymill.sources.scratch import (
-    CHECKPOINT_DIR,
-    materialize,
-    new_folder,
-    shared_folder,
-    workspace,
-)
 from tallymill.sources.versioned import VersionedTable
 from tests.support.compare import assert_same_rows, tuples
 

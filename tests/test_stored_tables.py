@@ -4,6 +4,7 @@ from datetime import date, datetime
 
 import pytest
 
+from tallymill.core.literals import literal_table
 from tallymill.plans.profiles import queries, sql
 from tallymill.plans.profiles.documents import profile_fields
 from tallymill.plans.profiles.tables import (
@@ -16,7 +17,6 @@ from tallymill.plans.profiles.tables import (
 from tallymill.plans.sales.history import SalesHistory, StoredMeasures
 from tallymill.sources.catalog import CatalogTable, unique_table_name
 from tallymill.sources.datasets import SCHEMAS
-from tallymill.sources.literals import literal_table
 from tests.support.compare import assert_matches_sql, assert_same_rows, tuples
 from tests.support.failures import Stopped, stop_after_commits
 
