@@ -7,10 +7,11 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallymill.core.filesystem import OwnedFolders
+from tallymill.core.filesystem import OwnedFolders, qualified
 from tallymill.functions.columns import quoted
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
@@ -19,24 +20,24 @@ _workspace: ContextVar[str | None] = ContextVar("workspace", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """This application's own folder below ``spark.checkpoint.dir``.
+    """This application's own folder below the session's ``spark.checkpoint.dir``.
 
-    Only a local session may leave the setting out. It then gets a temporary folder, which is
-    removed when Python exits.
+    Only a local session may do without a checkpoint folder. It then gets a temporary one, which
+    is removed when Python exits.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        folder = spark.conf.get(CHECKPOINT_DIR, None) or _temporary_folder(context.master)
-        context.setCheckpointDir(folder)
-    return context.getCheckpointDir()
+    configured = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()
+    root = configured or _temporary_folder(context.master)
+    return qualified(spark, f"{root}/{context.applicationId}")
 
 
+@cache
 def _temporary_folder(master: str) -> str:
     if not master.startswith("local"):
         raise RuntimeError(f"Set {CHECKPOINT_DIR} to a folder that all executors share.")
     folder = tempfile.mkdtemp(prefix="tallymill-")
     atexit.register(shutil.rmtree, folder, ignore_errors=True)
-    return folder
+    return f"file:{folder}"
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
@@ -74,5 +75,7 @@ def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
 
 def materialize_in_order(rows: DataFrame) -> DataFrame:
     """Like `materialize`, but slower to read, and keeping the partitions and their row order."""
-    shared_folder(rows.sparkSession)
+    context = rows.sparkSession.sparkContext
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(shared_folder(rows.sparkSession))
     return rows.checkpoint()

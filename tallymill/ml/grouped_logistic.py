@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 from tallymill.core.scratch import materialize
 from tallymill.functions.numbers import is_finite
 from tallymill.ml.logistic import MAX_ITERATIONS, log_loss, probability_of
-from tallymill.operators.joins import join_null_safe, lookup
+from tallymill.operators.joins import lookup
 from tallymill.operators.layout import cached, spread
+from tallymill.operators.null_safe import join_null_safe
 
 # A model is done after a step that lowers its mean loss by less than about this much. Each step
 # doubles the correct digits, so the coefficients are then about as exact as this number.

@@ -9,20 +9,12 @@ from pyspark.sql.types import DataType
 
 from tallymill.core import settings
 from tallymill.functions.columns import all_present, column_named
+from tallymill.operators.null_safe import join_null_safe
 from tallymill.operators.skew import HotKeys, find_hot_keys
 
 _WORD_BYTES = 8
 
 
-def join_null_safe(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
-) -> DataFrame:
-    """An equi-join in which null matches null. The key columns are those of ``left``."""
-    renamed = {key: f"_right_{key}" for key in keys}
-    same_key = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
-    return left.join(right.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
-
-
 def fits_broadcast(table: DataFrame) -> bool:
     """Measure the table, now, and say whether it is small enough to broadcast."""
     row_bytes = sum(

@@ -14,6 +14,18 @@ from tallymill.functions.columns import column_named
 Order = Sequence[Column | str]
 
 
+def sort_evenly(rows: DataFrame, order: Order) -> DataFrame:
+    """Like ``orderBy``, but a value that dominates the table spans several tasks."""
+    # The source partition breaks ties. Unlike a random number, it is the same when a lost task
+    # runs again.
+    return (
+        rows.withColumn("_source", F.spark_partition_id())
+        .repartitionByRange(settings.shuffle_width(rows.sparkSession), *order, "_source")
+        .sortWithinPartitions(*order)
+        .drop("_source")
+    )
+
+
 def with_position(
     rows: DataFrame, order: Order, name: str = "position", sort: bool = False
 ) -> DataFrame:
@@ -23,14 +35,8 @@ def with_position(
     and the sizes of the earlier ranges are added afterwards. With ``sort`` the rows are also
     returned in that order, at no further shuffle.
     """
-    # The source partition breaks ties, so a value that dominates the table spans several
-    # ranges. Unlike a random number it is the same when a lost task runs again.
-    ranges = (
-        rows.withColumn("_source", F.spark_partition_id())
-        .repartitionByRange(settings.shuffle_width(rows.sparkSession), *order, "_source")
-        .sortWithinPartitions(*order)
-        .drop("_source")
-        .withColumns({"_range": F.spark_partition_id(), name: F.monotonically_increasing_id()})
+    ranges = sort_evenly(rows, order).withColumns(
+        {"_range": F.spark_partition_id(), name: F.monotonically_increasing_id()}
     )
     # Range bounds are sampled anew by each job, so the ranges are stored before they are counted.
     numbered = materialize_in_order(ranges) if sort else materialize(ranges)

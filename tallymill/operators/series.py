@@ -39,7 +39,7 @@ class Series:
     def measure(self, rows: DataFrame, /, **measures: Measure) -> DataFrame:
         """Add a column per measure, however long the series are.
 
-        This counts the rows per series first, so materialize rows that are costly to compute.
+        This reads the rows once to find long series, so materialize them if they are costly.
         """
         if taken := measures.keys() & rows.columns:
             raise ValueError(f"Measures need new column names, not {sorted(taken)}")

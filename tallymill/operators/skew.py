@@ -1,12 +1,15 @@
-"""Finding the keys that hold too many rows for one task."""
+"""Keys that hold too many rows for one task: finding them, and keeping them out of shuffles."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.core import settings
+from tallymill.operators.null_safe import join_null_safe
 
 _ROWS = "_key_rows"
 
@@ -40,10 +43,7 @@ class HotKeys:
         return self._join(rows, "left").withColumn(name, pieces).drop(_ROWS)
 
     def _join(self, rows: DataFrame, how: str) -> DataFrame:
-        renamed = {key: f"_hot_{key}" for key in self.keys}
-        same_key = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
-        hot = F.broadcast(self.table.withColumnsRenamed(renamed))
-        return rows.join(hot, same_key, how).drop(*renamed.values())
+        return join_null_safe(rows, F.broadcast(self.table), self.keys, how)
 
 
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys | None:
@@ -75,3 +75,17 @@ def cluster_unless_hot(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     later step pre-aggregates and shuffles for itself.
     """
     return rows if find_hot_keys(rows, keys) else rows.repartition(*keys)
+
+
+def thin_repeats(rows: DataFrame, key: str) -> DataFrame:
+    """Keep one row per key in each Arrow batch of a few thousand rows, without a shuffle.
+
+    On a stream, ``dropDuplicates`` has no map-side step and would send every copy of a
+    much-repeated row to one task. This is that step.
+    """
+
+    def first_of_each_key(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(pc.index_in(batch[key].unique(), batch[key]))
+
+    return rows.mapInArrow(first_of_each_key, rows.schema)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.operators.joins import salt_hot_keys
+from tallymill.operators.ordering import sort_evenly
 from tallymill.operators.ranking import with_rank
 
 AGE_BOUND = 30
@@ -23,8 +24,8 @@ def age_report(people: DataFrame, bound: int = AGE_BOUND) -> dict[str, DataFrame
         "names_and_ages": people.select("name", "age"),
         "older": people.where(F.col("age") > bound),
         "head_counts": head_counts.orderBy("age"),
-        "youngest_first": people.orderBy(F.asc_nulls_first("age")),
-        "oldest_first": people.orderBy(F.desc_nulls_last("age")),
+        "youngest_first": sort_evenly(people, [F.asc_nulls_first("age")]),
+        "oldest_first": sort_evenly(people, [F.desc_nulls_last("age")]),
     }
 
 

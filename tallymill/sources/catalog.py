@@ -7,7 +7,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymill.core.filesystem import list_names
+from tallymill.core.filesystem import list_names, qualified
 from tallymill.functions.columns import quoted
 
 
@@ -39,7 +39,7 @@ class CatalogTable:
         if partition_by:
             clauses.append(f"PARTITIONED BY ({', '.join(map(quoted, partition_by))})")
         if self.location:
-            clauses.append(f"LOCATION {_sql_text(self.location)}")
+            clauses.append(f"LOCATION {_sql_text(qualified(self.spark, self.location))}")
         if self.properties:
             pairs = (f"{_sql_text(k)} = {_sql_text(v)}" for k, v in self.properties.items())
             clauses.append(f"TBLPROPERTIES ({', '.join(pairs)})")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tallymill.functions.text import words_of_line
 from tallymill.operators.ordering import top_rows
+from tallymill.operators.skew import thin_repeats
 from tallymill.sources.versioned import VersionedTable
 from tallymill.streaming.runner import RunningJob, append_to_folder, publish_batches
 
@@ -38,7 +39,8 @@ def start_word_count_once(lines: DataFrame, folder: str, drain: bool = True) ->
 
     A repeat may come arbitrarily late, so no watermark applies and every id stays in the state.
     """
-    return start_word_count(lines.dropDuplicates(["line_id"]), folder, drain)
+    thinned = thin_repeats(lines.select("line_id", "value"), "line_id")
+    return start_word_count(thinned.dropDuplicates(["line_id"]), folder, drain)
 
 
 def start_top_words(

@@ -1,4 +1,4 @@
-"""Stopping a job at the worst moment."""
+"""Failures at the worst moment."""
 
 from contextlib import contextmanager
 from itertools import count
@@ -23,3 +23,9 @@ def stop_after_commits(commits):
 
     with patch.object(VersionedTable, "commit", commit_and_stop):
         yield
+
+
+def lose_shuffle_output(spark):
+    """Make Spark forget all shuffle files, as it does when their executor is lost."""
+    environment = spark.sparkContext._jsc.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())

@@ -6,6 +6,7 @@ All input files here are made up.
 from collections import Counter
 from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
 
 from tallymill import cli
@@ -31,7 +32,8 @@ def run(spark, tmp_path):
     def run_command(*arguments):
         output = tmp_path / "output"
         cli.main([*map(str, arguments), "--output", str(output)])
-        return {part.name: tuples(spark.read.parquet(str(part))) for part in output.iterdir()}
+        # PyArrow reads a folder's files in the order of their names, and so keeps a sort order.
+        return {part.name: tuples(pq.read_table(part)) for part in output.iterdir()}
 
     return run_command
 

@@ -15,11 +15,9 @@ from tallymill.operators.layout import cached, spread
 from tallymill.operators.mapping import map_sequence
 from tallymill.operators.ordering import latest_per_key, with_position
 from tallymill.operators.ranking import top_ranks_per_key, with_rank
-from tallymill.operators.skew import find_hot_keys
+from tallymill.operators.skew import find_hot_keys, thin_repeats
 from tests.support.compare import assert_same_rows, tuples
-from tests.support.spark import UNCOALESCED, plan_of, session_settings
-
-NO_AUTOMATIC_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+from tests.support.spark import NO_AUTOMATIC_BROADCAST, UNCOALESCED, plan_of, session_settings
 
 
 @pytest.fixture
@@ -44,6 +42,12 @@ def test_small_groups_are_never_hot(skewed):
     assert find_hot_keys(skewed, ["key"]) is None
 
 
+def test_thinning_keeps_every_key_but_few_copies(skewed):
+    copies = Counter(tuples(thin_repeats(skewed, "key")))
+    assert copies.keys() == set(tuples(skewed))
+    assert max(copies.values()) == skewed.rdd.getNumPartitions()
+
+
 def test_broadcasts_are_limited_by_bytes_and_not_by_rows(spark):
     with session_settings(spark, {settings.MAX_BROADCAST_BYTES: "1000"}):
         assert fits_broadcast(spark.range(10).select(F.lit("short").alias("text")))

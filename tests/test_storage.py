@@ -1,5 +1,6 @@
 """Working storage, versioned tables and catalog tables."""
 
+import tempfile
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -40,6 +41,13 @@ def test_a_cluster_must_name_its_shared_folder():
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
 
 
+def test_a_local_session_without_the_setting_gets_a_temporary_folder(spark, monkeypatch):
+    monkeypatch.setattr(type(spark.conf), "get", lambda _, name, default: default)
+    monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
+    assert shared_folder(spark).startswith(f"file:{tempfile.gettempdir()}/tallymill-")
+    assert shared_folder(spark) == shared_folder(spark)
+
+
 def test_a_commit_may_read_the_rows_that_it_replaces(spark, tmp_path):
     table = VersionedTable(spark, tmp_path, SCHEMA)
     assert not table.exists() and tuples(table.read()) == []
