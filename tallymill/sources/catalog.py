@@ -50,7 +50,7 @@ class CatalogTable:
 
     def append(self, rows: DataFrame) -> None:
         """Add the rows, matching columns by name. Appending them again adds them again."""
-        self.spark.sql(
+        rows.sparkSession.sql(
             "INSERT INTO IDENTIFIER(:table) BY NAME SELECT * FROM {rows}",
             args={"table": self.name},
             rows=rows,

@@ -1,8 +1,18 @@
 """Where jobs put the rows that they can't use, so that nothing is dropped silently."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+from tallymill.core.filesystem import list_names
+from tallymill.core.literals import literal_table
 
 
 def set_aside(rows: DataFrame, path: str) -> None:
     """Add rows to a quarantine folder. It is a log: each run adds what that run rejected."""
     rows.write.parquet(str(path), mode="append")
+
+
+def read_quarantine(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The columns in ``schema`` of all rows set aside in a folder, which needn't exist yet."""
+    if not list_names(spark, path):
+        return literal_table(spark, [], schema)
+    return spark.read.schema(schema).parquet(str(path))

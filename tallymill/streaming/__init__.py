@@ -1,6 +1,7 @@
 """Streaming jobs.
 
 Each ``start_...`` function takes a streaming DataFrame and a folder for its checkpoint and its
-results, and returns a `RunningJob`. Started again with the same folder and a replayable source,
-a job resumes where it stopped, with nothing lost or counted twice.
+results, and returns a `RunningJob`. With ``drain`` the job ends once the present input is consumed;
+without, it runs until it is stopped. Started again with the same folder and a replayable source,
+it resumes with nothing lost or counted twice.
 """

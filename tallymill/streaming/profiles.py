@@ -2,9 +2,16 @@
 
 from pyspark.sql import DataFrame
 
-from tallymill.plans.profiles.documents import accepted, parse_deliveries, rejected
+from tallymill.operators.layout import cached
+from tallymill.plans.profiles.documents import (
+    accepted,
+    parse_deliveries,
+    rejected,
+    without_valid_text,
+)
 from tallymill.sources.catalog import CatalogTable
-from tallymill.streaming.runner import RunningJob, append_to_folder, checkpointed
+from tallymill.sources.quarantine import read_quarantine, set_aside
+from tallymill.streaming.runner import RunningJob, publish_batches
 
 
 def start_profile_append(
@@ -12,14 +19,23 @@ def start_profile_append(
 ) -> RunningJob:
     """Append each valid delivery to the table, which is created unless it exists.
 
-    The other deliveries go to ``<folder>/quarantine/rows``. Each destination has a query of its
-    own, because only a sink's own log makes an append exactly-once across restarts.
+    The other deliveries go to ``<folder>/quarantine``. Only the first batch after a start can
+    have been stored before, wholly or in part, so only it is checked for known ``doc_no``.
     """
     table.create("doc_no bigint, batch_no int, id bigint, properties variant")
-    parsed = parse_deliveries(deliveries)
-    documents = accepted(parsed).select("doc_no", "batch_no", "id", "properties")
-    loading = checkpointed(documents, folder, drain).toTable(
-        table.name, format=table.provider, compression="zstd"
-    )
-    quarantine = append_to_folder(rejected(parsed), f"{folder}/quarantine", drain)
-    return RunningJob([loading, *quarantine.queries], table.read)
+    quarantine = f"{folder}/quarantine"
+    is_first_batch = True
+
+    def store(batch: DataFrame, _: int) -> None:
+        nonlocal is_first_batch
+        with cached(without_valid_text(parse_deliveries(batch))) as parsed:
+            documents, refused = accepted(parsed), rejected(parsed)
+            if is_first_batch:
+                refused_before = read_quarantine(table.spark, quarantine, "doc_no bigint")
+                refused = refused.join(refused_before, "doc_no", "left_anti")
+                documents = documents.join(table.read(), "doc_no", "left_anti")
+            set_aside(refused, quarantine)
+            table.append(documents)
+        is_first_batch = False
+
+    return publish_batches(deliveries, "append", store, table.read, folder, drain)

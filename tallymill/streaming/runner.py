@@ -1,6 +1,6 @@
 """Starting streams with a checkpoint, and waiting for them."""
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from threading import Lock
@@ -8,8 +8,6 @@ from threading import Lock
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tallymill.sources.versioned import VersionedTable
-
 # Spark's default store keeps all state on the executors' heaps, which a vocabulary outgrows.
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -24,61 +22,51 @@ _STARTING = Lock()
 
 @dataclass(frozen=True)
 class RunningJob:
-    """A job's streaming queries, and ``read``, which gives what it has published so far."""
+    """A job's streaming query, and ``read``, which gives what it has published so far."""
 
-    queries: Sequence[StreamingQuery]
+    query: StreamingQuery
     read: Callable[[], DataFrame]
 
     def wait(self) -> DataFrame:
-        """Wait until the job is drained or stopped, and give its result.
-
-        If one query fails, the others are stopped and its error is raised.
-        """
+        """Wait until the job is drained or stopped, and give its result."""
         try:
-            while not all([query.awaitTermination(timeout=1) for query in self.queries]):
-                pass
+            self.query.awaitTermination()
         finally:
             self.stop()
         return self.read()
 
     def stop(self) -> None:
         """Stop the job. An unfinished batch is repeated when it is started again."""
-        for query in self.queries:
-            query.stop()
-
-
-def checkpointed(rows: DataFrame, folder: str, drain: bool) -> DataStreamWriter:
-    """A writer that keeps its progress in ``folder``.
-
-    With ``drain`` the stream ends once the present input is consumed; without, it runs until
-    it is stopped.
-    """
-    writer = rows.writeStream.option("checkpointLocation", f"{folder}/checkpoint")
-    return writer.trigger(availableNow=True) if drain else writer
+        self.query.stop()
 
 
 def append_to_folder(rows: DataFrame, folder: str, drain: bool = True) -> RunningJob:
     """Append a stream to Parquet files, exactly once by the file sink's own log."""
     path = f"{folder}/rows"
-    query = checkpointed(rows, folder, drain).start(path, "parquet")
-    return RunningJob([query], lambda: rows.sparkSession.read.schema(rows.schema).parquet(path))
+    query = _checkpointed(rows, folder, drain).start(path, "parquet")
+    return RunningJob(query, lambda: rows.sparkSession.read.schema(rows.schema).parquet(path))
 
 
 def publish_batches(
     rows: DataFrame,
     output_mode: str,
     publish: Callable[[DataFrame, int], None],
-    table: VersionedTable,
+    read: Callable[[], DataFrame],
     folder: str,
     drain: bool,
 ) -> RunningJob:
-    """Have ``publish`` bring ``table`` up to date with each batch and its number.
+    """Hand each batch and its number to ``publish``, which updates what ``read`` gives.
 
     After a failure the last batch is delivered again, so ``publish`` must be idempotent.
     """
-    writer = checkpointed(rows, folder, drain).outputMode(output_mode).foreachBatch(publish)
+    writer = _checkpointed(rows, folder, drain).outputMode(output_mode).foreachBatch(publish)
     with _STARTING, _state_on_disk(rows.sparkSession):
-        return RunningJob([writer.start()], table.read)
+        return RunningJob(writer.start(), read)
+
+
+def _checkpointed(rows: DataFrame, folder: str, drain: bool) -> DataStreamWriter:
+    writer = rows.writeStream.option("checkpointLocation", f"{folder}/checkpoint")
+    return writer.trigger(availableNow=True) if drain else writer
 
 
 @contextmanager

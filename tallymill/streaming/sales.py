@@ -35,7 +35,7 @@ def start_sales_totals(sales: DataFrame, folder: str, drain: bool = True) -> Run
         totals.commit(_totals(months.read()))
 
     keyed = sales.where(has_full_key()).select(*as_struct(CURRENT_SCHEMA).names)
-    return publish_batches(keyed, "append", publish, totals, folder, drain)
+    return publish_batches(keyed, "append", publish, totals.read, folder, drain)
 
 
 def _monthly_subtotals(current: DataFrame) -> DataFrame:

@@ -3,8 +3,6 @@
 Every count is combined on the map side, so a very common word is no hot key.
 """
 
-from dataclasses import replace
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -30,7 +28,7 @@ def start_word_count(lines: DataFrame, folder: str, drain: bool = True) -> Runni
     table = VersionedTable(lines.sparkSession, f"{folder}/counts", "word string, count bigint")
     counts = _words(lines).groupBy("word").count()
     return publish_batches(
-        counts, "complete", lambda batch, _: table.commit(batch), table, folder, drain
+        counts, "complete", lambda batch, _: table.commit(batch), table.read, folder, drain
     )
 
 
@@ -62,7 +60,7 @@ def start_top_words(
         table.commit(top_rows(counts, most_frequent, count))
 
     counts = _words(lines).groupBy("word").count()
-    return publish_batches(counts, "update", publish, table, folder, drain)
+    return publish_batches(counts, "update", publish, table.read, folder, drain)
 
 
 def start_hourly_word_count(lines: DataFrame, folder: str, drain: bool = True) -> RunningJob:
@@ -89,7 +87,7 @@ def start_hourly_word_count(lines: DataFrame, folder: str, drain: bool = True) -
     timed = lines.dropna(subset=["sent_at", "value"]).select(
         _start_of_hour(F.col("sent_at")).alias("hour_start"), "value"
     )
-    return publish_batches(timed, "append", publish, table, folder, drain)
+    return publish_batches(timed, "append", publish, table.read, folder, drain)
 
 
 def _start_of_hour(moment: Column) -> Column:
@@ -115,8 +113,10 @@ def start_frequent_words(
         if table.version() < batch_id:
             table.commit(_merge_summary(table.read(), batch, 4 * one_in), version=batch_id)
 
-    job = publish_batches(lines.select("value").dropna(), "append", publish, table, folder, drain)
-    return replace(job, read=lambda: _frequent_in(table.read(), one_in))
+    def read() -> DataFrame:
+        return _frequent_in(table.read(), one_in)
+
+    return publish_batches(lines.select("value").dropna(), "append", publish, read, folder, drain)
 
 
 def _merge_summary(summary: DataFrame, lines: DataFrame, counters: int) -> DataFrame:

@@ -74,10 +74,19 @@ def test_profiles_are_stored_or_set_aside_once_across_a_restart(spark, tmp_path)
         forget_last_batch(tmp_path / "job")
     fields = stored.select("doc_no", "id", *profile_fields("user_name", "status"))
     assert_matches_sql(fields, tmp_path, sql.STREAM_PROFILE_APPEND)
-    set_aside = spark.read.parquet(f"{tmp_path}/job/quarantine/rows")
+    set_aside = spark.read.parquet(f"{tmp_path}/job/quarantine")
     assert stored.count() + set_aside.count() == len(ROWS["profile_docs"])
 
 
+def test_a_stream_adds_to_the_profiles_that_a_table_already_holds(spark, tmp_path):
+    table = new_profile_table(spark)
+    for feed, numbers in (("first", [1, 2]), ("second", [2, 3])):
+        add_file(tmp_path / feed, "profile_docs", [(doc_no, 1, 7, "{}") for doc_no in numbers])
+        deliveries = stream_table(spark, tmp_path / feed, "profile_docs")
+        stored = start_profile_append(deliveries, table, f"{tmp_path}/{feed}/job").wait()
+    assert_same_rows(stored.select("doc_no"), [(1,), (2,), (3,)])
+
+
 def test_a_restart_scores_with_the_stored_model(spark, tmp_path):
     def run(training_rows):
         add_file(tmp_path, "churn_accounts", ROWS["churn_accounts"])
@@ -115,7 +124,7 @@ def test_an_endless_count_publishes_each_batch_until_it_is_stopped(spark, tmp_pa
         for number in (1, 2):
             (tmp_path / "next.txt").write_text("a  A\n\n")
             (feed / f"{number}.txt").hardlink_to(tmp_path / "next.txt")
-            job.queries[0].processAllAvailable()
+            job.query.processAllAvailable()
             assert_same_rows(job.read(), [("a", number), ("A", number), ("", 2 * number)])
     finally:
         job.stop()
