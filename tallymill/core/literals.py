@@ -27,7 +27,8 @@ def literal_table(
     declared = as_struct(schema) if isinstance(schema, (StructType, str)) else None
     names = declared.names if declared else schema
     records = [dict(zip(names, row, strict=True)) for row in rows]
-    table = pa.Table.from_pylist(records, to_arrow_schema(declared) if declared else None)
+    columns = {name: [record[name] for record in records] for name in names}
+    table = pa.table(columns, schema=to_arrow_schema(declared) if declared else None)
     return spark.createDataFrame(table, declared)
 
 

@@ -61,6 +61,11 @@ def rejected(parsed: DataFrame) -> DataFrame:
     return parsed.where(~is_valid()).drop("properties")
 
 
+def newest_batch(rows: DataFrame) -> int | None:
+    """The highest ``batch_no``, or None without rows."""
+    return rows.agg(F.max("batch_no")).first()[0]
+
+
 def valid_documents(deliveries: DataFrame) -> DataFrame:
     """Parse the deliveries and keep the valid ones."""
     return accepted(parse_deliveries(deliveries))

@@ -9,6 +9,7 @@ from tallymill.plans.profiles import analysis
 from tallymill.plans.profiles.documents import (
     EMAIL_PATH,
     NAME_PATH,
+    newest_batch,
     profile_fields,
     valid_documents,
 )
@@ -126,8 +127,7 @@ def table_read_as_of(spark: SparkSession, folder: str, batch_no: int | None = No
     log = ProfileLog(new_profile_table(spark), new_folder(spark, "quarantine"))
     log.append_batches(deliveries)
     if batch_no is None:
-        (last_batch,) = deliveries.agg(F.max("batch_no")).first()
-        batch_no = (last_batch or 0) - 1
+        batch_no = (newest_batch(deliveries) or 0) - 1
     return log.read_as_of(batch_no).select("id", "batch_no", *profile_fields("user_name", "status"))
 
 

@@ -18,6 +18,7 @@ from tallymill.plans.profiles.documents import (
     DELIVERY_ORDER,
     accepted,
     is_valid,
+    newest_batch,
     parse_deliveries,
     profile_fields,
     rejected,
@@ -84,8 +85,12 @@ class ProfileLog:
         """Append the batches one by one in rising ``batch_no``, and describe each append.
 
         The numbers of records and files, and their running totals, are read from the table.
+        A batch that isn't later than all stored ones is refused, since it would change the past.
         """
         self.table.create("id bigint, properties variant, batch_no int", partition_by=["batch_no"])
+        newest = newest_batch(self.table.read())
+        if newest is not None and not deliveries.where(F.col("batch_no") <= newest).isEmpty():
+            raise ValueError(f"{self.table.name} takes only batches after {newest}")
         staged = materialize(without_valid_text(parse_deliveries(deliveries)), "batch_no")
         set_aside(rejected(staged), self.quarantine)
         for _, documents in _batches(staged):
@@ -133,7 +138,7 @@ class LatestProfiles:
         parsed = parse_deliveries(deliveries).withColumn("verdict", verdict)
         staged = materialize(without_valid_text(parsed), "batch_no")
         set_aside(rejected(staged), self.quarantine)
-        (newest_stored,) = self.read().agg(F.max("batch_no")).first()
+        newest_stored = newest_batch(self.read())
         for batch_no, documents in _batches(staged):
             latest = latest_per_key(documents, ["id"], DELIVERY_ORDER)
             if newest_stored is not None and batch_no <= newest_stored:

@@ -127,7 +127,7 @@ def test_only_narrow_scans_are_spread(spark):
     assert len(task_sizes(spread(spark.range(0, 1000, numPartitions=1)))) == cores
 
 
-@pytest.mark.parametrize("values", [range(1, 6), [1, 2, 3, 4, 5]])
+@pytest.mark.parametrize("values", [range(1, 6), [1, 2, 3, 4, 5], []])
 def test_mapping_a_literal_sequence_stays_in_the_jvm(spark, values):
     mapped = map_sequence(spark, values, lambda value: value * 2)
     assert_same_rows(mapped, [(value, 2 * value) for value in values])

@@ -109,6 +109,8 @@ def test_the_log_describes_real_files_and_every_past_state(spark, deliveries, tm
     summary = log.append_batches(deliveries.where("batch_no > 1"))
     files = len(list((tmp_path / "table").rglob("*.parquet")))
     assert_same_rows(summary, [(2, 1, 1, 4, 1, files - 1), (3, 1, 0, 5, 1, files)])
+    with pytest.raises(ValueError, match="only batches after 3"):
+        log.append_batches(deliveries.where("batch_no = 2"))
     assert [log.read_as_of(batch_no).count() for batch_no in range(4)] == [0, 3, 4, 5]
 
 
