@@ -68,15 +68,6 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys | None:
     return HotKeys(keys, hot, piece_rows=max(share // _PIECES_PER_SHARE, 1))
 
 
-def cluster_unless_hot(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Shuffle by ``keys`` once, so that later steps on these and finer keys need no shuffle.
-
-    With a hot key that would overload a task. The rows are then left as they are, and each
-    later step pre-aggregates and shuffles for itself.
-    """
-    return rows if find_hot_keys(rows, keys) else rows.repartition(*keys)
-
-
 def thin_repeats(rows: DataFrame, key: str) -> DataFrame:
     """Keep one row per key in each Arrow batch of a few thousand rows, without a shuffle.
 

@@ -15,7 +15,7 @@ from tallymill.operators.measures import (
 )
 from tallymill.operators.ordering import latest_per_key
 from tallymill.operators.series import Series
-from tallymill.operators.skew import cluster_unless_hot
+from tallymill.operators.skew import find_hot_keys
 
 SERIES_KEY = ("store_code", "product_code")
 DAY_KEY = (*SERIES_KEY, "sales_date")
@@ -70,10 +70,14 @@ def current_sales(sales: DataFrame, up_to: str = "price") -> DataFrame:
     """One row per store, product and day: the latest correction. Keyless rows are left out.
 
     Only the `PRECEDENCE` columns ``up_to`` the named one are read and returned; later ones can't
-    change them. Unless a series is hot, windows over the result need no further shuffle.
+    change them. The result is partitioned by series, so windows over it need no shuffle.
     """
     keyed = sales.where(has_full_key()).select(*DAY_KEY, *PRECEDENCE[: PRECEDENCE.index(up_to) + 1])
-    return latest_per_day(cluster_unless_hot(keyed, SERIES_KEY))
+    if hot_keys := find_hot_keys(keyed, SERIES_KEY):
+        # A hot series is reduced to one row per day first, after which it fits one task.
+        ordinary, hot = hot_keys.split(keyed)
+        keyed = ordinary.unionByName(latest_per_day(hot))
+    return latest_per_day(keyed.repartition(*SERIES_KEY))
 
 
 def latest_per_day(sales: DataFrame) -> DataFrame:
