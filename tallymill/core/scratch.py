@@ -4,17 +4,19 @@ import atexit
 import shutil
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallymill.core import settings
 from tallymill.core.filesystem import OwnedFolders, qualified
 from tallymill.functions.columns import quoted
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _workspace: ContextVar[str | None] = ContextVar("workspace", default=None)
 
@@ -61,7 +63,9 @@ def workspace(spark: SparkSession) -> Iterator[None]:
         owned.remove()
 
 
-def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+def materialize(
+    rows: DataFrame, partition_by: str | None = None, compression: str | None = None
+) -> DataFrame:
     """Compute the rows once, now, as a Parquet table in the shared folder.
 
     Later steps read only the columns that they use, and the optimizer knows the true size.
@@ -69,10 +73,22 @@ def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     """
     spark = rows.sparkSession
     folder = new_folder(spark, "table")
-    rows.write.parquet(folder, partitionBy=partition_by)
+    rows.write.parquet(folder, partitionBy=partition_by, compression=compression)
     return spark.read.schema(rows.schema).parquet(folder).select(*map(quoted, rows.columns))
 
 
+def materialize_result(spark: SparkSession, job: Callable[[], DataFrame]) -> DataFrame:
+    """Run a job of many steps and keep only its result, as `materialize` would store it.
+
+    Each step's shuffle files go as soon as it ends, and all working tables when the job does.
+    """
+    folder = new_folder(spark, "table")
+    with workspace(spark), settings.overridden(spark, {_SHUFFLE_CLEANUP: "true"}):
+        rows = job()
+        rows.write.parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
 def materialize_in_order(rows: DataFrame) -> DataFrame:
     """Like `materialize`, but slower to read, and keeping the partitions and their row order."""
     context = rows.sparkSession.sparkContext

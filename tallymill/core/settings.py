@@ -1,5 +1,8 @@
 """Tuning settings. They live in the Spark session, so ``--conf name=value`` sets them."""
 
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 MIN_HOT_ROWS = "spark.tallymill.minHotRows"
@@ -20,3 +23,19 @@ def shuffle_width(spark: SparkSession) -> int:
     """The number of tasks that share the rows of a shuffle."""
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     return max(partitions, spark.sparkContext.defaultParallelism)
+
+
+@contextmanager
+def overridden(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    before = {name: spark.conf.get(name, None) for name in values}
+    for name, value in values.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
