@@ -3,17 +3,23 @@
 from collections.abc import Sequence
 from typing import Literal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 from tallymill.core import settings
 from tallymill.functions.columns import all_present, column_named
 from tallymill.operators.null_safe import join_null_safe
-from tallymill.operators.skew import HotKeys, find_hot_keys
+from tallymill.operators.skew import find_hot_keys
 
 _WORD_BYTES = 8
 
+_SALTS = ("_left_salt", "_right_salt")
+
+# A task's share of a join is many pieces, so that they even out. A key of a few stays whole.
+_PIECES_PER_TASK = 16
+_PIECES_WORTH_CUTTING = 4
+
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Measure the table, now, and say whether it is small enough to broadcast."""
@@ -60,35 +66,73 @@ def lookup(
     )
 
 
+def join_evenly(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An inner join in which no key overloads a task; see `salt_hot_keys`."""
+    left, right, on = salt_hot_keys(left, right, keys)
+    return left.join(right, on).drop(*on[len(keys) :])
+
+
 def salt_hot_keys(
     left: DataFrame, right: DataFrame, keys: Sequence[str]
 ) -> tuple[DataFrame, DataFrame, list[str]]:
     """Prepare an inner join with repeats on both sides: give the sides and the columns to join on.
 
-    The rows of a key that is hot on one side are dealt over several salts, and its rows on the
-    other side are copied to each of them. Without hot keys, nothing changes. Both sides are
-    read here already, so materialize them if they are costly.
+    A key is hot by the work that it makes: its pairs and its rows. Its pairs are cut into a grid.
+    Each side deals the key's rows over its own axis and copies them along the other. Without hot
+    keys, nothing changes. Both sides are read here already, so materialize them if they are costly.
     """
-    hot_left, hot_right = find_hot_keys(left, keys), find_hot_keys(right, keys)
-    on = list(keys)
-    if hot_left:
-        on.append("_left_salt")
-        left, right = _deal_and_copy(left, right, hot_left, on[-1])
-    if hot_right:
-        on.append("_right_salt")
-        right, left = _deal_and_copy(right, left, hot_right, on[-1])
-    return left, right, on
-
-
-def _deal_and_copy(
-    dealt: DataFrame, copied: DataFrame, hot_keys: HotKeys, salt: str
-) -> tuple[DataFrame, DataFrame]:
-    dealt, copied = (
-        hot_keys.with_piece_count(side.where(all_present(hot_keys.keys)), salt)
-        for side in (dealt, copied)
+    grids = _grids_of_hot_keys(left, right, keys)
+    if grids is None:
+        return left, right, list(keys)
+    on, tasks = [*keys, *_SALTS], settings.shuffle_width(left.sparkSession)
+    sides = _salted(left, grids, keys, *_SALTS), _salted(right, grids, keys, *reversed(_SALTS))
+    # Left to itself, Spark would merge partitions that read little, however much they produce.
+    return *(side.repartition(tasks, *on) for side in sides), on
+
+
+def _grids_of_hot_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+    """The number of salts on each side, for at most `_PIECES_PER_TASK` keys per shuffle task."""
+    spark = left.sparkSession
+    most_pieces = settings.shuffle_width(spark) * _PIECES_PER_TASK
+    on_left, on_right, work = F.col("_on_left"), F.col("_on_right"), F.col("_work")
+    total = Observation()
+    counts = (
+        left.select(*keys, F.lit(True).alias("_is_left"))
+        .union(right.select(*keys, F.lit(False)))
+        .where(all_present(keys))
+        .groupBy(*keys)
+        .agg(F.count_if("_is_left"), F.count_if(~F.col("_is_left")))
+        .toDF(*keys, "_on_left", "_on_right")
+        .withColumn("_work", on_left.cast("double") * on_right + on_left + on_right)
+        .observe(total, F.sum(work).alias("work"))
     )
-    # Unlike a random number, the source partition is the same when a lost task runs again.
+    floor = settings.min_hot_rows(spark) / _PIECES_PER_TASK
+    heaviest = counts.where(work > floor).orderBy(work.desc()).limit(most_pieces).toArrow()
+    if heaviest.num_rows == 0:
+        return None
+    piece = max(floor, total.get["work"] / most_pieces)
+    heaviest = heaviest.filter(heaviest["_work"].to_numpy() > piece * _PIECES_WORTH_CUTTING)
+    if heaviest.num_rows == 0:
+        return None
+    # The grid is shaped like the two sides, which keeps the copies few.
+    pieces = F.ceil(work / piece)
+    left_salts = F.least(F.ceil(F.sqrt(pieces * (on_left + 1) / (on_right + 1))), pieces)
+    hot = spark.createDataFrame(heaviest, counts.schema)
+    return hot.select(*keys, left_salts, F.ceil(pieces / left_salts)).toDF(*keys, *_SALTS)
+
+
+def _salted(
+    rows: DataFrame, grids: DataFrame, keys: Sequence[str], dealt: str, copied: str
+) -> DataFrame:
+    # Hot rows are numbered in an order that their values decide. Unlike a random number, that is
+    # the same when a lost task runs again, and unlike a hash, it separates equal rows.
+    content = F.xxhash64(F.to_json(F.struct(*map(column_named, rows.columns))))
+    number = F.monotonically_increasing_id() + F.spark_partition_id()
     return (
-        dealt.withColumn(salt, F.spark_partition_id() % F.col(salt)),
-        copied.withColumn(salt, F.explode(F.sequence(F.lit(0), F.col(salt) - 1))),
+        rows.where(all_present(keys))
+        .join(F.broadcast(grids), list(keys), "left")
+        .fillna(1, list(_SALTS))
+        .sortWithinPartitions(F.when(F.col(dealt) > 1, content))
+        .withColumn(dealt, number % F.col(dealt))
+        .withColumn(copied, F.explode(F.sequence(F.lit(0), F.col(copied) - 1)))
     )

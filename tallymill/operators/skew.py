@@ -37,11 +37,6 @@ class HotKeys:
             return rows.limit(0), rows
         return self._join(rows, "left_anti"), self._join(rows, "left_semi")
 
-    def with_piece_count(self, rows: DataFrame, name: str) -> DataFrame:
-        """Add the number of pieces that each row's key is cut into; 1 for an ordinary key."""
-        pieces = F.coalesce(F.ceil(F.col(_ROWS) / self.piece_rows), F.lit(1))
-        return self._join(rows, "left").withColumn(name, pieces).drop(_ROWS)
-
     def _join(self, rows: DataFrame, how: str) -> DataFrame:
         return join_null_safe(rows, F.broadcast(self.table), self.keys, how)
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallymill.core.scratch import materialize
 from tallymill.functions.variant import strings_at
 from tallymill.operators.document_schema import find_paths, flatten_documents
-from tallymill.operators.joins import salt_hot_keys
+from tallymill.operators.joins import join_evenly
 from tallymill.operators.measures import lag
 from tallymill.operators.series import Series
 from tallymill.plans.profiles.documents import (
@@ -81,9 +81,9 @@ def find_status_changes(deliveries: DataFrame) -> DataFrame:
 
 def join_jobs(deliveries: DataFrame, jobs: DataFrame) -> DataFrame:
     """Each current profile with each job held under the name inside its document."""
-    profiles, held, on = salt_hot_keys(
+    joined = join_evenly(
         materialize(current_profiles(deliveries, *profile_fields("user_name", "city"))),
         jobs.withColumnRenamed("name", "user_name"),
         ["user_name"],
     )
-    return profiles.join(held, on).select("id", "user_name", "city", "job")
+    return joined.select("id", "user_name", "city", "job")
