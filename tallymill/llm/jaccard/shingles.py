@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tallymill.core.scratch import materialize, materialize_result
 from tallymill.llm.jaccard.similarity import SLACK, Similarity
-from tallymill.llm.support.batches import Columns, map_batches, sliced, whole_text
+from tallymill.llm.support.batches import Columns, map_batches, sliced, small_transfers, whole_text
 from tallymill.llm.support.hashing import window_hashes
 from tallymill.llm.support.ids import with_ids
 from tallymill.llm.support.ragged import Ragged, offsets_of, ranges
@@ -77,7 +77,8 @@ def summarise_sets(docs: DataFrame, similarity: Similarity) -> DataFrame:
         tested = summaries.join(private, "doc_id", "left")
         return tested.select("doc_id", "size", "fingerprint", lonely.alias("lonely"))
 
-    return materialize_result(docs.sparkSession, find_lonely)
+    with small_transfers(docs.sparkSession):
+        return materialize_result(docs.sparkSession, find_lonely)
 
 
 def linkable_sets(docs: DataFrame, ids: DataFrame, similarity: Similarity) -> DataFrame:
@@ -110,7 +111,8 @@ def linkable_sets(docs: DataFrame, ids: DataFrame, similarity: Similarity) -> Da
             )
         )
 
-    return materialize_result(docs.sparkSession, order_by_rarity)
+    with small_transfers(docs.sparkSession):
+        return materialize_result(docs.sparkSession, order_by_rarity)
 
 
 def _with_holders(postings: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import os
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import AbstractContextManager
 from itertools import pairwise
 from pathlib import Path
 
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 import tallymill
+from tallymill.core import settings
 from tallymill.core.literals import as_struct
 
 Columns = Sequence[pa.Array | np.ndarray | list]
@@ -54,6 +56,15 @@ def sliced(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[
             yield batch[rows]
 
 
+def small_transfers(spark: SparkSession) -> AbstractContextManager:
+    """Let jobs in a block send texts to Python a slice at a time, instead of up to 64 MiB.
+
+    Large batches cost an executor many times their size, which counts in a job that also shuffles.
+    """
+    limit = {"spark.sql.execution.arrow.maxBytesPerBatch": str(SLICE_BYTES)}
+    return settings.overridden(spark, limit)
+
+
 def map_batches(
     rows: DataFrame, compute: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str
 ) -> DataFrame:
