@@ -3,7 +3,7 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,10 +18,11 @@ from tallymill.plans.sales.report import FOCUS_SERIES, FOCUS_STORE, sales_report
 from tallymill.registry import all_queries
 from tallymill.sources.catalog import CatalogTable
 from tallymill.sources.csv import read_input
+from tallymill.sources.formats import FORMATS
 from tallymill.streaming.sources import stream_text
 from tallymill.streaming.words import start_word_count
 
-Report = dict[str, DataFrame]
+Report = Mapping[str, DataFrame]
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -50,22 +51,30 @@ def _query(spark: SparkSession, name: str, folder: str) -> Report:
     return {name: all_queries()[name](spark, folder)}
 
 
-def _age_report(spark: SparkSession, people: str, bound: int) -> Report:
+def _age_report(spark: SparkSession, people: str, bound: int, file_format: str | None) -> Report:
     """List, filter, count and sort people by age."""
-    return age_report(read_input(spark, people), bound)
+    return age_report(read_input(spark, people, file_format), bound)
 
 
-def _jobs_report(spark: SparkSession, people: str, jobs: str, bound: int) -> Report:
+def _jobs_report(
+    spark: SparkSession, people: str, jobs: str, bound: int, file_format: str | None
+) -> Report:
     """Query people and their jobs in SQL, and clean and rank the people."""
-    return jobs_report(read_input(spark, people), read_input(spark, jobs), bound)
+    return jobs_report(*(read_input(spark, path, file_format) for path in (people, jobs)), bound)
 
 
 def _load_profiles(
-    spark: SparkSession, path: str, table: str, quarantine: str, location: str | None, provider: str
+    spark: SparkSession,
+    path: str,
+    table: str,
+    quarantine: str,
+    location: str | None,
+    provider: str,
+    file_format: str | None,
 ) -> Report:
     """Append JSON profiles to a catalog table and read their fields back."""
     target = CatalogTable(spark, table, location, provider, TABLE_PROPERTIES)
-    load_profiles(read_input(spark, path), target, quarantine)
+    load_profiles(read_input(spark, path, file_format), target, quarantine)
     return {"profiles": read_profile_fields(target)}
 
 
@@ -88,6 +97,9 @@ def _parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=_summary(job), description=_summary(job))
         command.set_defaults(job=job)
         command.add_argument("--output", help="store each result as Parquet below this folder")
+        if "file_format" in inspect.signature(job).parameters:
+            about = "the format of the input, which is otherwise told from its content"
+            command.add_argument("--format", dest="file_format", choices=FORMATS, help=about)
         for argument in inputs:
             command.add_argument(argument)
         return command

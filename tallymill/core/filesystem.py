@@ -1,6 +1,6 @@
 """The few file operations that DataFrames don't offer, on any storage that Spark can read."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Iterator
 
 from pyspark.sql import SparkSession
 
@@ -30,6 +30,28 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return storage.isFile(hadoop_path)
 
 
+def first_bytes(spark: SparkSession, path: str, count: int) -> bytes:
+    """The start of the first non-empty data file of a file, folder or glob; empty without one."""
+    storage, pattern = _resolve(spark, path)
+
+    def files_in(entries) -> Iterator:
+        for entry in entries:
+            if entry.isFile():
+                yield entry
+            else:
+                inside = storage.listStatus(entry.getPath())
+                yield from files_in(e for e in inside if e.getPath().getName()[0] not in "._")
+
+    found = next((e for e in files_in(storage.globStatus(pattern) or []) if e.getLen()), None)
+    if found is None:
+        return b""
+    stream = storage.open(found.getPath())
+    try:
+        return bytes(stream.readNBytes(count))
+    finally:
+        stream.close()
+
+
 class OwnedFolders:
     """Folders that this object created, and which it may therefore remove again."""
 

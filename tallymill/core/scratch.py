@@ -5,11 +5,13 @@ import shutil
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 from functools import cache
+from threading import Lock
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from tallymill.core import settings
 from tallymill.core.filesystem import OwnedFolders, qualified
@@ -19,6 +21,9 @@ CHECKPOINT_DIR = "spark.checkpoint.dir"
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _workspace: ContextVar[str | None] = ContextVar("workspace", default=None)
+_clean_up: ContextVar[ExitStack | None] = ContextVar("clean_up", default=None)
+
+_CHECKPOINTING = Lock()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -55,12 +60,17 @@ def workspace(spark: SparkSession) -> Iterator[None]:
     """
     folder, owned = new_folder(spark, "workspace"), OwnedFolders(spark)
     owned.create(folder)
-    token = _workspace.set(folder)
-    try:
+    with ExitStack() as clean_up:
+        clean_up.callback(owned.remove)
+        clean_up.callback(_workspace.reset, _workspace.set(folder))
+        clean_up.callback(_clean_up.reset, _clean_up.set(clean_up))
         yield
-    finally:
-        _workspace.reset(token)
-        owned.remove()
+
+
+def at_end_of_workspace(action: Callable[[], object]) -> None:
+    """Run an action just before the current workspace is removed; outside of one, never."""
+    if clean_up := _clean_up.get():
+        clean_up.callback(action)
 
 
 def materialize(
@@ -77,6 +87,16 @@ def materialize(
     return spark.read.schema(rows.schema).parquet(folder).select(*map(quoted, rows.columns))
 
 
+def materialize_and_observe(
+    rows: DataFrame, /, **totals: Column
+) -> tuple[DataFrame, dict[str, Any]]:
+    """`materialize` the rows, and compute named aggregates over them in the same pass."""
+    observation = Observation()
+    named = (total.alias(name) for name, total in totals.items())
+    stored = materialize(rows.observe(observation, *named))
+    return stored, observation.get
+
+
 def materialize_result(spark: SparkSession, job: Callable[[], DataFrame]) -> DataFrame:
     """Run a job of many steps and keep only its result, as `materialize` would store it.
 
@@ -91,7 +111,14 @@ def materialize_result(spark: SparkSession, job: Callable[[], DataFrame]) -> Dat
 
 def materialize_in_order(rows: DataFrame) -> DataFrame:
     """Like `materialize`, but slower to read, and keeping the partitions and their row order."""
-    context = rows.sparkSession.sparkContext
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(shared_folder(rows.sparkSession))
-    return rows.checkpoint()
+    spark = rows.sparkSession
+    context = spark.sparkContext._jsc.sc()
+    # The checkpoint goes where the working tables do. PySpark has no way to put a context's
+    # checkpoint folder back as it was, so the JVM's own accessors do that.
+    with _CHECKPOINTING:
+        before = context.checkpointDir()
+        context.setCheckpointDir(new_folder(spark, "checkpoint"))
+        try:
+            return rows.checkpoint()
+        finally:
+            getattr(context, "checkpointDir_$eq")(before)

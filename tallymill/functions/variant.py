@@ -5,6 +5,7 @@ Paths look like ``$.user.hobbies[0]``: keys are case-sensitive and indexes start
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, NumericType
 
 
 def text_at(document: Column | str, path: str, default: str | None = None) -> Column:
@@ -18,9 +19,33 @@ def text_at(document: Column | str, path: str, default: str | None = None) -> Co
 
 def integer_at(document: Column | str, path: str) -> Column:
     """A number cut toward zero, or a string holding an integer, within 32 bits; else null."""
-    # The cast alone would turn true and false into 1 and 0.
-    is_boolean = text_at(document, path).isin("true", "false")
-    return F.when(~is_boolean, F.try_variant_get(document, path, "int"))
+    return typed_at(document, path, "int")
+
+
+def typed_at(document: Column | str, path: str, data_type: str, strict: bool = False) -> Column:
+    """The value cast to an SQL type. A missing path and a JSON null give null.
+
+    So does a value that can't be cast, unless ``strict`` makes it fail the job.
+    """
+    value, text = F.try_variant_get(document, path, data_type), text_at(document, path)
+    if isinstance(DataType.fromDDL(data_type), NumericType):
+        # The cast alone would turn true and false into 1 and 0.
+        value = F.when(~text.isin("true", "false"), value)
+    if not strict:
+        return value
+    failure = F.raise_error(F.concat(F.lit(f"Can't read {path} as {data_type}: "), text))
+    return F.coalesce(value, F.when(text.isNotNull(), failure))
+
+
+def cast_verdict_at(
+    document: Column | str, path: str, data_type: str, strict: bool = False
+) -> Column:
+    """Why `typed_at` gives what it does: the value is absent, was cast, or that is impossible."""
+    return (
+        F.when(typed_at(document, path, data_type, strict).isNotNull(), "cast")
+        .when(text_at(document, path).isNull(), "absent")
+        .otherwise("impossible")
+    )
 
 
 def value_at(document: Column | str, path: str) -> Column:

@@ -4,11 +4,13 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Self
 
+from pyspark.ml.feature import StringIndexerModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.core.scratch import materialize
-from tallymill.operators.joins import lookup
+from tallymill.core import settings
+from tallymill.core.scratch import materialize_and_observe
+from tallymill.operators.joins import lookup, size_in_bytes
 from tallymill.operators.measures import row_number
 from tallymill.operators.series import Series
 
@@ -20,26 +22,45 @@ class CategoryIndex:
     This is the numbering of MLlib's ``StringIndexer``, which holds all distinct values in one
     process. Here they stay a ``table`` of the value, ``frequency`` and ``<column>_index``, so
     there may be any number of them. Each group of the ``by`` columns has an index of its own.
+    ``is_small`` says whether the table can be broadcast, if that has been measured.
     """
 
     table: DataFrame
     column: str
     by: Sequence[str] = ()
+    is_small: bool | None = None
 
     @classmethod
     def fit(cls, rows: DataFrame, column: str, by: Sequence[str] = ()) -> Self:
         """Learn the index from the non-null values in ``rows``."""
-        frequencies = materialize(
-            rows.where(F.col(column).isNotNull())
-            .groupBy(*by, column)
-            .agg(F.count("*").alias("frequency"))
+        spark = rows.sparkSession
+        present = rows.where(F.col(column).isNotNull())
+        counted = present.groupBy(*by, column).agg(F.count("*").alias("frequency"))
+        frequencies, size = materialize_and_observe(
+            counted, rows=F.count("*"), bytes=size_in_bytes(counted)
         )
         by_frequency = Series(by, [F.desc("frequency"), column])
-        table = by_frequency.measure(frequencies, _place=row_number()).select(
+        is_short = size["rows"] <= settings.min_hot_rows(spark)
+        measure = by_frequency.measure_short if is_short else by_frequency.measure
+        table = measure(frequencies, _place=row_number()).select(
             *frequencies.columns, (F.col("_place") - 1).cast("int").alias(f"{column}_index")
         )
-        return cls(materialize(table), column, by)
+        is_small = size["bytes"] <= settings.max_broadcast_bytes(spark)
+        if is_small:
+            # It would pass through this process for every broadcast anyway, so it stays here.
+            table = spark.createDataFrame(table.toArrow(), table.schema)
+        return cls(table, column, by, is_small)
 
     def apply(self, rows: DataFrame) -> DataFrame:
         """Add ``<column>_index`` to a table or stream; it is null for null and unseen values."""
-        return lookup(rows, self.table.drop("frequency"), [*self.by, self.column])
+        keys = [*self.by, self.column]
+        return lookup(rows, self.table.drop("frequency"), keys, is_small=self.is_small)
+
+    def as_stage(self, max_labels: int = 1_000_000) -> StringIndexerModel:
+        """The same numbering as a fitted MLlib stage, which holds all values and has no groups."""
+        index = f"{self.column}_index"
+        numbered = self.table.select(index, self.column).take(max_labels + 1)
+        if self.by or len(numbered) > max_labels:
+            raise ValueError(f"The index of {self.column} has groups or over {max_labels} values")
+        labels = [label for _, label in sorted(numbered)]
+        return StringIndexerModel.from_labels(labels, inputCol=self.column, outputCol=index)

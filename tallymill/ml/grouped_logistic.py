@@ -6,6 +6,7 @@ aggregation advances all models together, and about six of them reach the optimu
 are rows of a table, so neither the size nor the number of the groups is limited.
 """
 
+import logging
 from collections.abc import Sequence
 from functools import reduce
 from itertools import combinations_with_replacement
@@ -14,13 +15,15 @@ from math import inf
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.core.scratch import materialize
+from tallymill.core.scratch import materialize, materialize_and_observe
 from tallymill.functions.numbers import is_finite
 from tallymill.ml.logistic import MAX_ITERATIONS, log_loss, probability_of
-from tallymill.operators.joins import lookup
+from tallymill.operators.joins import fits_broadcast, lookup
 from tallymill.operators.layout import cached, spread
 from tallymill.operators.null_safe import join_null_safe
 
+logger = logging.getLogger(__name__)
+
 # A model is done after a step that lowers its mean loss by less than about this much. Each step
 # doubles the correct digits, so the coefficients are then about as exact as this number.
 _TOLERANCE = 1e-9
@@ -36,14 +39,17 @@ def fit_logistic_per_group(
     label: str,
     penalties: Sequence[float] = (0.0,),
     min_rows_per_label: int = 0,
+    max_steps: int = MAX_ITERATIONS,
 ) -> DataFrame:
     """Fit the model of `fit_logistic` to each group that has enough rows of both labels.
 
     Gives one row per group and ``penalty``, with ``training_rows`` and ``coefficients``: the
-    intercept, then the log-odds per unit of each feature.
+    intercept, then the log-odds per unit of each feature. A model that hasn't ``converged``
+    within ``max_steps`` has the coefficients of its last step, and a warning is logged.
     """
     groups = materialize(_describe_groups(rows, keys, features, label, min_rows_per_label))
-    standardised = lookup(rows, groups, keys, "inner").select(
+    is_small = fits_broadcast(groups)
+    standardised = lookup(rows, groups, keys, "inner", is_small).select(
         *keys,
         label,
         *(
@@ -52,10 +58,15 @@ def fit_logistic_per_group(
         ),
     )
     penalty = F.explode(F.lit([float(penalty) for penalty in penalties])).alias("penalty")
+    models = groups.select(*keys, penalty)
     with cached(spread(standardised)) as training:
-        fitted = _minimise_loss(training, groups.select(*keys, penalty), keys, features, label)
-    return lookup(fitted, groups, keys).select(
-        *keys, "penalty", "training_rows", _unscaled().alias("coefficients")
+        fitted = _minimise_loss(training, models, keys, features, label, max_steps)
+    return lookup(fitted, groups, keys, is_small=is_small).select(
+        *keys,
+        "penalty",
+        "training_rows",
+        _unscaled().alias("coefficients"),
+        F.col("_converged").alias("converged"),
     )
 
 
@@ -82,7 +93,12 @@ def _describe_groups(
 
 
 def _minimise_loss(
-    rows: DataFrame, models: DataFrame, keys: Sequence[str], features: Sequence[str], label: str
+    rows: DataFrame,
+    models: DataFrame,
+    keys: Sequence[str],
+    features: Sequence[str],
+    label: str,
+    max_steps: int,
 ) -> DataFrame:
     """Give each model its optimal ``_beta``. A model that is done takes no part in later passes."""
     model_key, terms = models.columns, _terms(features)
@@ -90,19 +106,25 @@ def _minimise_loss(
     step, next_state = _solve(F.col("_hessian"), F.col("_gradient")), _next_state()
     origin = F.lit([0.0] * len(terms))
     active = models.withColumns({"_beta": origin, "_best_beta": origin, "_best_loss": F.lit(inf)})
-    finished = []
-    for _ in range(MAX_ITERATIONS):
-        measured = lookup(rows, active, keys, "inner").groupBy(*model_key).agg(*averages)
-        stepped = materialize(
-            join_null_safe(measured, active, model_key)
+    # The table of models only shrinks, so one measurement holds for all steps.
+    is_small = fits_broadcast(active)
+    finished, stuck = [], 0
+    for _ in range(max_steps):
+        measured = lookup(rows, active, keys, "inner", is_small).groupBy(*model_key).agg(*averages)
+        stepped, counts = materialize_and_observe(
+            join_null_safe(measured, F.broadcast(active) if is_small else active, model_key)
             .withColumns(penalised)
             .withColumn("_step", step)
-            .select(*model_key, *next_state)
+            .select(*model_key, *next_state),
+            active=F.count_if(~F.col("_done")),
+            stuck=F.count_if(F.col("_done") & ~F.col("_converged")),
         )
         finished.append(stepped.where("_done"))
-        active = stepped.where("NOT _done")
-        if active.isEmpty():
+        active, stuck = stepped.where("NOT _done"), stuck + counts["stuck"]
+        if not counts["active"]:
             break
+    if unconverged := stuck + counts["active"]:
+        logger.warning("%d logistic models have not converged", unconverged)
     return reduce(DataFrame.unionByName, finished, active)
 
 
@@ -160,6 +182,7 @@ def _next_state() -> list[Column]:
         F.when(overshot, best_beta).otherwise(beta).alias("_best_beta"),
         F.least("_loss", "_best_loss").alias("_best_loss"),
         (~overshot & (~has_step | (gain < _TOLERANCE))).alias("_done"),
+        (~overshot & has_step & (gain < _TOLERANCE)).alias("_converged"),
     ]
 
 

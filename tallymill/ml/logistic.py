@@ -2,13 +2,17 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from itertools import combinations_with_replacement
 
-from pyspark.ml import Pipeline
+import numpy as np
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.linalg import Matrices, Vectors
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallymill.core.literals import literal_table
 from tallymill.functions.numbers import is_finite
 
 INTERCEPT = "intercept"
@@ -17,6 +21,9 @@ MAX_ITERATIONS = 100
 # MLlib's default of 1e-6 stops while the coefficients of correlated features still move.
 _TOLERANCE = 1e-10
 
+# A combination of standardised features with less variance than this is taken for constant.
+_LEAST_VARIANCE = 1e-12
+
 
 def probability_of(margin: Column) -> Column:
     """The probability that has these log-odds."""
@@ -58,6 +65,26 @@ class LogisticModel:
             .withColumn("prediction", (F.col("probability") > 0.5).cast("int"))
         )
 
+    def as_pipeline(self, spark: SparkSession, label: str = "label") -> PipelineModel:
+        """The same model as fitted MLlib stages, for other stages, evaluators and storage.
+
+        They add the vectors ``features``, ``rawPrediction`` and ``probability``, and
+        ``prediction``. A model that had no rows to learn from gives even chances.
+        """
+        intercept, *weights = (value or 0.0 for _, value in self.terms())
+        as_matrix, as_vector = Matrices.dense(1, len(weights), weights), Vectors.dense(intercept)
+        stages = classifier_stages(list(self.weights), label)
+        # MLlib makes models only by fitting. Bounds that leave it no choice give it these numbers.
+        stages.getStages()[-1].setParams(
+            lowerBoundsOnCoefficients=as_matrix,
+            upperBoundsOnCoefficients=as_matrix,
+            lowerBoundsOnIntercepts=as_vector,
+            upperBoundsOnIntercepts=as_vector,
+            maxIter=0,
+        )
+        of_unit_variance = [(*[value] * len(weights), abs(value)) for value in (-1.0, 0.0, 1.0)]
+        return stages.fit(literal_table(spark, of_unit_variance, [*self.weights, label]))
+
 
 def classifier_stages(features: Sequence[str], label: str, penalty: float = 0.0) -> Pipeline:
     """Feature assembly and logistic regression, chained as one MLlib estimator."""
@@ -75,8 +102,38 @@ def fit_logistic(
 
     ``penalty`` is the strength of an L2 penalty on the standardised coefficients.
     """
-    training = rows.select(*features, label)
-    if training.isEmpty():
+    covariance = _covariance(rows, features)
+    if covariance is None:
         return LogisticModel(None, dict.fromkeys(features))
-    fitted = classifier_stages(features, label, penalty).fit(training).stages[-1]
-    return LogisticModel(fitted.intercept, dict(zip(features, map(float, fitted.coefficients))))
+    # Each solver step is a pass over the rows, and uncorrelated inputs need far fewer steps.
+    # They lead to the same optimum, unless a penalty is tied to the features as they are.
+    mixing = np.eye(len(features)) if penalty else _decorrelating(covariance)
+    inputs = {
+        f"_input{number}": sum(F.col(name) * share for name, share in zip(features, shares))
+        for number, shares in enumerate(mixing.T.tolist())
+    }
+    training = rows.withColumns(inputs).select(*inputs, label)
+    fitted = classifier_stages(list(inputs), label, penalty).fit(training).stages[-1]
+    weights = mixing @ fitted.coefficients.toArray()
+    return LogisticModel(fitted.intercept, dict(zip(features, weights.tolist())))
+
+
+def _covariance(rows: DataFrame, features: Sequence[str]) -> np.ndarray | None:
+    """The features' covariance matrix, or None without rows."""
+    pairs = combinations_with_replacement(features, 2)
+    upper_half = rows.agg(*(F.covar_pop(*pair) for pair in pairs)).first()
+    if None in tuple(upper_half):
+        return None
+    matrix, places = np.zeros((len(features),) * 2), np.triu_indices(len(features))
+    matrix[places] = matrix.T[places] = tuple(upper_half)
+    return matrix
+
+
+def _decorrelating(covariance: np.ndarray) -> np.ndarray:
+    """A matrix whose columns mix the features into uncorrelated inputs; constant ones are zero."""
+    if not np.isfinite(covariance).all():
+        return np.eye(len(covariance))
+    deviations = np.sqrt(np.diag(covariance))
+    scales = np.divide(1, deviations, out=np.zeros_like(deviations), where=deviations > 0)
+    variances, axes = np.linalg.eigh(covariance * np.outer(scales, scales))
+    return scales[:, None] * axes * (variances > _LEAST_VARIANCE)

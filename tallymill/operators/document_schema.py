@@ -1,125 +1,134 @@
 """Discovering the schema of JSON documents, and flattening them by it."""
 
-import json
 import re
-from collections import Counter
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
 
-from tallymill.core.literals import as_struct
 from tallymill.functions.variant import elements_at, members_at
 
-_KINDS = {
-    dict: "object",
-    list: "array",
-    str: "string",
-    int: "number",
-    float: "number",
-    bool: "boolean",
-    type(None): "null",
-}
 _PLAIN_KEY = re.compile(r"[A-Za-z0-9_]+")
-_BIGINTS = range(-(2**63), 2**63)
-_TALLY_SCHEMA = (
-    "path string, kind string, steps array<string>, occurrences bigint, documents bigint, "
-    "first_batch int, fits_bigint boolean"
-)
 
+_WAITING = "array<struct<path: string, steps: array<string>, value: variant>>"
+_VISIT = "struct<path: string, kind: string, steps: array<string>, fits_bigint: boolean>"
 
-def find_paths(rows: DataFrame, text: str, batch: str | None = None) -> DataFrame:
-    """One row per path and kind of value in a column of valid JSON text, at any depth.
+
+def find_paths(rows: DataFrame, document: str, batch: str | None = None) -> DataFrame:
+    """One row per path and kind of value in a column of variants, at any depth.
 
     Gives the number of ``occurrences``, of ``documents`` with any, and the lowest ``batch``
     among these as ``first_batch``. ``steps`` lists the path's keys, with null for ``[*]``, and
     ``fits_bigint`` is false if a number there has a fraction or needs over 64 bits.
     """
-    schema = as_struct(_TALLY_SCHEMA)
-    documents = rows.select(text, F.col(batch) if batch else F.lit(0))
-    return (
-        documents.mapInArrow(_path_tallier(to_arrow_schema(schema)), schema)
-        .groupBy("path", "kind")
-        .agg(
-            F.sum("occurrences").alias("occurrences"),
-            F.sum("documents").alias("documents"),
-            F.min("first_batch").alias("first_batch"),
-            F.min("steps").alias("steps"),
-            F.every("fits_bigint").alias("fits_bigint"),
-        )
+
+    def marked(visits: Column) -> Column:
+        def mark(visit: Column, index: Column) -> Column:
+            before = F.get(visits, index - 1)
+            same = (before["path"] == visit["path"]) & (before["kind"] == visit["kind"])
+            return visit.withField("is_repeat", same.eqNullSafe(True))
+
+        return F.transform(visits, mark)
+
+    # Sorted, a document's repeats lie side by side, which saves the shuffle of a distinct count.
+    visits = rows.where(F.isnotnull(document)).select(
+        (F.col(batch) if batch else F.lit(0)).alias("batch"),
+        F.inline(_let(F.sort_array(_visit_all(F.col(document))), marked)),
+    )
+    # The steps are a grouping key at first, which keeps the large aggregate fixed-width.
+    tallies = visits.groupBy("path", "kind", "steps", "fits_bigint").agg(
+        F.count("*").alias("occurrences"),
+        F.count_if(~F.col("is_repeat")).alias("documents"),
+        F.min("batch").alias("first_batch"),
+    )
+    return tallies.groupBy("path", "kind").agg(
+        F.sum("occurrences").alias("occurrences"),
+        F.sum("documents").alias("documents"),
+        F.min("first_batch").alias("first_batch"),
+        F.min("steps").alias("steps"),
+        F.every("fits_bigint").alias("fits_bigint"),
     )
 
 
-def _path_tallier(schema: pa.Schema) -> Callable:
-    """The task function that reduces each Arrow batch of documents to a few tallies.
+def _visit_all(document: Column) -> Column:
+    """Every value of a document, found level by level within its row."""
+
+    def state(waiting: Column, visited: Column) -> Column:
+        waiting, visited = waiting.cast(_WAITING), visited.cast(f"array<{_VISIT}>")
+        return F.struct(waiting.alias("waiting"), visited.alias("visited"))
+
+    def descend(walk: Column, _: Column) -> Column:
+        def advance(opened: Column) -> Column:
+            return state(F.flatten(opened["children"]), F.concat(walk["visited"], opened["visit"]))
+
+        deeper = _let(F.transform(walk["waiting"], _open), advance)
+        return F.when(F.size(walk["waiting"]) > 0, deeper).otherwise(walk)
+
+    # Each level below the root takes two brackets, so the length of the text bounds the depth.
+    levels = F.sequence(F.lit(0), F.shiftright(F.length(F.to_json(document)), 1))
+    root = F.array(_node(F.lit("$"), F.array(), document))
+    return F.aggregate(levels, state(root, F.array()), descend)["visited"]
+
+
+def _open(node: Column) -> Column:
+    """What a waiting value is, as ``visit``, and the values directly inside it, as ``children``."""
+    path, steps, value = node["path"], node["steps"], node["value"]
+
+    def opened(kind: Column | str, children: Column, fits_bigint: Column | bool = True) -> Column:
+        visit = F.struct(path, F.lit(kind), steps, F.lit(fits_bigint)).cast(_VISIT)
+        return F.struct(visit.alias("visit"), children.cast(_WAITING).alias("children"))
+
+    def member(entry: Column) -> Column:
+        key = entry["key"]
+        is_plain = key.rlike(rf"\A{_PLAIN_KEY.pattern}\z")
+        quoted = F.concat(path, F.lit("['"), key, F.lit("']"))
+        longer = F.when(is_plain, F.concat(path, F.lit("."), key)).otherwise(quoted)
+        return _node(longer, F.array_append(steps, key), entry["value"])
+
+    def element(child: Column) -> Column:
+        return _node(F.concat(path, F.lit("[*]")), F.array_append(steps, None), child)
+
+    def container(kind: str, children: Column) -> Column:
+        return _let(children, lambda found: F.when(found.isNotNull(), opened(kind, found)))
+
+    def scalar(sql_type: Column) -> Column:
+        is_number = ~sql_type.isin("STRING", "BOOLEAN", "VOID")
+        kind = F.when(is_number, "number").when(sql_type == "VOID", "null")
+        fits_bigint = ~is_number | (sql_type == "BIGINT")
+        return opened(kind.otherwise(F.lower(sql_type)), F.array(), fits_bigint)
+
+    return F.coalesce(
+        container("object", F.transform(F.map_entries(members_at(value)), member)),
+        container("array", F.transform(elements_at(value), element)),
+        _let(F.schema_of_variant(value), scalar),
+    )
+
+
+def _node(path: Column, steps: Column, value: Column) -> Column:
+    return F.struct(path.alias("path"), steps.alias("steps"), value.alias("value"))
 
-    Spark expressions can't recurse to any depth, which is why this walk is in Python. Nested
-    functions are sent to executors by value, so these need no copy of the package.
-    """
 
-    def tally(texts: list[str], batch_numbers: list[int]) -> list[tuple]:
-        steps, child_paths = {"$": []}, {}
-        occurrences, documents, first_batch, inexact = Counter(), Counter(), {}, set()
-
-        def new_path(parent: str, key: str | None) -> str:
-            if key is None:
-                step, path = None, f"{parent}[*]"
-            else:
-                step = key.encode(errors="replace").decode()
-                path = f"{parent}.{step}" if _PLAIN_KEY.fullmatch(key) else f"{parent}['{step}']"
-            child_paths[parent, key], steps[path] = path, [*steps[parent], step]
-            return path
-
-        for batch_no, text in sorted(zip(batch_numbers, texts), key=lambda pair: -pair[0]):
-            values = [("$", json.loads(text))]
-            for path, value in values:
-                if type(value) is dict:
-                    for key, member in value.items():
-                        values.append((child_paths.get((path, key)) or new_path(path, key), member))
-                elif type(value) is list:
-                    element_path = child_paths.get((path, None)) or new_path(path, None)
-                    values += [(element_path, element) for element in value]
-                elif type(value) is float or type(value) is int and value not in _BIGINTS:
-                    inexact.add(path)
-            found = [(path, _KINDS[type(value)]) for path, value in values]
-            distinct = dict.fromkeys(found, batch_no)
-            occurrences.update(found)
-            documents.update(distinct.keys())
-            first_batch.update(distinct)
-        return [
-            (*key, steps[key[0]], count, documents[key], first_batch[key], key[0] not in inexact)
-            for key, count in occurrences.items()
-        ]
-
-    def tally_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            tallies = tally(*(column.to_pylist() for column in batch.columns))
-            yield pa.RecordBatch.from_struct_array(pa.array(tallies, pa.struct(schema)))
-
-    return tally_batches
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed once however often it is used."""
+    return F.transform(F.array(value), use)[0]
 
 
 def flatten_documents(
-    rows: DataFrame, document: str, paths: DataFrame, keep: Sequence[str], max_columns: int = 1000
+    rows: DataFrame, document: str, paths: DataFrame, keep: Sequence[str]
 ) -> DataFrame:
     """The columns in ``keep``, then a typed column for each of the ``paths`` that holds scalars.
 
     A column is bigint, double or boolean if all its scalars are, and text otherwise. Below an
-    array it is the list of all values found. Documents that use data as keys can have more than
-    ``max_columns`` paths: the commonest then get columns, and the whole ``document`` is kept
-    beside them so that no value is lost.
+    array it is the list of all values found. No path is left out, so documents that use data as
+    keys can make a schema that is too wide for Spark; `find_paths` shows that beforehand.
     """
-    leaves = _scalar_paths(paths).orderBy(F.desc("documents"), "path").take(max_columns + 1)
-    kept = [*keep, document] if len(leaves) > max_columns else list(keep)
-    taken = {name.lower() for name in kept}
+    taken = {name.lower() for name in keep}
     columns = {}
-    for leaf in leaves[:max_columns]:
+    for leaf in sorted(_scalar_paths(paths).collect(), key=lambda row: (-row.documents, row.path)):
         name = _free_name(leaf.steps, taken)
         taken.add(name)
         columns[name] = _values_at(F.col(document), leaf.steps, leaf)
-    return rows.select(*kept, *(columns[name].alias(name) for name in sorted(columns)))
+    return rows.select(*keep, *(columns[name].alias(name) for name in sorted(columns)))
 
 
 def _scalar_paths(paths: DataFrame) -> DataFrame:

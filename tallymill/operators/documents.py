@@ -1,6 +1,8 @@
 """Turning JSON text into VARIANT documents, with a verdict for each text."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.operators.layout import compute_once
@@ -9,6 +11,9 @@ VALID = "valid"
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+# The deepest nesting that Spark's JSON parser takes.
+_MOST_LEVELS = 1000
+
 
 def parse_documents(rows: DataFrame, column: str, name: str, strict: bool = False) -> DataFrame:
     """Add the text in ``column`` as the variant ``name``, and a ``verdict`` on it.
@@ -16,6 +21,9 @@ def parse_documents(rows: DataFrame, column: str, name: str, strict: bool = Fals
     The verdict is the first that holds of ``absent`` (null), ``malformed`` (not exactly one
     JSON value), ``duplicate_key`` (in any object) and ``valid``. Only valid text has a variant.
     If ``strict``, malformed text and duplicate keys fail the job instead.
+
+    Spark's parser also refuses over 1,000 levels, numbers of over 1,000 digits and keys of over
+    50,000 characters. No variant can hold such text, and it counts as malformed.
     """
     text = F.col(column)
     # Spark's parser stops after the first value and so accepts '{} trailing text'. The text is
@@ -24,14 +32,32 @@ def parse_documents(rows: DataFrame, column: str, name: str, strict: bool = Fals
     seal = F.xxhash64(text).cast("string")
     sealed_text = F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]"))
     parsed = compute_once(rows, "_pair", F.from_json(sealed_text, "array<variant>", _STANDARD_JSON))
-    valid = F.get("_pair", 1).cast("string") == seal
+    sealed = F.when(F.get("_pair", 1).cast("string") == seal, F.get("_pair", 0))
+    document = F.coalesce(sealed, _if_too_deep_to_seal(text, F.try_parse_json))
+    valid = document.isNotNull()
 
     # Unlike a variant, a string may hold repeated keys. Only refused text is parsed again.
     well_formed = F.get(F.from_json(sealed_text, "array<string>", _STANDARD_JSON), 1) == seal
+    well_formed |= _if_too_deep_to_seal(text, _values_as_text).isNotNull()
     fault = F.when(well_formed, "duplicate_key").otherwise("malformed")
     if strict:
         failure = F.raise_error(F.concat(F.lit("Invalid JSON document: "), fault))
         parsed = parsed.where(F.when(text.isNull() | valid, True).otherwise(failure))
     verdict = F.when(text.isNull(), "absent").when(valid, VALID).otherwise(fault)
-    document = F.when(valid, F.get("_pair", 0))
     return parsed.withColumns({name: document, "verdict": verdict}).drop("_pair")
+
+
+def _if_too_deep_to_seal(text: Column, parse: Callable[[Column], Column]) -> Column:
+    """Parse an array or object that may have been refused only for the seal's extra level.
+
+    Nothing follows it if it is incomplete without the text's last character.
+    """
+    bare = F.btrim(text, F.lit(" \t\r\n"))
+    may_be_deep = (F.length(bare) >= 2 * _MOST_LEVELS) & F.left(bare, F.lit(1)).isin("[", "{")
+    return F.when(may_be_deep & parse(F.left(bare, F.length(bare) - 1)).isNull(), parse(bare))
+
+
+def _values_as_text(text: Column) -> Column:
+    elements = F.from_json(text, "array<string>", _STANDARD_JSON)
+    members = F.from_json(text, "map<string,string>", _STANDARD_JSON)
+    return F.when(text.startswith("["), elements).otherwise(F.map_values(members))

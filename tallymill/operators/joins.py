@@ -1,6 +1,6 @@
 """Joins that stay parallel when a key is hot."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame, Observation
@@ -23,12 +23,17 @@ _PIECES_WORTH_CUTTING = 4
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Measure the table, now, and say whether it is small enough to broadcast."""
+    (measured,) = table.agg(size_in_bytes(table)).first()
+    return measured <= settings.max_broadcast_bytes(table.sparkSession)
+
+
+def size_in_bytes(table: DataFrame) -> Column:
+    """The aggregate by which `fits_broadcast` measures a table."""
     row_bytes = sum(
         (_bytes_of(column_named(field.name), field.dataType) for field in table.schema),
         start=F.lit(_WORD_BYTES).cast("bigint"),
     )
-    (table_bytes,) = table.agg(F.sum(row_bytes)).first()
-    return (table_bytes or 0) <= settings.max_broadcast_bytes(table.sparkSession)
+    return F.coalesce(F.sum(row_bytes), F.lit(0))
 
 
 def _bytes_of(value: Column, data_type: DataType) -> Column:
@@ -47,14 +52,16 @@ def lookup(
     table: DataFrame,
     keys: Sequence[str],
     how: Literal["left", "inner"] = "left",
+    is_small: bool | None = None,
 ) -> DataFrame:
     """Join the rows to a table that has one row, or a fixed few, per key. Null matches null.
 
     A table that is measured to be small is broadcast, and the rows don't move. A larger one is
     joined through a shuffle, except for the hot keys: their few table rows are broadcast.
-    The table is read more than once, so materialize it if it is costly.
+    The table is read more than once, so materialize it if it is costly. If it has been measured
+    already, ``is_small`` says what `fits_broadcast` would.
     """
-    if fits_broadcast(table):
+    if fits_broadcast(table) if is_small is None else is_small:
         return join_null_safe(rows, F.broadcast(table), keys, how)
     hot_keys = None if rows.isStreaming else find_hot_keys(rows, keys)
     if hot_keys is None:
@@ -66,6 +73,26 @@ def lookup(
     )
 
 
+def key_filter(wanted: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """A function that keeps the rows of a table that match a row of ``wanted`` in its columns.
+
+    The range of each column goes to the scan too, which can then skip most of a sorted table.
+    """
+    keys, distinct = wanted.columns, wanted.distinct()
+    bounds = (F.array(F.min(key), F.max(key)).cast("array<string>") for key in keys)
+    measured, *ranges = distinct.agg(size_in_bytes(distinct), *bounds).first()
+    if measured <= settings.max_broadcast_bytes(wanted.sparkSession):
+        distinct = F.broadcast(distinct)
+
+    def keep_wanted(rows: DataFrame) -> DataFrame:
+        for field, ends in zip(wanted.schema, ranges):
+            lowest, highest = (F.lit(end).cast(field.dataType) for end in ends)
+            rows = rows.where(F.col(field.name).between(lowest, highest))
+        return rows.join(distinct, keys, "left_semi").select(*rows.columns)
+
+    return keep_wanted
+
+
 def join_evenly(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """An inner join in which no key overloads a task; see `salt_hot_keys`."""
     left, right, on = salt_hot_keys(left, right, keys)

@@ -3,7 +3,9 @@
 from collections.abc import Callable, Iterable
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+import pandas as pd
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
@@ -16,6 +18,7 @@ def map_column(
     function: Callable[[Any], Any],
     name: str,
     returns: DataType | str | None = None,
+    vectorised: bool = False,
 ) -> DataFrame:
     """Add ``function(value)`` as the column ``name``.
 
@@ -24,9 +27,14 @@ def map_column(
 
     With ``returns``, the function may be any Python code that gives that type. It is called on
     the executors with each non-null value, transferred in Arrow batches; null gives null.
+    If ``vectorised``, it is called with a pandas Series of many such values, and gives as many.
     """
     if returns is None:
-        return rows.withColumn(name, function(F.col(column)))
+        if vectorised:
+            raise ValueError("A vectorised function needs its result type as returns=")
+        return rows.withColumn(name, _as_expression(function, F.col(column)))
+    if vectorised:
+        return rows.withColumn(name, _on_series(function, returns)(column))
 
     @F.udf(returnType=returns, useArrow=True)
     def apply(value):
@@ -35,6 +43,28 @@ def map_column(
     return rows.withColumn(name, apply(column))
 
 
+def _as_expression(function: Callable[[Any], Any], value: Column) -> Column:
+    advice = "This function can't work on a Column; give its result type as returns="
+    try:
+        result = function(value)
+    except (TypeError, ValueError, AttributeError) as error:
+        raise TypeError(advice) from error
+    if not isinstance(result, Column):
+        raise TypeError(advice)
+    return result
+
+
+def _on_series(function: Callable[[pd.Series], pd.Series], returns: DataType | str) -> Callable:
+    # Nulls are taken out beforehand, since pandas would turn integers beside them into doubles.
+    @F.arrow_udf(returns)
+    def apply(values: pa.Array) -> pa.Array:
+        present = values.is_valid().to_numpy(zero_copy_only=False)
+        results = pa.array(function(values.drop_null().to_pandas()))
+        return results.take(pa.array(present.cumsum() - 1, mask=~present))
+
+    return apply
+
+
 def map_sequence(
     spark: SparkSession,
     values: Iterable[Any],

@@ -1,6 +1,7 @@
 """Column statistics. Each operator covers all columns in one pass, combined on the map side."""
 
 from collections.abc import Mapping, Sequence
+from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,7 +9,7 @@ from pyspark.sql.types import DoubleType, FloatType, NumericType, StringType, St
 
 from tallymill.core.literals import literal_table
 from tallymill.functions.columns import column_named
-from tallymill.functions.numbers import parse_decimal
+from tallymill.functions.numbers import is_finite, parse_decimal
 
 
 def schema_table(rows: DataFrame) -> DataFrame:
@@ -95,6 +96,40 @@ def estimate_quantiles(
     ).select("column_name", "percent", "value_count", F.get("estimates", "index").alias("estimate"))
 
 
+def correlations(rows: DataFrame) -> DataFrame:
+    """Pearson's ``correlation`` for each pair of numeric columns, named in code point order.
+
+    A pair uses the ``pair_count`` rows in which both of its values are finite. Its correlation is
+    null if either column is constant in those rows, as it is in fewer than two.
+    """
+    names = sorted(field.name for field in rows.schema if isinstance(field.dataType, NumericType))
+    numbers = [column_named(name).cast("double") for name in names]
+    pairs = list(combinations(range(len(names)), 2))
+    schema = "pair int, column_a string, column_b string"
+    named = [(pair, names[a], names[b]) for pair, (a, b) in enumerate(pairs)]
+
+    # With a row per pair, one small aggregate serves any number of columns in generated code.
+    places = F.lit([list(pair) for pair in pairs]).cast("array<array<int>>")
+    values = F.array(*numbers).cast("array<double>").alias("values")
+    stacked = rows.select(values).select("values", F.posexplode(places).alias("pair", "places"))
+    x, y = (F.col("values")[F.col("places")[side]] for side in (0, 1))
+    # Rounding can leave a constant column with a tiny deviation, so its extremes decide.
+    both_vary = (F.min(x) < F.max(x)) & (F.min(y) < F.max(y))
+    ratio = F.when(both_vary, F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y)))
+    measured = (
+        stacked.where(is_finite(x) & is_finite(y))
+        .groupBy("pair")
+        .agg(F.count("*").alias("pair_count"), ratio.alias("ratio"))
+    )
+    within_bounds = F.when(F.abs("ratio") > 1, F.signum("ratio")).otherwise(F.col("ratio"))
+    return (
+        literal_table(rows.sparkSession, named, schema)
+        .join(measured, "pair", "left")
+        .fillna({"pair_count": 0})
+        .select("column_a", "column_b", "pair_count", within_bounds.alias("correlation"))
+    )
+
+
 def _row_per_column(rows: DataFrame, aggregates: Mapping[str, Mapping[str, Column]]) -> DataFrame:
     """Compute every column's named aggregates at once and give each column a row."""
     summaries = [

@@ -6,12 +6,14 @@ only the counts per distinct value are summed up in order, and each row looks up
 
 from collections.abc import Sequence
 from dataclasses import replace
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallymill.core import settings
 from tallymill.core.scratch import materialize
-from tallymill.operators.joins import lookup
+from tallymill.operators.joins import lookup, size_in_bytes
 from tallymill.operators.measures import Cumulative, Through, running_total
 from tallymill.operators.ordering import top_rows_per_key
 from tallymill.operators.series import Series
@@ -22,10 +24,26 @@ def with_rank(
 ) -> DataFrame:
     """Add each row's rank in the whole table. Null is the lowest value."""
     valued = rows.withColumn("_value", F.col(value) if isinstance(value, str) else value)
-    counts = materialize(valued.groupBy("_value").agg(F.count("*").alias("_rows")))
-    in_order = Series([], [F.desc("_value") if descending else F.asc("_value")])
-    ranks = in_order.measure(counts, **{name: _rank_from_counts()}).drop("_rows")
-    return lookup(valued, ranks, ["_value"]).drop("_value")
+    spark = rows.sparkSession
+    order = F.desc("_value") if descending else F.asc("_value")
+    counts = (
+        valued.groupBy("_value")
+        .agg(F.count("*").alias("_rows"))
+        .repartitionByRange(order)
+        .withColumn("_range", F.spark_partition_id())
+        .repartitionById(settings.shuffle_width(spark), "_range")
+    )
+    # Each task ranks one range of the values. The rows of earlier ranges are added afterwards.
+    by_range = Series(["_range"], [order])
+    in_range = materialize(by_range.measure_short(counts, _rank=_rank_from_counts()))
+    table_bytes = size_in_bytes(in_range.select("_value", "_rank"))
+    ranges = sorted(in_range.groupBy("_range").agg(F.sum("_rows"), table_bytes).collect())
+    rows_in = {number: count for number, count, _ in ranges}
+    ahead = accumulate((rows_in.get(n, 0) for n in range(max(rows_in, default=0))), initial=0)
+    rank = F.col("_rank") + F.get(F.lit(list(ahead)), "_range")
+    is_small = sum(size for *_, size in ranges) <= settings.max_broadcast_bytes(spark)
+    ranks = in_range.select("_value", rank.alias(name))
+    return lookup(valued, ranks, ["_value"], is_small=is_small).drop("_value")
 
 
 def top_ranks_per_key(

@@ -66,14 +66,18 @@ def daily_trend(dated: DataFrame) -> DataFrame:
 
 
 def explore_cases(
-    spark: SparkSession, path: str, location: str = FOCUS_LOCATION, date_column: str = "report_date"
+    spark: SparkSession,
+    path: str,
+    location: str = FOCUS_LOCATION,
+    date_column: str = "report_date",
+    file_format: str | None = None,
 ) -> dict[str, DataFrame]:
     """A first look at case reports in Parquet or in headed CSV files, whose types are inferred.
 
     The reports need a ``location``, a ``new_cases`` and a date column. They stay available to
     SQL as the view `VIEW`.
     """
-    reports = read_input(spark, path)
+    reports = read_input(spark, path, file_format)
     reports.createOrReplaceTempView(VIEW)
     dated = with_report_day(reports, date_column)
     return {

@@ -3,6 +3,7 @@
 from dataclasses import dataclass
 from typing import Self
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -49,6 +50,11 @@ class ChurnModel:
         spark = self.payment_methods.table.sparkSession
         return literal_table(spark, self.classifier.terms(), _TERMS_SCHEMA)
 
+    def as_pipeline(self) -> PipelineModel:
+        """Index, feature assembly and classifier as one fitted MLlib model for raw records."""
+        classifier = self.classifier.as_pipeline(self.payment_methods.table.sparkSession, LABEL)
+        return PipelineModel([self.payment_methods.as_stage(), *classifier.stages])
+
     def save(self, folder: str) -> None:
         """Store the model in a folder that holds none yet."""
         index, terms = _stored_parts(self.payment_methods.table.sparkSession, folder)
@@ -80,13 +86,15 @@ def with_method_index(usable: DataFrame) -> DataFrame:
     return CategoryIndex.fit(usable, "payment_method").apply(usable)
 
 
-def predict_churn(spark: SparkSession, path: str) -> dict[str, DataFrame]:
+def predict_churn(
+    spark: SparkSession, path: str, file_format: str | None = None
+) -> dict[str, DataFrame]:
     """From headed CSV files to the model's ``coefficients``, its ``scores`` and their ``roc_auc``.
 
     The model scores its own training rows, so the area is an in-sample figure. The files are
     parsed once for all the passes that follow.
     """
-    accounts = usable_accounts(scan_typed(spark, path, ACCOUNT_SCHEMA))
+    accounts = usable_accounts(scan_typed(spark, path, ACCOUNT_SCHEMA, file_format))
     usable = materialize(accounts.select("customer_id", *INPUTS, LABEL))
     model = ChurnModel.fit(usable)
     scores = model.score(usable).select(

@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +20,7 @@ from tallymill.plans.churn.accounts import (
     quarantine_unusable_lines,
     usable_accounts,
 )
+from tallymill.plans.churn.handover import hand_over_model, score_records
 from tallymill.plans.churn.model import (
     FEATURES,
     NUMERIC_INPUTS,
@@ -27,9 +29,10 @@ from tallymill.plans.churn.model import (
     predict_churn,
     with_method_index,
 )
-from tallymill.sources.csv import scan_typed
+from tallymill.sources.csv import parse_lines, scan_typed
 from tallymill.sources.csv_audit import check_headers
 from tallymill.sources.datasets import read_table, table_path
+from tallymill.sources.formats import FORMATS, read_as, write_as
 
 logger = logging.getLogger(__name__)
 
@@ -68,6 +71,28 @@ def churn_prediction(spark: SparkSession, folder: str) -> DataFrame:
     return report["scores"].withColumn("roc_auc", F.lit(area).cast("double"))
 
 
+def churn_model_handover(spark: SparkSession, folder: str) -> DataFrame:
+    """Scores for the delivered lines, from a model of the accounts that was stored and loaded."""
+    model = hand_over_model(_accounts(spark, folder), new_folder(spark, "churn-model"))
+    lines = read_table(spark, folder, "churn_csv_lines")
+    scores = score_records(model, parse_lines(lines, ACCOUNT_SCHEMA, keep=["line_id"]))
+    return scores.select(
+        "line_id", "customer_id", "outcome", "features", "probability", "prediction"
+    )
+
+
+def named_format_read(spark: SparkSession, folder: str) -> DataFrame:
+    """The accounts as they come back from a CSV and from a Parquet folder, read by format name."""
+
+    def round_trip(file_format: str) -> DataFrame:
+        path = new_folder(spark, "accounts")
+        write_as(_accounts(spark, folder), path, file_format)
+        stored = read_as(spark, path, file_format, ACCOUNT_SCHEMA)
+        return stored.select(F.lit(file_format).alias("file_format"), "*")
+
+    return reduce(DataFrame.union, map(round_trip, FORMATS))
+
+
 def inline_lookup_join(
     spark: SparkSession, folder: str, terms: Sequence[tuple[str, int]] = CONTRACT_TERMS
 ) -> DataFrame:

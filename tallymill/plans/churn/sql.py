@@ -120,3 +120,5 @@ ROC_AUC = " UNION ALL ".join(
     """
     for score in ("tenure", "monthly_charges", "total_charges")
 )
+
+NAMED_FORMAT_READ = "SELECT unnest(['csv', 'parquet']) AS file_format, * FROM churn_accounts"

@@ -21,9 +21,10 @@ def profile_housing(
     path: str,
     rooms_column: str = "total_rooms",
     age_column: str = "housing_median_age",
+    file_format: str | None = None,
 ) -> dict[str, DataFrame]:
     """Profile housing blocks in Parquet or in headed CSV files, whose types are inferred."""
-    blocks = read_input(spark, path)
+    blocks = read_input(spark, path, file_format)
     return {
         "schema": schema_table(blocks),
         "preview": blocks.limit(PREVIEW_ROWS),

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallymill.operators.profiling import correlations
 from tallymill.plans.housing.profile import age_by_rooms, profile_housing
 from tallymill.sources.datasets import read_table, table_path
 
@@ -37,3 +38,8 @@ def group_sum(spark: SparkSession, folder: str) -> DataFrame:
 def drop_nulls_any(spark: SparkSession, folder: str) -> DataFrame:
     """The blocks that have no null or NaN in any column."""
     return _blocks(spark, folder).dropna()
+
+
+def housing_correlations(spark: SparkSession, folder: str) -> DataFrame:
+    """How strongly each pair of columns moves together, over the blocks that have both values."""
+    return correlations(_blocks(spark, folder))

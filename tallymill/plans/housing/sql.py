@@ -1,5 +1,7 @@
 """The housing queries in DuckDB's SQL."""
 
+from itertools import combinations
+
 from tallymill.plans.cases.sql import mean_and_stddev
 
 _COLUMNS = (
@@ -33,3 +35,12 @@ SELECT total_rooms, sum(housing_median_age)::BIGINT AS age_sum FROM housing_bloc
 """
 
 DROP_NULLS_ANY = "SELECT * FROM housing_blocks WHERE NOT isnan(COLUMNS(*)::DOUBLE)"
+
+HOUSING_CORRELATIONS = " UNION ALL ".join(
+    f"""
+    SELECT '{a}' AS column_a, '{b}' AS column_b, count(*) AS pair_count,
+        if(min({a}) < max({a}) AND min({b}) < max({b}), corr({a}, {b}), NULL) AS correlation
+    FROM housing_blocks WHERE isfinite({a}::DOUBLE) AND isfinite({b}::DOUBLE)
+    """
+    for a, b in combinations(sorted(_COLUMNS), 2)
+)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallymill.core.report import LazyReport
 from tallymill.operators.joins import salt_hot_keys
 from tallymill.operators.ordering import sort_evenly
 from tallymill.operators.ranking import with_rank
@@ -29,21 +30,21 @@ def age_report(people: DataFrame, bound: int = AGE_BOUND) -> dict[str, DataFrame
     }
 
 
-def jobs_report(people: DataFrame, jobs: DataFrame, bound: int = AGE_BOUND) -> dict[str, DataFrame]:
+def jobs_report(people: DataFrame, jobs: DataFrame, bound: int = AGE_BOUND) -> LazyReport:
     """Answers in SQL about people and their jobs, and the people cleaned and ranked by age.
 
     Both lists stay available as views, which replace any earlier ones of the same names.
     """
     people.createOrReplaceTempView(PEOPLE_VIEW)
     jobs.createOrReplaceTempView(JOBS_VIEW)
-    return ask_about_ages(people.sparkSession, bound) | {
+    answers = ask_about_ages(people.sparkSession, bound) | {
         "with_jobs": join_views(people.sparkSession),
         "complete": people.dropna(),
         "known_age": people.dropna(subset="age"),
         "ages_filled": people.fillna(DEFAULTS["age"]),
         "all_filled": people.fillna(DEFAULTS),
-        "ranked": with_rank(people, "age"),
     }
+    return LazyReport(answers | {"ranked": lambda: with_rank(people, "age")})
 
 
 def ask_about_ages(spark: SparkSession, bound: int = AGE_BOUND) -> dict[str, DataFrame]:

@@ -12,8 +12,6 @@ from tallymill.operators.series import Series
 from tallymill.plans.profiles.documents import (
     DELIVERY_ORDER,
     current_profiles,
-    is_valid,
-    parse_deliveries,
     profile_fields,
     valid_documents,
 )
@@ -23,17 +21,14 @@ _LISTS = {"tags": "$.tags", "hobbies": "$.user.hobbies"}
 
 def discover_paths(deliveries: DataFrame) -> DataFrame:
     """Every path in the documents with each kind of value found there; see `find_paths`."""
-    return find_paths(parse_deliveries(deliveries).where(is_valid()), "json_str", "batch_no")
+    return find_paths(valid_documents(deliveries), "properties", "batch_no")
 
 
 def flatten_profiles(deliveries: DataFrame) -> DataFrame:
     """Every valid document as a row of typed columns, one for each path found in any of them."""
-    return flatten_documents(
-        valid_documents(deliveries),
-        "properties",
-        discover_paths(deliveries),
-        keep=["doc_no", "batch_no", "id"],
-    )
+    documents = materialize(valid_documents(deliveries))
+    paths = find_paths(documents, "properties")
+    return flatten_documents(documents, "properties", paths, keep=["doc_no", "batch_no", "id"])
 
 
 def count_list_entries(deliveries: DataFrame) -> DataFrame:

@@ -15,6 +15,7 @@ from tallymill.operators.ordering import latest_per_key
 DELIVERY_ORDER = ("batch_no", "doc_no")
 
 NAME_PATH = "$.user.name"
+AGE_PATH = "$.user.age"
 EMAIL_PATH = "$.user.email"
 
 # What reports show in place of a missing email.
@@ -25,7 +26,7 @@ def profile_fields(*names: str) -> list[Column]:
     """The named fields of ``properties`` as typed columns."""
     fields = {
         "user_name": text_at("properties", NAME_PATH),
-        "user_age": integer_at("properties", "$.user.age"),
+        "user_age": integer_at("properties", AGE_PATH),
         "city": text_at("properties", "$.user.address.city"),
         "status": text_at("properties", "$.status"),
         "first_hobby": text_at("properties", "$.user.hobbies[0]"),

@@ -1,12 +1,15 @@
 """Questions about ``profile_docs``. Those that store data start with a table of their own."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.core.scratch import new_folder
-from tallymill.functions.variant import kind_of, presence_at, value_at
-from tallymill.plans.profiles import analysis
+from tallymill.functions.variant import cast_verdict_at, kind_of, presence_at, typed_at, value_at
+from tallymill.plans.profiles import analysis, maintenance
 from tallymill.plans.profiles.documents import (
+    AGE_PATH,
     EMAIL_PATH,
     NAME_PATH,
     newest_batch,
@@ -22,6 +25,9 @@ from tallymill.plans.profiles.tables import (
     validate,
 )
 from tallymill.sources.datasets import read_table
+from tallymill.sources.rewritable import TARGET_FILE_BYTES, RewritableTable
+
+logger = logging.getLogger(__name__)
 
 
 def _deliveries(spark: SparkSession, folder: str) -> DataFrame:
@@ -33,6 +39,12 @@ def _fields(spark: SparkSession, folder: str, *names: str) -> DataFrame:
     return documents.select("doc_no", "id", *profile_fields(*names))
 
 
+def _history(spark: SparkSession, folder: str) -> RewritableTable:
+    table = maintenance.new_history_table(spark)
+    maintenance.append_history(_deliveries(spark, folder), table, new_folder(spark, "quarantine"))
+    return table
+
+
 def json_validation(spark: SparkSession, folder: str, strict: bool = False) -> DataFrame:
     """For every delivery, whether its text can be stored as a variant, and if not, why."""
     return validate(_deliveries(spark, folder), new_folder(spark, "quarantine"), strict)
@@ -65,6 +77,24 @@ def profile_field_presence(spark: SparkSession, folder: str) -> DataFrame:
     return valid_documents(_deliveries(spark, folder)).select("doc_no", "id", state)
 
 
+def profile_cast_check(
+    spark: SparkSession,
+    folder: str,
+    path: str = AGE_PATH,
+    data_type: str = "int",
+    name: str = "user_age",
+    strict: bool = False,
+) -> DataFrame:
+    """Whether each document's age is absent, can be cast to an integer, or can't.
+
+    Any other path and type can be checked instead. If ``strict``, an impossible cast fails the job.
+    """
+    documents = valid_documents(_deliveries(spark, folder))
+    value = typed_at("properties", path, data_type, strict)
+    verdict = cast_verdict_at("properties", path, data_type, strict)
+    return documents.select("doc_no", "id", verdict.alias("verdict"), value.alias(name))
+
+
 def profile_path_census(spark: SparkSession, folder: str) -> DataFrame:
     """Every path in the documents: the kinds of value there, how often, and since which batch."""
     paths = analysis.discover_paths(_deliveries(spark, folder))
@@ -137,3 +167,27 @@ def profile_upsert_latest(spark: SparkSession, folder: str) -> DataFrame:
     latest.merge_batches(_deliveries(spark, folder))
     fields = profile_fields("user_name", "city", "status")
     return latest.read().select("id", "batch_no", "doc_no", *fields)
+
+
+def profile_table_erase(spark: SparkSession, folder: str) -> DataFrame:
+    """The table of all documents after the whole history of closed profiles has been erased."""
+    table = _history(spark, folder)
+    logger.info("Erased %d profiles with %d rows", *maintenance.erase_closed_profiles(table))
+    return table.read().select("doc_no", "batch_no", "id", *profile_fields("user_name", "status"))
+
+
+def profile_table_compact(
+    spark: SparkSession, folder: str, target_bytes: int = TARGET_FILE_BYTES
+) -> DataFrame:
+    """The table of all documents after compaction, each row with the file that now holds it."""
+    table = _history(spark, folder)
+    for moment, statistics in zip(("Before", "After"), table.compact(target_bytes)):
+        logger.info("%s compaction: %d records in %d files of %d bytes", moment, *statistics[:3])
+    return table.read().select(
+        "doc_no",
+        "batch_no",
+        "id",
+        *profile_fields("user_name", "status"),
+        F.col("_metadata.file_name").alias("data_file"),
+        F.col("_metadata.file_size").alias("file_bytes"),
+    )

@@ -150,3 +150,17 @@ WHERE batch_no < (SELECT max(batch_no) FROM profile_docs)
 """
 
 PROFILE_UPSERT_LATEST = f"SELECT id, batch_no, doc_no, user_name, city, status FROM {_CURRENT}"
+
+PROFILE_CAST_CHECK = f"""
+SELECT doc_no, id,
+    CASE WHEN age_text IS NULL THEN 'absent' WHEN user_age IS NULL THEN 'impossible' ELSE 'cast'
+    END AS verdict, user_age
+FROM {VALID_PROFILES}
+"""
+
+# What a table of all documents holds, however its files are laid out.
+PROFILE_HISTORY = f"SELECT doc_no, batch_no, id, user_name, status FROM {VALID_PROFILES} history"
+
+PROFILE_TABLE_ERASE = f"""
+{PROFILE_HISTORY} ANTI JOIN (FROM {_CURRENT} WHERE status = 'closed') USING (id)
+"""

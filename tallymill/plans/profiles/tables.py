@@ -8,9 +8,8 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymill.core.scratch import materialize, new_folder
+from tallymill.core.scratch import at_end_of_workspace, materialize, new_folder, workspace
 from tallymill.functions.variant import kind_of
-from tallymill.operators.layout import cached
 from tallymill.operators.measures import running_total
 from tallymill.operators.ordering import latest_per_key
 from tallymill.operators.series import Series
@@ -25,21 +24,19 @@ from tallymill.plans.profiles.documents import (
     without_valid_text,
 )
 from tallymill.sources.catalog import CatalogTable, unique_table_name
+from tallymill.sources.keyed import KeyedTable
 from tallymill.sources.quarantine import set_aside
-from tallymill.sources.versioned import VersionedTable
 
 # Table formats that have versions need this one for VARIANT; plain Parquet just records it.
 TABLE_PROPERTIES = {"format-version": "3"}
 
 
 def new_profile_table(spark: SparkSession) -> CatalogTable:
-    """A catalog table that doesn't exist yet, with its data in the shared working folder."""
-    return CatalogTable(
-        spark,
-        unique_table_name(spark, "profiles"),
-        location=new_folder(spark, "profiles"),
-        properties=TABLE_PROPERTIES,
-    )
+    """A catalog table that doesn't exist yet. It lies in the workspace, and ends with it."""
+    name, location = unique_table_name(spark, "profiles"), new_folder(spark, "profiles")
+    table = CatalogTable(spark, name, location, properties=TABLE_PROPERTIES)
+    at_end_of_workspace(table.forget)
+    return table
 
 
 def validate(deliveries: DataFrame, quarantine: str, strict: bool = False) -> DataFrame:
@@ -58,9 +55,10 @@ def validate(deliveries: DataFrame, quarantine: str, strict: bool = False) -> Da
 def load_profiles(deliveries: DataFrame, table: CatalogTable, quarantine: str) -> None:
     """Create the table unless it exists, and append the id and variant of each valid delivery."""
     table.create("id bigint, properties variant")
-    with cached(without_valid_text(parse_deliveries(deliveries))) as parsed:
-        set_aside(rejected(parsed), quarantine)
-        table.append(accepted(parsed).select("id", "properties"))
+    with workspace(deliveries.sparkSession):
+        staged = materialize(without_valid_text(parse_deliveries(deliveries)))
+        set_aside(rejected(staged), quarantine)
+        table.append(accepted(staged).select("id", "properties"))
 
 
 def read_profile_fields(table: CatalogTable) -> DataFrame:
@@ -93,7 +91,7 @@ class ProfileLog:
             raise ValueError(f"{self.table.name} takes only batches after {newest}")
         staged = materialize(without_valid_text(parse_deliveries(deliveries)), "batch_no")
         set_aside(rejected(staged), self.quarantine)
-        for _, documents in _batches(staged):
+        for _, documents in staged_batches(staged):
             self.table.append(documents.select("id", "properties", "batch_no"))
         return self._summary(staged)
 
@@ -124,12 +122,13 @@ class LatestProfiles:
     """A table that holds only the latest valid document of each id.
 
     A merge keeps whichever document was delivered later, so merging a batch again, even an old
-    one, changes nothing. Each merge is one commit: after a stop, run the same call again.
+    one, changes nothing. Each merge is one commit of the documents that it changes: after a stop,
+    run the same call again.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         schema = "id bigint, batch_no int, doc_no bigint, properties variant"
-        self.table = VersionedTable(spark, f"{folder}/profiles", schema)
+        self.table = KeyedTable(spark, f"{folder}/profiles", schema, ["id"])
         self.quarantine = f"{folder}/quarantine"
 
     def merge_batches(self, deliveries: DataFrame) -> None:
@@ -139,15 +138,13 @@ class LatestProfiles:
         staged = materialize(without_valid_text(parsed), "batch_no")
         set_aside(rejected(staged), self.quarantine)
         newest_stored = newest_batch(self.read())
-        for batch_no, documents in _batches(staged):
+        for batch_no, documents in staged_batches(staged):
             latest = latest_per_key(documents, ["id"], DELIVERY_ORDER)
             if newest_stored is not None and batch_no <= newest_stored:
                 latest = materialize(self._later_than_stored(latest))
                 if latest.isEmpty():
                     continue
-            # Unless the batch's ids are too many to broadcast, stored documents aren't shuffled.
-            unchanged = self.read().join(latest.select("id"), "id", "left_anti")
-            self.table.commit(unchanged.unionByName(latest))
+            self.table.upsert(latest)
 
     def read(self) -> DataFrame:
         """One row per id, with the ``batch_no`` and ``doc_no`` of its document."""
@@ -155,11 +152,12 @@ class LatestProfiles:
 
     def _later_than_stored(self, documents: DataFrame) -> DataFrame:
         delivered = F.struct(*DELIVERY_ORDER)
-        compared = documents.join(self.read().select("id", delivered.alias("stored")), "id", "left")
+        stored = self.table.read(among=documents.select("id"))
+        compared = documents.join(stored.select("id", delivered.alias("stored")), "id", "left")
         return compared.where(F.isnull("stored") | (delivered > F.col("stored"))).drop("stored")
 
 
-def _batches(staged: DataFrame) -> Iterator[tuple[int, DataFrame]]:
+def staged_batches(staged: DataFrame) -> Iterator[tuple[int, DataFrame]]:
     """Each batch's number and valid documents, in rising order."""
     for (batch_no,) in sorted(staged.select("batch_no").distinct().collect()):
         yield batch_no, accepted(staged.where(F.col("batch_no") == batch_no))

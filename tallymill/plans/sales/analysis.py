@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.core.scratch import materialize
+from tallymill.functions.numbers import is_finite
 from tallymill.operators.joins import lookup
 from tallymill.operators.measures import Through, lag, lead, running_max, running_total
 from tallymill.operators.ranking import top_ranks_per_key
@@ -14,6 +15,7 @@ from tallymill.plans.sales.series import (
     SERIES_KEY,
     TRAILING_ROWS,
     current_sales,
+    month_of_sale,
     sales_measures,
 )
 
@@ -143,3 +145,30 @@ def backtest_forecasts(sales: DataFrame) -> DataFrame:
         F.count("*").alias("scored_rows"),
         *(F.avg(F.abs(actual - F.col(column))).alias(name) for name, column in forecasts.items()),
     )
+
+
+def monthly_report(sales: DataFrame) -> DataFrame:
+    """Units, finite revenue and distinct products of the current rows, at four levels.
+
+    The ``level`` is ``store_month``, ``store``, ``month`` or ``chain``. Rows of a month also have
+    the change in units on the calendar month before, if that has a total.
+    """
+    # The current rows lie by series, so they shrink to one per month before they are multiplied.
+    finite_revenue = F.when(is_finite(F.col("sales_rev")), F.col("sales_rev"))
+    per_product = (
+        current_sales(sales, up_to="sales_rev")
+        .groupBy(*SERIES_KEY, month_of_sale().alias("month_start"))
+        .agg(F.sum("sales_qty").alias("units"), F.sum(finite_revenue).alias("revenue"))
+    )
+    totals = per_product.cube("store_code", "month_start").agg(
+        F.sum("units").alias("total_qty"),
+        F.sum("revenue").alias("total_rev"),
+        F.count_distinct("product_code").alias("products"),
+        F.lit(["store_month", "store", "month", "chain"])[F.grouping_id()].alias("level"),
+    )
+    compared = Series(["level", "store_code"], ["month_start"]).measure_short(
+        totals, last_month=lag("month_start"), last_qty=lag("total_qty")
+    )
+    follows = F.add_months("last_month", 1) == F.col("month_start")
+    change = F.when(follows, F.col("total_qty") - F.col("last_qty")).alias("qty_change")
+    return compared.select("level", *totals.drop("level").columns, change)

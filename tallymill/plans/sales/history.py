@@ -1,7 +1,6 @@
 """Stored sales tables that are kept up to date.
 
-Both are partitioned by month, and an update rewrites only the months that it can change. Each
-update is one commit, so it can be repeated or stopped at any point without harm.
+Each update is one commit, so it can be repeated or stopped at any point without harm.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +20,7 @@ from tallymill.plans.sales.series import (
     sales_measures,
 )
 from tallymill.sources.csv import parse_lines
+from tallymill.sources.keyed import KeyedTable
 from tallymill.sources.quarantine import set_aside
 from tallymill.sources.versioned import VersionedTable
 
@@ -39,6 +39,7 @@ class SalesHistory:
 
     ``origin`` is ``kept`` for a row as first loaded, ``updated`` once a file has restated it,
     and ``inserted`` if only files know its key. Rows without a full key go to quarantine.
+    A merge rewrites the months that its files touch.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -84,34 +85,37 @@ class StoredMeasures:
 
     def __init__(self, spark: SparkSession, folder: str):
         schema = f"{CURRENT_SCHEMA}, {_MEASURES_SCHEMA}"
-        self.table = VersionedTable(spark, f"{folder}/measures", schema, month_of_sale())
+        self.table = KeyedTable(spark, f"{folder}/measures", schema, DAY_KEY)
 
     def update(self, sales: DataFrame) -> None:
         """Take in new days, late rows and corrections; the first update builds the table.
 
-        Only the series that ``sales`` touches are measured again, and only the months from its
-        earliest date on are rewritten, since no measure looks ahead.
+        Only the series that ``sales`` touches are measured again. Since no measure looks ahead,
+        each is written from its own first changed day on.
         """
         if not self.table.exists():
-            self.table.commit(_measure(current_sales(sales)))
+            self.table.upsert(_measure(current_sales(sales)))
             return
         arrived = materialize(current_sales(sales))
-        (first_month,) = arrived.agg(F.trunc(F.min("sales_date"), "month")).first()
-        if first_month is None:
-            return
-        stored, touched = self.table.read(), arrived.select(*SERIES_KEY).distinct()
-        earlier = stored.select(*arrived.columns).join(touched, list(SERIES_KEY), "left_semi")
-        untouched = stored.join(touched, list(SERIES_KEY), "left_anti")
-        # With at most two rows per day no series is hot, so one shuffle serves both steps.
-        candidates = earlier.unionByName(arrived).repartition(*SERIES_KEY)
-        updated = untouched.unionByName(_measure(latest_per_day(candidates)))
-        self.table.commit(updated.where(F.col("sales_date") >= first_month))
+        earlier = self.table.read(among=arrived.select(*SERIES_KEY)).select(*arrived.columns)
+        measured = _measure(merge_days(earlier, arrived))
+        is_affected = F.max("is_new").over(BY_DAY.window)
+        self.table.upsert(measured.withColumn("is_affected", is_affected).where("is_affected"))
 
     def read(self) -> DataFrame:
         """Every current row with its measures."""
         return self.table.read().drop("loaded_at")
 
 
+def merge_days(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+    """The current rows among two tables of current rows; ``is_new`` marks those that arrived."""
+    both = stored.withColumn("is_new", F.lit(False)).unionByName(
+        arrived.withColumn("is_new", F.lit(True))
+    )
+    # With at most two rows per day no series is hot, so later steps can share this shuffle.
+    return latest_per_day(both.repartition(*SERIES_KEY))
+
+
 def _measure(current: DataFrame) -> DataFrame:
     measures = sales_measures(
         "total_sales", "max_price", "prev_day_sales_lag", "last_3_day_avg", "cumulative_mean"

@@ -1,5 +1,8 @@
 """Questions about ``daily_sales`` and the delivered files in ``sales_csv_lines``."""
 
+from collections.abc import Callable
+from typing import Any
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -154,6 +157,11 @@ def sales_forecast_backtest(spark: SparkSession, folder: str) -> DataFrame:
     return analysis.backtest_forecasts(_sales(spark, folder))
 
 
+def sales_monthly_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Units, revenue and products per store and month, with totals and the monthly change."""
+    return analysis.monthly_report(_sales(spark, folder))
+
+
 def sales_csv_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """The stored sales history after the delivered files have been merged into it."""
     history = SalesHistory(spark, new_folder(spark, "sales-history"))
@@ -205,7 +213,17 @@ def approx_column_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     return profiling.estimate_quantiles(_sales(spark, folder), figures, [1, 25, 50, 75, 99])
 
 
-def map_values(spark: SparkSession, folder: str) -> DataFrame:
-    """Every quantity beside its double, computed by a function of one value."""
-    quantities = _sales(spark, folder).select("sales_qty")
-    return map_column(quantities, "sales_qty", lambda units: units.cast("bigint") * 2, "doubled")
+def map_values(
+    spark: SparkSession,
+    folder: str,
+    function: Callable[[Any], Any] = lambda units: units * 2,
+    name: str = "doubled",
+    returns: str | None = None,
+    vectorised: bool = False,
+) -> DataFrame:
+    """Every quantity beside what a function of one value makes of it; by default its double.
+
+    The function gets 64-bit quantities. See `map_column` for the kinds of function.
+    """
+    units = _sales(spark, folder).select("sales_qty", F.col("sales_qty").cast("bigint").alias(name))
+    return map_column(units, name, function, name, returns, vectorised)

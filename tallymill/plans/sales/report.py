@@ -5,6 +5,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallymill.core.literals import literal_table
 from tallymill.operators.series import Series
 from tallymill.plans.sales.series import (
     DAY_KEY,
@@ -25,18 +26,22 @@ _AS_DELIVERED = Series(SERIES_KEY, ["sales_date", "sales_qty", "price"])
 _WIDENINGS = {("int", "bigint"), ("int", "double"), ("bigint", "double")}
 
 
-def read_delivery(spark: SparkSession, path: str) -> DataFrame:
-    """Read headed sales CSV files, inferring their column types and holding them to the usual.
+def read_delivery(
+    spark: SparkSession, path: str, file_format: str | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """The rows of headed sales CSV files, and the columns whose cells suggest another type.
 
     One bad cell makes inference call a whole column text, which would sort dates wrongly and
-    fail the sums. So such a column is reported and read with its usual type, bad cells as null.
+    fail the sums. So the fixed types decide, and a column that loses cells by that is logged.
     """
-    sales, inferred = load_and_infer(spark, path, DELIVERY_SCHEMA)
-    for name, usual in sales.dtypes:
-        found = inferred[name]
-        if usual not in (found, "string") and (found, usual) not in _WIDENINGS:
-            logger.warning("%s reads as %s; its cells that aren't %s are null", name, found, usual)
-    return sales
+    sales, inferred = load_and_infer(spark, path, DELIVERY_SCHEMA, file_format)
+    differences = [(name, inferred[name], fixed) for name, fixed in sales.dtypes]
+    differences = [(name, found, fixed) for name, found, fixed in differences if found != fixed]
+    for name, found, fixed in differences:
+        if fixed != "string" and (found, fixed) not in _WIDENINGS:
+            logger.warning("%s reads as %s; its cells that aren't %s are null", name, found, fixed)
+    schema = "column_name string, inferred_type string, fixed_type string"
+    return sales, literal_table(spark, differences, schema)
 
 
 def sales_report(
@@ -44,19 +49,22 @@ def sales_report(
     path: str,
     store_code: str = FOCUS_STORE,
     series: tuple[str, int | str] = FOCUS_SERIES,
+    file_format: str | None = None,
 ) -> dict[str, DataFrame]:
     """From the CSV files at ``path`` to ``all_measures`` for every line, and five short reports.
 
     Running total and running top price are reported for one store; previous sale, trailing
-    mean and cumulative mean for one series. The files are parsed once for all of them.
+    mean and cumulative mean for one series. ``type_differences`` lists the columns whose inferred
+    type isn't their fixed one. The files are parsed once for all of these.
     """
-    sales = read_delivery(spark, path).drop("sales_rev")
-    measured = _AS_DELIVERED.measure(sales, **sales_measures())
+    sales, type_differences = read_delivery(spark, path, file_format)
+    measured = _AS_DELIVERED.measure(sales.drop("sales_rev"), **sales_measures())
     of_store = measured.where(F.col("store_code") == store_code)
     of_series = measured.where(is_series(*series))
     day = ("sales_date", "sales_qty")
     return {
         "all_measures": measured,
+        "type_differences": type_differences,
         "running_total": of_store.select(*DAY_KEY, "sales_qty", "total_sales"),
         "running_top_price": of_store.select(*DAY_KEY, "price", "max_price"),
         "previous_sale": of_series.select(*day, "prev_day_sales_lag", "prev_day_sales_lead"),

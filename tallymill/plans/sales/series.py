@@ -61,9 +61,9 @@ def is_series(store_code: str, product_code: int | str) -> Column:
     return (F.col("store_code") == store_code) & (F.col("product_code") == int(product_code))
 
 
-def month_of_sale(date_column: str = "sales_date") -> Column:
+def month_of_sale() -> Column:
     """The label by which stored sales tables are partitioned: the first day of the month."""
-    return F.trunc(date_column, "month")
+    return F.trunc("sales_date", "month")
 
 
 def current_sales(sales: DataFrame, up_to: str = "price") -> DataFrame:

@@ -218,3 +218,19 @@ UNATTRIBUTED_SALES = f"SELECT * FROM daily_sales WHERE sales_qty IS NOT NULL AND
 NULL_COUNTS = "SELECT count(*) - count(COLUMNS(*)) FROM daily_sales"
 
 MAP_VALUES = "SELECT sales_qty, sales_qty::BIGINT + sales_qty AS doubled FROM daily_sales"
+
+SALES_MONTHLY_REPORT = f"""
+WITH dated AS (SELECT *, date_trunc('month', sales_date)::DATE AS month_start FROM {CURRENT_SALES}),
+totals AS (
+    SELECT ['store_month', 'store', 'month', 'chain'][1 + grouping(store_code, month_start)]
+            AS level,
+        store_code, month_start, sum(sales_qty)::BIGINT AS total_qty,
+        sum(sales_rev) FILTER (isfinite(sales_rev)) AS total_rev,
+        count(DISTINCT product_code) AS products
+    FROM dated GROUP BY CUBE (store_code, month_start) HAVING count(*) > 0
+)
+SELECT this.*, this.total_qty - earlier.total_qty AS qty_change
+FROM totals this LEFT JOIN totals earlier
+    ON this.store_code IS NOT DISTINCT FROM earlier.store_code
+    AND this.month_start = earlier.month_start + INTERVAL 1 MONTH
+"""

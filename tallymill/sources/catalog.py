@@ -61,6 +61,17 @@ class CatalogTable:
         self.spark.catalog.refreshTable(self.name)
         return self.spark.table(self.name)
 
+    def move_to(self, location: str) -> None:
+        """Point an unpartitioned table at the files in another folder."""
+        folder = _sql_text(qualified(self.spark, location))
+        self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION {folder}")
+
+    def forget(self) -> None:
+        """Take a table with a ``location`` out of the catalog. Its files stay."""
+        if not self.location:
+            raise ValueError(f"Dropping {self.name} would remove its files")
+        self.spark.sql(f"DROP TABLE IF EXISTS {self.name}")
+
     def stored_counts(self, *by: str) -> DataFrame:
         """How many ``records`` each group of stored rows has, and in how many data ``files``."""
         per_file = self.read().groupBy(*by, F.col("_metadata.file_path")).count()

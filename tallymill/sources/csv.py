@@ -6,104 +6,154 @@ A delivery comes in one of two forms, and every function that takes a path accep
 * A line table: Parquet with one row per line of each file, in the columns ``line_id`` (rising
   with delivery), ``file_name``, ``line_no`` (from 1) and ``line``.
 
+The files' content tells which it is, unless ``file_format`` says ``csv`` or ``parquet``. Files are
+first turned into a line table, so the same lines give the same rows and types in both forms.
 Line 1 of each file is its header, and blank lines are skipped. A record is one line.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from tallymill.core.literals import as_struct
 from tallymill.core.scratch import materialize
-from tallymill.functions.cells import (
-    fitting_types,
-    narrowest_type,
-    parse_cell,
-    parse_cells,
-    split_cells,
-)
-from tallymill.functions.columns import column_named, quoted
+from tallymill.functions.cells import fitting_types, narrowest_type, parse_cells, split_cells
+from tallymill.functions.columns import quoted
 from tallymill.operators.joins import lookup
 from tallymill.operators.layout import compute_once, spread
-from tallymill.operators.ordering import with_position
-from tallymill.sources.datasets import is_parquet
+from tallymill.operators.measures import Through, running_total
+from tallymill.operators.series import Series
+from tallymill.sources.formats import CSV, PARQUET, format_of
 
 LINE_SCHEMA = "line_id bigint, file_name string, line_no int, line string"
 
-# The limit of Spark's own CSV reader.
+# The default of Spark's own CSV reader, which guards against input that is no CSV at all.
 MAX_COLUMNS = 20480
 
 
-def read_input(spark: SparkSession, path: str) -> DataFrame:
-    """Read a table of unknown schema: Parquet as it is, headed CSV files with inferred types."""
-    if is_parquet(path):
+def read_input(spark: SparkSession, path: str, file_format: str | None = None) -> DataFrame:
+    """Read a table of unknown schema: Parquet as it is, headed CSV files as `scan_inferred`."""
+    if format_of(spark, path, file_format) == PARQUET:
         return spark.read.parquet(path)
-    return spark.read.csv(path, header=True, inferSchema=True, escape='"')
+    return scan_inferred(spark, path, CSV)
 
 
-def scan_inferred(spark: SparkSession, path: str) -> DataFrame:
-    """Read a delivery with the names in its header and the types that its cells suggest."""
-    if not is_parquet(path):
-        return read_input(spark, path)
-    lines = read_lines(spark, path)
-    return parse_lines(lines, infer_schema(lines))
+def scan_inferred(
+    spark: SparkSession, path: str, file_format: str | None = None, max_columns: int = MAX_COLUMNS
+) -> DataFrame:
+    """Read a delivery with the names in its headers and the types that its cells suggest.
+
+    Each file's cells go to the columns that its own header names, in any case and order, and a
+    column that it lacks is null. A file with a blank header follows the first that has one.
+    An empty or repeated name gets its position added. Over ``max_columns`` names are an error.
+    """
+    lines = read_lines(spark, path, file_format)
+    headers = lines.where(is_header() & (F.trim("line") != ""))
+    headers = materialize(headers.withColumn("names", _unique_names(split_cells(F.col("line")))))
+    headers = headers.withColumn("keys", F.transform("names", lambda name: F.lower(name)))
+    if (first := headers.orderBy("line_id").first()) is None:
+        return lines.where(is_data()).select()
+    files = lines.select("file_name").distinct().join(headers, "file_name", "left")
+    keys = F.coalesce("keys", F.lit(first["keys"])).alias("keys")
+    files = materialize(files.select("file_name", keys))
+    records = with_cells(lines.where(is_data()))
+
+    columns = _merged_columns(headers, lookup(records, files, ["file_name"])).take(max_columns + 1)
+    if len(columns) > max_columns:
+        raise ValueError(f"The headers name more than {max_columns} columns; see max_columns")
+    wanted = F.lit([column.key for column in columns])
+    places = F.transform(wanted, lambda key: (F.array_position("keys", key) - 1).cast("int"))
+    placed = lookup(records, files.select("file_name", places.alias("places")), ["file_name"])
+    in_order = compute_once(placed, "cells", F.transform("places", lambda i: F.get("cells", i)))
+    fields = ", ".join(f"{quoted(column.name)} {column.data_type}" for column in columns)
+    return in_order.select(*parse_cells("cells", as_struct(fields)))
+
+
+def _unique_names(header: Column) -> Column:
+    def add(names: Column, name: Column) -> Column:
+        def is_free(choice: Column) -> Column:
+            return (choice != "") & ~F.exists(names, lambda old: F.lower(old) == F.lower(choice))
+
+        suffix = F.concat(F.lit("_"), (F.size(names) + 1).cast("string"))
+        lengthened = F.aggregate(
+            F.array_append(names, name),
+            name,
+            lambda choice, _: F.when(is_free(choice), choice).otherwise(F.concat(choice, suffix)),
+        )
+        return F.array_append(names, F.when(is_free(name), name).otherwise(lengthened))
+
+    return F.aggregate(header, F.array().cast("array<string>"), add)
 
 
-def scan_typed(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+def _merged_columns(headers: DataFrame, records: DataFrame) -> DataFrame:
+    """Each name's ``key``, first spelling and narrowest type, in order of first appearance."""
+    named = headers.select("line_id", F.posexplode("names").alias("index", "name"))
+    first_place = F.min(F.struct("line_id", "index", "name")).alias("at")
+    firsts = named.groupBy(F.lower("name").alias("key")).agg(first_place)
+    cells = records.select(F.inline(F.arrays_zip("keys", "cells")).alias("key", "cell"))
+    types = cells.groupBy("key").agg(F.bit_and(fitting_types(F.col("cell"))).alias("types"))
+    columns = firsts.join(types, "key", "left").orderBy("at")
+    return columns.select("key", "at.name", narrowest_type(F.col("types")).alias("data_type"))
+
+
+def scan_typed(
+    spark: SparkSession, path: str, schema: StructType | str, file_format: str | None = None
+) -> DataFrame:
     """Read a delivery against a declared schema, binding cells to columns by position.
 
     Every data line gives a row. A missing, empty or ill-typed cell is null and leaves the
     other cells intact; cells beyond the schema are ignored.
     """
-    fields = as_struct(schema)
-    return _with_types(_scan_text(spark, path, fields.names), fields)
+    return parse_lines(read_lines(spark, path, file_format), schema)
 
 
 def load_and_infer(
-    spark: SparkSession, path: str, schema: StructType | str
+    spark: SparkSession, path: str, schema: StructType | str, file_format: str | None = None
 ) -> tuple[DataFrame, dict[str, str]]:
     """Materialize the rows of `scan_typed`, and infer each column's type in the same pass.
 
     Spark's own inference would read all files a second time.
     """
-    fields = as_struct(schema)
-    fits = {f"_fits_{name}": fitting_types(column_named(name)) for name in fields.names}
-    cells = _scan_text(spark, path, fields.names).withColumns(fits)
-    loaded = materialize(_with_types(cells, fields))
-    types = loaded.agg(*(narrowest_type(F.bit_and(column_named(name))) for name in fits)).first()
-    return loaded.drop(*fits), dict(zip(fields.names, types))
-
-
-def _scan_text(spark: SparkSession, path: str, names: Sequence[str]) -> DataFrame:
-    as_text = StructType([StructField(name, StringType()) for name in names])
-    if is_parquet(path):
-        return parse_lines(read_lines(spark, path), as_text)
-    return spark.read.csv(path, as_text, header=True, escape='"')
-
-
-def _with_types(cells: DataFrame, schema: StructType) -> DataFrame:
-    return cells.withColumns(
-        {field.name: parse_cell(column_named(field.name), field.dataType) for field in schema}
+    fields, inferred = as_struct(schema), Observation()
+    fits = F.array(*(fitting_types(F.get("cells", index)) for index in range(len(fields))))
+    types = (
+        narrowest_type(F.bit_and(F.get("_fits", index))).alias(name)
+        for index, name in enumerate(fields.names)
     )
+    records = with_cells(read_lines(spark, path, file_format).where(is_data()))
+    typed = records.select(*parse_cells("cells", fields), fits.alias("_fits"))
+    return materialize(typed.observe(inferred, *types).drop("_fits")), inferred.get
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """A delivery as a line table. CSV files count as delivered in the order of their paths."""
-    if is_parquet(path):
+def read_lines(spark: SparkSession, path: str, file_format: str | None = None) -> DataFrame:
+    """A delivery as a line table. CSV files count as delivered in the order of their paths.
+
+    Lines are numbered within each block of a file as it is read, and the lines of the earlier
+    blocks are added afterwards. So the lines are stored once, but never shuffled.
+    """
+    if format_of(spark, path, file_format) == PARQUET:
         return spark.read.schema(LINE_SCHEMA).parquet(path)
-    text = spark.read.text(path).select(
-        F.col("_metadata.file_path").alias("file_name"),
-        F.col("_metadata.file_block_start").alias("block_start"),
-        F.monotonically_increasing_id().alias("read_order"),
-        F.col("value").alias("line"),
+    text = materialize(
+        spark.read.text(path).select(
+            F.col("_metadata.file_path").alias("file_name"),
+            F.col("_metadata.file_block_start").alias("block_start"),
+            F.monotonically_increasing_id().alias("read_order"),
+            F.col("value").alias("line"),
+        )
     )
-    numbered = with_position(text, ["file_name", "block_start", "read_order"], "line_id")
-    starts = materialize(numbered.groupBy("file_name").agg(F.min("line_id").alias("first_id")))
-    line_no = (F.col("line_id") - F.col("first_id") + 1).cast("int")
-    return lookup(numbered, starts, ["file_name"]).select(
-        "line_id", "file_name", line_no.alias("line_no"), "line"
+    block = ["file_name", "block_start"]
+    blocks = text.groupBy(*block).agg(F.max("read_order").alias("last"), F.count("*").alias("n"))
+    so_far = running_total("n", Through.CURRENT_ROW)
+    blocks = materialize(Series(block[:1], block[1:]).measure_short(blocks, last_no=so_far))
+    blocks = materialize(Series([], block).measure(blocks, last_id=so_far))
+    to_last = F.col("last") - F.col("read_order")
+    return lookup(text, blocks, block).select(
+        (F.col("last_id") - to_last).alias("line_id"),
+        "file_name",
+        (F.col("last_no") - to_last).cast("int").alias("line_no"),
+        "line",
     )
 
 
@@ -155,17 +205,3 @@ def infer_column_types(lines: DataFrame, by: Sequence[str] = ("file_name",)) ->
         )
         .where(F.col("column_name").isNotNull())
     )
-
-
-def infer_schema(lines: DataFrame) -> StructType:
-    """One schema for all files of a line table. Empty and repeated names get their position."""
-    columns = infer_column_types(lines, by=()).orderBy("position").take(MAX_COLUMNS + 1)
-    if len(columns) > MAX_COLUMNS:
-        raise ValueError(f"A header has more than {MAX_COLUMNS} columns")
-    fields: dict[str, str] = {}
-    for column in columns:
-        name = column.column_name
-        while not name or name.lower() in fields:
-            name = f"{name}_{column.position}"
-        fields[name.lower()] = f"{quoted(name)} {column.inferred_type}"
-    return as_struct(f"struct<{', '.join(fields.values())}>")

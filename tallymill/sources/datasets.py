@@ -38,11 +38,6 @@ def table_path(folder: str, name: str) -> str:
     return f"{str(folder).rstrip('/')}/{name}.parquet"
 
 
-def is_parquet(path: str) -> bool:
-    """Whether a path names a Parquet table rather than text files."""
-    return str(path).rstrip("/").endswith(".parquet")
-
-
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read an input table against its declared schema."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))

@@ -35,6 +35,7 @@ class VersionedTable:
         self._schema = as_struct(schema)
         self._partition = partition
         self._written = OwnedFolders(spark)
+        self._finished: dict[str, list[str]] = {}
 
     def version(self) -> int:
         """The number of the latest commit, or -1 before the first."""
@@ -80,7 +81,8 @@ class VersionedTable:
         if self._partition is None:
             writer = rows.write
         else:
-            writer = rows.withColumn(_PART, self._partition).write.partitionBy(_PART)
+            labelled = rows.withColumn(_PART, self._partition).hint("rebalance", _PART)
+            writer = labelled.write.partitionBy(_PART)
         self._written.create(folder)
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
         writer.parquet(folder, mode="append")
@@ -91,8 +93,9 @@ class VersionedTable:
         for name in list_names(self._spark, self._path):
             if match := _VERSION_FOLDER.fullmatch(name):
                 folder = f"{self._path}/{name}"
-                entries = list_names(self._spark, folder)
+                entries = self._finished.get(folder) or list_names(self._spark, folder)
                 if "_SUCCESS" in entries:
+                    self._finished[folder] = entries
                     commits.append((int(match[1]), folder, entries))
         return commits
 

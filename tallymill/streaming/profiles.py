@@ -1,6 +1,7 @@
 """Continuous loading of JSON profiles into a catalog table."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallymill.operators.layout import cached
 from tallymill.plans.profiles.documents import (
@@ -19,23 +20,22 @@ def start_profile_append(
 ) -> RunningJob:
     """Append each valid delivery to the table, which is created unless it exists.
 
-    The other deliveries go to ``<folder>/quarantine``. Only the first batch after a start can
-    have been stored before, wholly or in part, so only it is checked for known ``doc_no``.
+    The other deliveries go to ``<folder>/quarantine``. A ``doc_no`` that is stored already, in
+    either place, is skipped. Of the stored numbers, only those in the batch's range are read.
     """
     table.create("doc_no bigint, batch_no int, id bigint, properties variant")
     quarantine = f"{folder}/quarantine"
-    is_first_batch = True
 
     def store(batch: DataFrame, _: int) -> None:
-        nonlocal is_first_batch
         with cached(without_valid_text(parse_deliveries(batch))) as parsed:
-            documents, refused = accepted(parsed), rejected(parsed)
-            if is_first_batch:
-                refused_before = read_quarantine(table.spark, quarantine, "doc_no bigint")
-                refused = refused.join(refused_before, "doc_no", "left_anti")
-                documents = documents.join(table.read(), "doc_no", "left_anti")
-            set_aside(refused, quarantine)
-            table.append(documents)
-        is_first_batch = False
+            lowest, highest = parsed.agg(F.min("doc_no"), F.max("doc_no")).first()
+            in_range = F.col("doc_no").between(lowest, highest)
+
+            def not_yet_in(stored: DataFrame, rows: DataFrame) -> DataFrame:
+                return rows.join(stored.where(in_range).select("doc_no"), "doc_no", "left_anti")
+
+            refused_before = read_quarantine(table.spark, quarantine, "doc_no bigint")
+            set_aside(not_yet_in(refused_before, rejected(parsed)), quarantine)
+            table.append(not_yet_in(table.read(), accepted(parsed)))
 
     return publish_batches(deliveries, "append", store, table.read, folder, drain)

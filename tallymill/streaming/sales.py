@@ -4,42 +4,49 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.core.literals import as_struct
-from tallymill.plans.sales.history import CURRENT_SCHEMA
+from tallymill.core.scratch import materialize, workspace
+from tallymill.plans.sales.history import CURRENT_SCHEMA, merge_days
 from tallymill.plans.sales.series import SERIES_KEY, current_sales, has_full_key, month_of_sale
-from tallymill.sources.versioned import VersionedTable
+from tallymill.sources.keyed import KeyedTable
 from tallymill.streaming.runner import RunningJob, publish_batches
 
 _TOTALS_SCHEMA = (
     "store_code string, product_code bigint, "
     "days bigint, last_date date, total_sales bigint, max_price int"
 )
+_MONTH_KEY = ("month", *SERIES_KEY)
 
 
 def start_sales_totals(sales: DataFrame, folder: str, drain: bool = True) -> RunningJob:
     """Keep each series' days, last date, units and top price current after every batch.
 
     A correction can lower the top price, so totals can't just be added to. The job stores the
-    current row of every day and subtotals per month. A batch rewrites only the months that it
-    touches, and the totals are summed from the subtotals. Each step is idempotent, so a batch
-    that stopped after any of them can simply run again.
+    current row of every day and subtotals per month. A batch writes the days that it changes, and
+    the subtotals and totals of their series. Each step is idempotent, so a batch that stopped
+    after any of them can simply run again.
     """
-    spark = sales.sparkSession
-    days = VersionedTable(spark, f"{folder}/days", CURRENT_SCHEMA, month_of_sale())
-    months = VersionedTable(spark, f"{folder}/months", _TOTALS_SCHEMA, month_of_sale("last_date"))
-    totals = VersionedTable(spark, f"{folder}/totals", _TOTALS_SCHEMA)
+    spark, day_key = sales.sparkSession, (*_MONTH_KEY, "sales_date")
+    days = KeyedTable(spark, f"{folder}/days", f"month date, {CURRENT_SCHEMA}", day_key)
+    months = KeyedTable(spark, f"{folder}/months", f"month date, {_TOTALS_SCHEMA}", _MONTH_KEY)
+    totals = KeyedTable(spark, f"{folder}/totals", _TOTALS_SCHEMA, SERIES_KEY)
 
     def publish(batch: DataFrame, _: int) -> None:
-        touched = days.partitions_of(batch)
-        days.commit(current_sales(days.read(touched).unionByName(batch)))
-        months.commit(_monthly_subtotals(days.read(touched)))
-        totals.commit(_totals(months.read()))
+        with workspace(spark):
+            arrived = materialize(current_sales(batch).withColumn("month", month_of_sale()))
+            current = changed = arrived
+            if days.exists():
+                current = materialize(merge_days(days.read(arrived.select(*_MONTH_KEY)), arrived))
+                changed = current.where("is_new")
+            days.upsert(changed)
+            months.upsert(_monthly_subtotals(current))
+            totals.upsert(_totals(months.read(among=arrived.select(*SERIES_KEY))))
 
     keyed = sales.where(has_full_key()).select(*as_struct(CURRENT_SCHEMA).names)
     return publish_batches(keyed, "append", publish, totals.read, folder, drain)
 
 
 def _monthly_subtotals(current: DataFrame) -> DataFrame:
-    return current.groupBy(*SERIES_KEY, F.trunc("sales_date", "month")).agg(
+    return current.groupBy(*_MONTH_KEY).agg(
         F.count("*").alias("days"),
         F.max("sales_date").alias("last_date"),
         F.sum("sales_qty").alias("total_sales"),

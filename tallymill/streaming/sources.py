@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallymill.core.filesystem import is_file
-from tallymill.sources.datasets import SCHEMAS, is_parquet, table_path
+from tallymill.sources.datasets import SCHEMAS, table_path
+from tallymill.sources.formats import PARQUET, format_of
 
 # Keeps a backlog from becoming one batch, all of which a failure would repeat.
 _BATCH_BYTES_PER_CORE = 1024**3
@@ -40,5 +41,5 @@ def stream_table(
 
 def stream_text(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
     """Stream lines as the column ``value``, from text files or from Parquet with that column."""
-    file_format = "parquet" if is_parquet(path) else "text"
+    file_format = PARQUET if format_of(spark, path) == PARQUET else "text"
     return stream_files(spark, path, "value string", file_format, files_per_batch)

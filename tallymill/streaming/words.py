@@ -6,9 +6,11 @@ Every count is combined on the map side, so a very common word is no hot key.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallymill.core.scratch import materialize, workspace
 from tallymill.functions.text import words_of_line
 from tallymill.operators.ordering import top_rows
 from tallymill.operators.skew import thin_repeats
+from tallymill.sources.keyed import KeyedTable
 from tallymill.sources.versioned import VersionedTable
 from tallymill.streaming.runner import RunningJob, append_to_folder, publish_batches
 
@@ -67,22 +69,22 @@ def start_hourly_word_count(lines: DataFrame, folder: str, drain: bool = True) -
     """Keep a table of word counts per hour of ``sent_at``, however late a line arrives.
 
     Without a watermark, a state store would have to hold every past hour. So the table is the
-    only state: a batch adds to the days that it touches and leaves the others alone.
+    only state: a batch writes the new counts of its own words and hours, and no others.
     """
-    table = VersionedTable(
-        lines.sparkSession,
-        f"{folder}/hourly_counts",
-        "hour_start timestamp_ntz, word string, count bigint",
-        partition=F.col("hour_start").cast("date"),
-    )
+    spark, key = lines.sparkSession, ["hour_start", "word"]
+    schema = "hour_start timestamp_ntz, word string, count bigint"
+    table = KeyedTable(spark, f"{folder}/hourly_counts", schema, key)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         if table.version() >= batch_id:
             return
-        occurrences = _words(batch, "hour_start").withColumn("count", F.lit(1))
-        together = occurrences.unionByName(table.read(table.partitions_of(batch)))
-        counts = together.groupBy("hour_start", "word").agg(F.sum("count").alias("count"))
-        table.commit(counts, version=batch_id)
+        with workspace(spark):
+            counts = _words(batch, "hour_start").groupBy(*key).count()
+            if table.exists():
+                added = materialize(counts)
+                together = added.unionByName(table.read(among=added.select(*key)))
+                counts = together.groupBy(*key).agg(F.sum("count").alias("count"))
+            table.upsert(counts, version=batch_id)
 
     timed = lines.dropna(subset=["sent_at", "value"]).select(
         _start_of_hour(F.col("sent_at")).alias("hour_start"), "value"

@@ -4,9 +4,10 @@ from pathlib import Path
 import pytest
 
 from tallymill.core.session import build_session
+from tallymill.core.settings import overridden
 from tallymill.sources.datasets import SCHEMAS
 from tests.support.awkward_tables import awkward_tables
-from tests.support.spark import LOW_LIMITS, session_settings
+from tests.support.spark import LOW_LIMITS
 from tests.support.tables import write_tables
 
 
@@ -29,12 +30,14 @@ def spark(tmp_path_factory):
 
 @pytest.fixture
 def low_limits(spark):
-    with session_settings(spark, LOW_LIMITS):
+    with overridden(spark, LOW_LIMITS):
         yield
 
 
 @pytest.fixture(scope="session")
 def sample_folder():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.01", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 

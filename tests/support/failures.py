@@ -1,5 +1,6 @@
-"""Failures at the worst moment."""
+"""Failures at the worst moment, and what commits cost."""
 
+from collections import Counter
 from contextlib import contextmanager
 from itertools import count
 from unittest.mock import patch
@@ -25,7 +26,31 @@ def stop_after_commits(commits):
         yield
 
 
+@contextmanager
+def rows_committed():
+    """A list that gets the number of rows in each commit made in the block."""
+    commit, counts = VersionedTable.commit, []
+
+    def count_and_commit(table, rows, version=None):
+        counts.append(rows.count())
+        commit(table, rows, version)
+
+    with patch.object(VersionedTable, "commit", count_and_commit):
+        yield counts
+
+
 def lose_shuffle_output(spark):
     """Make Spark forget all shuffle files, as it does when their executor is lost."""
     environment = spark.sparkContext._jsc.sc().env()
     environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+
+
+def survives_a_loss(spark, rows):
+    """Whether the result stays the same if all shuffle files are lost after every other task."""
+    tasks = rows.rdd.map(repr)
+    numbers = list(range(tasks.getNumPartitions()))
+    undisturbed = Counter(tasks.collect())
+    before = spark.sparkContext.runJob(tasks, list, numbers[0::2])
+    lose_shuffle_output(spark)
+    after = spark.sparkContext.runJob(tasks, list, numbers[1::2])
+    return Counter(before + after) == undisturbed

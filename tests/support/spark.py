@@ -1,7 +1,10 @@
 """Looking into a session and its plans."""
 
 import io
-from contextlib import contextmanager, redirect_stdout
+from collections import Counter
+from contextlib import redirect_stdout
+
+from pyspark.sql import functions as F
 
 from tallymill.core import settings
 
@@ -14,22 +17,12 @@ UNCOALESCED = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 NO_AUTOMATIC_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 
-@contextmanager
-def session_settings(spark, values):
-    before = {name: spark.conf.get(name, None) for name in values}
-    for name, value in values.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
-
-
 def plan_of(rows, mode="simple"):
     with redirect_stdout(io.StringIO()) as text:
         rows.explain(mode)
     return text.getvalue()
+
+
+def task_sizes(rows):
+    """The number of rows that each task of the last stage produces, if any."""
+    return Counter(rows.select(F.spark_partition_id(), "*").toArrow()[0].to_pylist()).values()

@@ -37,6 +37,16 @@ def write_tables(folder, files=1, **tables):
     return str(folder)
 
 
+def line_rows(*files):
+    """The rows of a line table for files named 0.csv, 1.csv and so on, given as lists of lines."""
+    places = [
+        (f"{number}.csv", line_no, line)
+        for number, lines in enumerate(files)
+        for line_no, line in enumerate(lines, start=1)
+    ]
+    return [(line_id, *place) for line_id, place in enumerate(places, start=1)]
+
+
 def read_rows(folder, name):
     """An input table as a list of dictionaries."""
     return pq.read_table(table_path(folder, name)).to_pylist()

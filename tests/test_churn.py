@@ -5,6 +5,7 @@ from collections import defaultdict
 from statistics import mean
 
 import pytest
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
 
 from tallymill.plans.churn import queries, sql
 from tallymill.plans.churn.accounts import (
@@ -12,11 +13,12 @@ from tallymill.plans.churn.accounts import (
     quarantine_unusable_lines,
     usable_accounts,
 )
+from tallymill.plans.churn.handover import hand_over_model
 from tallymill.plans.churn.model import FEATURES, ChurnModel
 from tallymill.sources.csv import parse_lines
 from tallymill.sources.datasets import read_table
 from tallymill.streaming.queries import stream_churn_scoring
-from tests.support.brute_force import Churn, fold, pairwise_auc, usable
+from tests.support.brute_force import Churn, fold, is_finite, pairwise_auc, usable
 from tests.support.compare import assert_same_rows, tuples
 from tests.support.tables import read_rows, run_sql
 
@@ -77,6 +79,30 @@ def test_prediction_from_delivered_files(spark, folder):
     assert_same_rows(queries.churn_prediction(spark, folder), expected, TOLERANCE)
 
 
+def test_the_loaded_model_scores_the_delivered_lines(spark, folder, accounts):
+    model, expected = Churn(usable(accounts)), []
+    lines = read_table(spark, folder, "churn_csv_lines")
+    for record in parse_lines(lines, ACCOUNT_SCHEMA, keep=["line_id"]).toArrow().to_pylist():
+        *numbers, index = model.features(record)
+        if record["payment_method"] is None or not all(map(is_finite, numbers)):
+            result = ("incomplete", None, None, None)
+        elif index is None:
+            result = ("unseen_method", None, None, None)
+        else:
+            result = ("scored", [*map(float, numbers), float(index)], *model.score(record)[1:])
+        expected.append((record["line_id"], record["customer_id"], *result))
+    assert_same_rows(queries.churn_model_handover(spark, folder), expected, TOLERANCE)
+
+
+def test_the_handed_model_works_with_mllib_evaluators(spark, awkward_folder, tmp_path):
+    records = read_table(spark, awkward_folder, "churn_accounts")
+    scored = hand_over_model(records, f"{tmp_path}/model").transform(usable_accounts(records))
+    area = BinaryClassificationEvaluator(labelCol="churn_int", numBins=0).evaluate(scored)
+    training = usable(read_rows(awkward_folder, "churn_accounts"))
+    assert area == pytest.approx(pairwise_auc(Churn(training).outcomes(training)))
+    assert dict(scored.dtypes)["features"] == dict(scored.dtypes)["probability"] == "vector"
+
+
 def test_holdout_area(spark, folder, accounts):
     data_sets = {
         "train": [account for account in usable(accounts) if fold(account) != 0],
@@ -129,7 +155,7 @@ def test_models_of_empty_tables_keep_their_shape(spark, empty_folder):
     ]
     assert [row[2:] for row in rows_of(queries.churn_cross_validation)] == [(0, None)] * 15
     assert rows_of(queries.logistic_fit_by_contract) == []
-    assert rows_of(queries.churn_prediction) == []
+    assert rows_of(queries.churn_prediction) == rows_of(queries.churn_model_handover) == []
     assert rows_of(stream_churn_scoring) == []
 
 

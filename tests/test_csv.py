@@ -11,13 +11,15 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tallymill.core.literals import as_struct, literal_table, sequence_table
+from tallymill.core.settings import overridden
 from tallymill.functions.cells import parse_cell, split_cells
 from tallymill.plans.sales.queries import csv_scan_inferred
 from tallymill.plans.sales.series import DELIVERY_SCHEMA
-from tallymill.sources.csv import LINE_SCHEMA, infer_schema, read_lines, scan_inferred, scan_typed
+from tallymill.sources.csv import read_input, read_lines, scan_inferred, scan_typed
 from tallymill.sources.datasets import table_path
+from tallymill.sources.formats import FORMATS, read_as, write_as
 from tests.support.compare import assert_same_rows, tuples
-from tests.support.spark import session_settings
+from tests.support.tables import line_rows, write_tables
 
 # Made-up files; the bad cells are bad on purpose.
 FILES = {
@@ -34,9 +36,18 @@ def files(tmp_path):
     return str(tmp_path / "csv")
 
 
-def line_table(spark, *lines):
-    rows = [(number, "f.csv", number, line) for number, line in enumerate(lines, start=1)]
-    return literal_table(spark, rows, LINE_SCHEMA)
+@pytest.fixture
+def both_forms(tmp_path):
+    """Store files, each given as a list of lines, as CSV and as a line table; give both paths."""
+
+    def write(*files):
+        (tmp_path / "both").mkdir()
+        for number, lines in enumerate(files):
+            (tmp_path / "both" / f"{number}.csv").write_text("\n".join(lines) + "\n")
+        write_tables(tmp_path, sales_csv_lines=line_rows(*files))
+        return str(tmp_path / "both"), table_path(tmp_path, "sales_csv_lines")
+
+    return write
 
 
 @settings(max_examples=10, deadline=None, derandomize=True)
@@ -91,29 +102,70 @@ def test_files_and_their_line_table_read_alike(spark, files, tmp_path):
 def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path):
     for name, length in (("a.csv", 3000), ("b.csv", 5)):
         (tmp_path / name).write_text("".join(f"{n}\n" for n in range(1, length + 1)))
-    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
+    with overridden(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
         lines = read_lines(spark, str(tmp_path))
     expected = [(n, n, str(n)) for n in range(1, 3001)]
     expected += [(3000 + n, n, str(n)) for n in range(1, 6)]
     assert_same_rows(lines.select("line_id", "line_no", "line"), expected)
 
 
-def test_inference_picks_the_narrowest_type_and_unique_names(spark):
-    lines = line_table(
-        spark,
-        "id,ID,,day,flag,padded,unused",
-        "007,1,1,2024-01-31,TRUE,1,",
-        "-1,3000000000,.5,,false, ,,beyond the header",
-    )
-    assert infer_schema(lines).simpleString() == (
-        "struct<id:int,ID_2:bigint,_3:double,day:date,flag:boolean,padded:string,unused:string>"
-    )
+def test_line_one_is_the_header_even_if_it_is_blank(spark, both_forms):
+    for path in both_forms(["", "first,1", "\t", " "], ["a,b", "a,b"]):
+        expected = [("first", 1), ("\t", None), ("a", None)]
+        assert_same_rows(scan_typed(spark, path, "a string, b int"), expected)
 
 
-def test_inference_agrees_with_sparks_reader(spark, tmp_path):
-    lines = ["a,b,c,d,e", "1,3000000000,2.5,2024-01-31,x", "007,4,,2024-02-01,2"]
-    (tmp_path / "f.csv").write_text("\n".join(lines))
-    assert infer_schema(line_table(spark, *lines)) == scan_inferred(spark, str(tmp_path)).schema
+def test_inference_picks_the_narrowest_type_and_unique_names(spark, both_forms):
+    lines = [
+        "id,ID,,day,flag,padded,unused,id_2,moment,huge",
+        "007,1,1,2024-01-31,TRUE,1,,1d,2024-01-31 10:00:00,12345678901234567890",
+        "-1,3000000000,.5,,false, ,,2,,1,beyond the header",
+    ]
+    for path in both_forms(lines):
+        assert scan_inferred(spark, path).schema.simpleString() == (
+            "struct<id:int,ID_2:bigint,_3:double,day:date,flag:boolean,padded:string,"
+            "unused:string,id_2_8:string,moment:string,huge:double>"
+        )
+        with pytest.raises(ValueError, match="max_columns"):
+            scan_inferred(spark, path, max_columns=9)
+
+
+def test_each_file_is_bound_by_its_own_header(spark, both_forms):
+    files = ["qty,price", "1,100"], ["PRICE,qty", "200,2"], ["note,qty", "x,3"], ["", "4,400"]
+    for path in both_forms(*files):
+        rows = scan_inferred(spark, path)
+        assert rows.dtypes == [("qty", "int"), ("price", "int"), ("note", "string")]
+        assert_same_rows(rows, [(1, 100, None), (2, 200, None), (3, None, "x"), (4, 400, None)])
+
+
+def test_inference_agrees_with_sparks_reader(spark, both_forms):
+    path, _ = both_forms(["a,b,c,d,e", "1,3000000000,2.5,2024-01-31,x", "007,4,,2024-02-01,2"])
+    expected = spark.read.csv(path, header=True, inferSchema=True)
+    assert scan_inferred(spark, path).schema == expected.schema
+
+
+@pytest.mark.parametrize("file_format", FORMATS)
+def test_a_stored_table_comes_back_exactly_whatever_its_folder_is_called(
+    spark, tmp_path, file_format
+):
+    texts = [None, "", " ", ' "a", \\"b\\ ', '""', "x\ny\r\nz\r", "\n", "#", "NULL", "\\N", "text"]
+    texts += ["e\u0301 é\t\x00", "\ufeff"]
+    numbers = [None, math.nan, math.inf, -math.inf, 0.1 + 0.2, 5e-324]
+    rows = [(text, number, text) for text in texts for number in numbers] * 2
+    schema = "text string, number double, last string"
+    path = str(tmp_path / {"csv": "table.parquet", "parquet": "table.csv"}[file_format])
+    write_as(literal_table(spark, rows, schema), path, file_format)
+    for named in (file_format, None):
+        assert_same_rows(read_as(spark, path, named, schema), rows, tolerance=0)
+
+
+def test_formats_are_named_or_told_from_the_content(spark, tmp_path):
+    spark.range(3).write.parquet(f"{tmp_path}/plain")
+    (tmp_path / "windows").write_bytes(b"id\r\n1\r\n")
+    assert read_input(spark, f"{tmp_path}/plain").count() == 3
+    assert tuples(read_as(spark, f"{tmp_path}/windows", "csv", "id int")) == [(1,)]
+    with pytest.raises(ValueError, match="Unknown format 'xlsx'"):
+        read_input(spark, f"{tmp_path}/plain", "xlsx")
 
 
 def test_inferred_sales_equal_declared_sales(spark, sample_folder):

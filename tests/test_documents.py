@@ -6,7 +6,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallymill.core.literals import sequence_table
-from tallymill.functions.variant import integer_at, presence_at, strings_at, text_at
+from tallymill.functions.variant import (
+    cast_verdict_at,
+    integer_at,
+    presence_at,
+    strings_at,
+    text_at,
+    typed_at,
+)
 from tallymill.operators.document_schema import find_paths, flatten_documents
 from tallymill.operators.documents import parse_documents
 from tallymill.plans.profiles import queries, sql
@@ -38,6 +45,20 @@ def test_verdicts(spark):
     assert_same_rows(rows.select("text", "verdict", F.col("doc").isNotNull()), expected)
 
 
+def test_documents_may_be_as_deep_as_the_parser_allows(spark):
+    def nested(inner):
+        return "[" * 999 + inner + "]" * 999
+
+    expected = {
+        f" {nested('[]')}\n": "valid",
+        '{"a":' * 1000 + "1" + "}" * 1000: "valid",
+        nested('{"a": 1, "a": 2}'): "duplicate_key",
+        **dict.fromkeys([nested("[]") + " x", nested("[]") + "]", nested("[")], "malformed"),
+        json.dumps(["x" * 3000]) + "{}": "malformed",
+    }
+    assert_reads(spark, "verdict", expected)
+
+
 @pytest.mark.parametrize("verdict", ["malformed", "duplicate_key"])
 def test_strict_parsing_fails_even_if_no_document_is_read(spark, verdict):
     with pytest.raises(Exception, match=f"Invalid JSON document: {verdict}"):
@@ -64,6 +85,20 @@ def test_integer_at(spark):
     assert_reads(spark, integer_at("doc", "$"), expected)
 
 
+def test_a_strict_read_fails_on_impossible_casts_only(spark):
+    verdicts = dict.fromkeys(["{}", "[1]", '{"a": null}', '{"A": 1}'], "absent")
+    verdicts |= dict.fromkeys(['{"a": -7.9}', '{"a": "+012"}'], "cast")
+    lenient = dict(zip(verdicts, [None] * 4 + [-7, 12]))
+    impossible = ['{"a": 2147483648}', '{"a": "1.5"}', '{"a": ""}', '{"a": [1]}', '{"a": {}}']
+    verdicts |= dict.fromkeys(impossible, "impossible")
+    assert_reads(spark, cast_verdict_at("doc", "$.a", "int"), verdicts)
+    assert_reads(spark, typed_at("doc", "$.a", "int", strict=True), lenient)
+    assert_reads(spark, typed_at("doc", "$.a", "array<int>", strict=True), {impossible[3]: [1]})
+    for text in impossible:
+        with pytest.raises(Exception, match=r"Can't read \$.a as int"):
+            parsed(spark, [text]).select(typed_at("doc", "$.a", "int", strict=True)).collect()
+
+
 def test_strings_at(spark):
     expected = {'["a", 1, null, ["b"], "1", "a"]': ["a", "1", "a"], '"a"': None, "[]": []}
     assert_reads(spark, strings_at("doc", "$"), expected)
@@ -84,7 +119,7 @@ def test_presence_at(spark):
 def test_paths_are_found_at_any_depth(spark):
     depth = 300
     rows = parsed(spark, ['{"k": [' * depth + "1, 2" + "]}" * depth]).where("verdict = 'valid'")
-    numbers = find_paths(rows, "text").where("kind = 'number'")
+    numbers = find_paths(rows, "doc").where("kind = 'number'")
     assert tuples(numbers.select("path", "occurrences", "documents")) == [
         ("$" + ".k[*]" * depth, 2, 1)
     ]
@@ -97,7 +132,7 @@ def test_flattening_merges_types_and_names(spark):
         7,
     ]
     rows = parsed(spark, map(json.dumps, documents))
-    flat = flatten_documents(rows, "doc", find_paths(rows, "text"), keep=[])
+    flat = flatten_documents(rows, "doc", find_paths(rows, "doc"), keep=[])
     columns = {name: (kind, values) for (name, kind), *values in zip(flat.dtypes, *tuples(flat))}
     assert columns == {
         "n": ("bigint", [1, None, None]),
@@ -115,14 +150,15 @@ def test_flattening_merges_types_and_names(spark):
 
 def test_flattening_holds_each_value_in_one_column_only(spark):
     rows = parsed(spark, ['{"a": {"b": 1}}', '{"a": "text"}', "null"])
-    flat = flatten_documents(rows, "doc", find_paths(rows, "text"), keep=[])
+    flat = flatten_documents(rows, "doc", find_paths(rows, "doc"), keep=[])
     assert (flat.columns, tuples(flat)) == (["a", "a_b"], [(None, 1), ("text", None), (None, None)])
 
 
-def test_flattening_keeps_the_document_if_paths_outnumber_columns(spark):
-    rows = parsed(spark, [json.dumps({"common": n, f"key{n}": n}) for n in range(5)])
-    flat = flatten_documents(rows, "doc", find_paths(rows, "text"), keep=[], max_columns=2)
-    assert flat.columns == ["doc", "common", "key0"]
+def test_flattening_gives_each_of_over_a_thousand_paths_a_typed_column(spark):
+    rows = parsed(spark, [json.dumps({f"key{n}": n for n in range(i, 1005, 3)}) for i in range(3)])
+    flat = flatten_documents(rows, "doc", find_paths(rows, "doc"), keep=[])
+    assert dict(flat.dtypes) == {f"key{n}": "bigint" for n in range(1005)}
+    assert tuples(flat.select("key0", "key1004")) == [(0, None), (None, None), (None, 1004)]
 
 
 def test_flat_profiles_agree_with_path_reads(spark, folder):

@@ -11,6 +11,7 @@ import pytest
 
 from tallymill import cli
 from tallymill.plans.cases import queries as cases
+from tallymill.plans.cases.analysis import explore_cases
 from tallymill.plans.people import queries as people
 from tallymill.registry import all_queries
 from tallymill.sources.catalog import unique_table_name
@@ -60,6 +61,12 @@ def test_sales_report(run, text_file, caplog):
     )
     report = run("sales-report", path, "--store-code", "07", "--series", "07", "005")
     assert len(report.pop("all_measures")) == 4
+    assert sorted(report.pop("type_differences")) == [
+        ("product_code", "int", "bigint"),
+        ("sales_qty", "string", "int"),
+        ("sales_rev", "int", "double"),
+        ("store_code", "int", "string"),
+    ]
     assert {name: [row[-1] for row in sorted(rows)] for name, rows in report.items()} == {
         "running_total": [2, 8, 8],
         "running_top_price": [10, 10, 12],
@@ -80,6 +87,7 @@ def test_case_exploration(spark, run, text_file):
     assert_same_rows(report["location_totals"], [("Vale", 1, 5), ("Isle", 2, 3)])
     assert_same_rows(report["reports_per_location"], [("Vale", 1), ("Isle", 2)])
     assert len(report["statistics"]) == len(report["dates"]) == len(report["preview"]) == 3
+    explore_cases(spark, path, date_column="date")
     assert spark.table("case_reports").count() == 3
 
 

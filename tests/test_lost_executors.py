@@ -1,24 +1,12 @@
 """Tasks that run again must send each row where it went before, or rows get lost or doubled."""
 
-from collections import Counter
-
 import pytest
 from pyspark.sql import functions as F
 
+from tallymill.core.settings import overridden
 from tallymill.registry import all_queries
-from tests.support.failures import lose_shuffle_output
-from tests.support.spark import LOW_LIMITS, NO_AUTOMATIC_BROADCAST, UNCOALESCED, session_settings
-
-
-def survives_a_loss(spark, rows):
-    """Whether the result stays the same if all shuffle files are lost after every other task."""
-    tasks = rows.rdd.map(repr)
-    numbers = list(range(tasks.getNumPartitions()))
-    undisturbed = Counter(tasks.collect())
-    before = spark.sparkContext.runJob(tasks, list, numbers[0::2])
-    lose_shuffle_output(spark)
-    after = spark.sparkContext.runJob(tasks, list, numbers[1::2])
-    return Counter(before + after) == undisturbed
+from tests.support.failures import survives_a_loss
+from tests.support.spark import LOW_LIMITS, NO_AUTOMATIC_BROADCAST, UNCOALESCED
 
 
 def test_a_random_salt_would_not_survive(spark):
@@ -38,5 +26,5 @@ def test_a_random_salt_would_not_survive(spark):
     ],
 )
 def test_query_survives(spark, awkward_folder, name):
-    with session_settings(spark, LOW_LIMITS | NO_AUTOMATIC_BROADCAST | UNCOALESCED):
+    with overridden(spark, LOW_LIMITS | NO_AUTOMATIC_BROADCAST | UNCOALESCED):
         assert survives_a_loss(spark, all_queries()[name](spark, awkward_folder))

@@ -70,7 +70,7 @@ def test_grouped_fit_agrees_with_mllib(spark, penalty):
     expected = []
     for key, points in groups.items():
         single = fit_logistic(literal_table(spark, points, POINTS), ["x", "y"], "label", penalty)
-        expected.append((key, penalty, len(points), [value for _, value in single.terms()]))
+        expected.append((key, penalty, len(points), [value for _, value in single.terms()], True))
     fitted = fit_logistic_per_group(rows, ["key"], ["x", "y"], "label", [penalty])
     assert_same_rows(fitted, expected, 1e-5)
 
@@ -95,6 +95,29 @@ def test_grouped_fit_reaches_an_optimum_on_degenerate_groups(spark):
         assert np.abs(gradient_at(model.coefficients, groups[model.key])).max() < 1e-6, model.key
 
 
+def test_a_model_that_runs_out_of_steps_is_flagged(spark, caplog):
+    rows = literal_table(spark, [(1, *point) for point in noisy_points(50)], f"k int, {POINTS}")
+    (model,) = fit_logistic_per_group(rows, ["k"], ["x", "y"], "label", max_steps=2).collect()
+    assert not model.converged and caplog.messages == ["1 logistic models have not converged"]
+
+
+@pytest.mark.parametrize("second", [lambda x, y: 4.0, lambda x, y: 2 * x, lambda x, y: x + y / 1e3])
+def test_a_single_fit_reaches_an_optimum_on_dependent_features(spark, second):
+    points = [(x, second(x, y), label) for x, y, label in noisy_points(200)]
+    model = fit_logistic(literal_table(spark, points, POINTS), ["x", "y"], "label")
+    assert np.abs(gradient_at([value for _, value in model.terms()], points)).max() < 1e-6
+
+
+def test_the_pipeline_form_scores_like_the_model(spark):
+    rows = literal_table(spark, noisy_points(200), POINTS)
+    model = fit_logistic(rows, ["x", "y"], "label")
+    scored = model.as_pipeline(spark).transform(rows).collect()
+    assert_same_rows(
+        [(*row.features.tolist(), float(row.probability[1])) for row in scored],
+        model.score(rows).select("x", "y", "probability"),
+    )
+
+
 def test_area_equals_the_mllib_evaluator(spark, low_limits):
     # Adding zero removes -0.0, which MLlib alone takes for another score than 0.0.
     tied = [(round(x, 1) + 0.0, y, label) for x, y, label in noisy_points(500)]

@@ -10,14 +10,16 @@ from pyspark.sql import functions as F
 
 from tallymill.core import settings
 from tallymill.core.literals import literal_table, sequence_table
-from tallymill.operators.joins import fits_broadcast, lookup, salt_hot_keys
+from tallymill.core.settings import overridden
+from tallymill.operators.joins import fits_broadcast, join_evenly, key_filter, lookup, salt_hot_keys
 from tallymill.operators.layout import cached, spread
-from tallymill.operators.mapping import map_sequence
+from tallymill.operators.mapping import map_column, map_sequence
 from tallymill.operators.ordering import latest_per_key, with_position
 from tallymill.operators.ranking import top_ranks_per_key, with_rank
 from tallymill.operators.skew import find_hot_keys, thin_repeats
+from tallymill.plans.sales.queries import map_values
 from tests.support.compare import assert_same_rows, tuples
-from tests.support.spark import NO_AUTOMATIC_BROADCAST, UNCOALESCED, plan_of, session_settings
+from tests.support.spark import NO_AUTOMATIC_BROADCAST, UNCOALESCED, plan_of, task_sizes
 
 
 @pytest.fixture
@@ -27,10 +29,6 @@ def skewed(spark):
     return spark.range(0, 30_000, numPartitions=16).selectExpr(key)
 
 
-def task_sizes(rows):
-    return Counter(row[0] for row in tuples(rows.select(F.spark_partition_id(), "*"))).values()
-
-
 def test_hot_keys_are_those_above_an_even_share(skewed, low_limits):
     ordinary, hot = find_hot_keys(skewed, ["key"]).split(skewed)
     assert_same_rows(hot.groupBy("key").count(), [(None, 10_000), (1, 10_000)])
@@ -49,7 +47,7 @@ def test_thinning_keeps_every_key_but_few_copies(skewed):
 
 
 def test_broadcasts_are_limited_by_bytes_and_not_by_rows(spark):
-    with session_settings(spark, {settings.MAX_BROADCAST_BYTES: "1000"}):
+    with overridden(spark, {settings.MAX_BROADCAST_BYTES: "1000"}):
         assert fits_broadcast(spark.range(10).select(F.lit("short").alias("text")))
         assert not fits_broadcast(spark.range(1).select(F.lit("long" * 500).alias("text")))
         assert not fits_broadcast(spark.range(1).selectExpr("sequence(1, 500) AS numbers"))
@@ -58,7 +56,7 @@ def test_broadcasts_are_limited_by_bytes_and_not_by_rows(spark):
 
 def test_a_large_lookup_keeps_hot_keys_out_of_the_shuffle(spark, skewed, low_limits):
     table = skewed.distinct().withColumn("found", F.coalesce("key", F.lit(-1)))
-    with session_settings(spark, UNCOALESCED | NO_AUTOMATIC_BROADCAST):
+    with overridden(spark, UNCOALESCED | NO_AUTOMATIC_BROADCAST):
         joined = lookup(skewed, table, ["key"])
         assert max(task_sizes(joined)) < 2_000
         assert joined.where("found = coalesce(key, -1)").count() == 30_000
@@ -68,20 +66,43 @@ def test_a_large_lookup_keeps_hot_keys_out_of_the_shuffle(spark, skewed, low_lim
 def test_salting_spreads_a_key_that_is_hot_on_either_side(spark, skewed, low_limits, hot_side):
     sides = [spark.range(600).selectExpr("id div 2 AS key")]
     sides.insert(hot_side, skewed)
-    with session_settings(spark, UNCOALESCED | NO_AUTOMATIC_BROADCAST):
+    with overridden(spark, UNCOALESCED | NO_AUTOMATIC_BROADCAST):
         left, right, on = salt_hot_keys(*sides, ["key"])
         joined = left.join(right, on).select("key")
         assert max(task_sizes(joined)) < joined.count() / 3
         assert_same_rows(joined, sides[0].join(sides[1], "key"))
 
 
+@pytest.mark.parametrize(
+    "left_hot, right_hot",
+    [("id % 100 = 0", "id % 100 = 0"), ("id < 12500", "id % 1000 = 0"), ("id < 3", "id % 3 = 0")],
+    ids=["common_on_both_sides", "equal_rows_in_one_split", "a_third_of_one_side"],
+)
+def test_no_task_of_a_join_makes_twice_the_mean(spark, left_hot, right_hot):
+    left, right = (
+        spark.range(0, 100_000, numPartitions=8).selectExpr(f"if({hot}, -1, id) AS key")
+        for hot in (left_hot, right_hot)
+    )
+    with overridden(spark, NO_AUTOMATIC_BROADCAST):
+        sizes = task_sizes(join_evenly(left, right, ["key"]))
+        assert sum(sizes) == left.join(right, "key").count()
+    assert max(sizes) < 2 * sum(sizes) / settings.shuffle_width(spark)
+
+
+def test_wanted_keys_narrow_the_scan(spark, tmp_path):
+    spark.range(1000).write.parquet(f"{tmp_path}/ids")
+    kept = key_filter(sequence_table(spark, [7, 9, 9], "id"))(spark.read.parquet(f"{tmp_path}/ids"))
+    assert "GreaterThanOrEqual(id,7), LessThanOrEqual(id,9)" in plan_of(kept)
+    assert_same_rows(kept, [(7,), (9,)])
+
+
 def test_sampling_finds_hot_keys_among_many_rows(spark):
     rows = spark.range(1_000_000).selectExpr("if(id % 3 = 0, -1, id) AS key")
     assert tuples(find_hot_keys(rows, ["key"]).table.select("key")) == [(-1,)]
 
 
 def test_positions_are_gapless_and_dominant_values_span_tasks(spark, skewed):
-    with session_settings(spark, UNCOALESCED):
+    with overridden(spark, UNCOALESCED):
         numbered = with_position(skewed, [F.desc("key")], sort=True)
     keys, positions = zip(*tuples(numbered))
     assert list(positions) == list(range(1, 30_001))
@@ -141,3 +162,20 @@ def test_mapping_with_any_python_function(spark):
     values = [1, 2**60 + 1, None]
     mapped = map_sequence(spark, values, checksum, returns="bigint")
     assert_same_rows(mapped, [(value, value and checksum(value)) for value in values])
+
+
+def test_mapping_a_whole_series_keeps_nulls_and_large_integers(spark):
+    rows = sequence_table(spark, [None, 2**60 + 1, 3, None]).coalesce(1)
+    mapped = map_column(rows, "value", lambda series: series.clip(lower=5), "out", "bigint", True)
+    assert [out for _, out in tuples(mapped)] == [None, 2**60 + 1, 5, None]
+
+
+@pytest.mark.parametrize("function", [lambda v: v if v > 1 else 0, math.sqrt, lambda v: 1])
+def test_a_function_that_needs_values_asks_for_its_result_type(spark, function):
+    with pytest.raises(TypeError, match="returns="):
+        map_sequence(spark, [1], function)
+
+
+def test_quantities_can_be_mapped_by_the_callers_function(spark, awkward_folder):
+    rows = tuples(map_values(spark, awkward_folder, hex, "digits", returns="string"))
+    assert rows and all(digits == (None if qty is None else hex(qty)) for qty, digits in rows)

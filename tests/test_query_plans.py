@@ -4,15 +4,18 @@ import re
 
 import pytest
 
+from tallymill.core.settings import overridden
+from tallymill.plans.profiles.analysis import flatten_profiles
 from tallymill.registry import all_queries
-from tests.support.spark import LOW_LIMITS, plan_of, session_settings
+from tallymill.sources.datasets import read_table
+from tests.support.spark import LOW_LIMITS, plan_of
 
 QUERIES = all_queries()
 
 
 @pytest.fixture
 def plan(spark, sample_folder):
-    with session_settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
+    with overridden(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
         yield lambda name: plan_of(QUERIES[name](spark, sample_folder))
 
 
@@ -64,12 +67,19 @@ def test_top_rows_are_chosen_before_the_shuffle(plan):
     assert re.search(r"WindowGroupLimit .* Partial", plan("latest_rows_per_location"))
 
 
-def test_each_document_is_parsed_once(plan):
-    assert plan("variant_fields").count("from_json(") == 1
+@pytest.mark.parametrize("name", ["variant_fields", "profile_path_census"])
+def test_each_document_is_parsed_once_and_in_the_jvm(plan, name):
+    text = plan(name)
+    assert text.count("from_json(") == 1 and not re.search("Python|Arrow", text)
+
+
+def test_flattening_reads_documents_that_are_parsed_already(spark, sample_folder):
+    text = plan_of(flatten_profiles(read_table(spark, sample_folder, "profile_docs")))
+    assert not re.search("from_json|Python|Arrow", text)
 
 
 @pytest.mark.parametrize("name", ["people_jobs_report", "profile_jobs_join"])
 def test_only_hot_names_are_salted(spark, plan, awkward_folder, name):
     assert "_salt" not in plan(name)
-    with session_settings(spark, LOW_LIMITS):
+    with overridden(spark, LOW_LIMITS):
         assert "_right_salt" in plan_of(QUERIES[name](spark, awkward_folder))

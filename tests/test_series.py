@@ -8,11 +8,12 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tallymill.core.literals import literal_table
+from tallymill.core.settings import overridden
 from tallymill.operators import measures
 from tallymill.operators.measures import Through
 from tallymill.operators.series import Series
 from tests.support.compare import assert_same_rows, tuples
-from tests.support.spark import UNCOALESCED, plan_of, session_settings
+from tests.support.spark import UNCOALESCED, plan_of
 
 SCHEMA = "key string, day int, value int"
 SERIES = Series(["key"], ["day", "value"])
@@ -117,7 +118,7 @@ def test_a_dominant_series_is_shared_between_tasks(spark, low_limits, day):
     rows = spark.range(0, 64_000, numPartitions=16).selectExpr(
         "if(id % 2 = 0, 'hot', string(id % 1000)) AS key", f"int({day}) AS day", "1 AS value"
     )
-    with session_settings(spark, UNCOALESCED):
+    with overridden(spark, UNCOALESCED):
         measured = SERIES.measure(rows, place=measures.row_number())
         per_task = measured.groupBy(F.spark_partition_id()).agg(F.count("place"), F.max("place"))
         _, sizes, places = zip(*tuples(per_task))

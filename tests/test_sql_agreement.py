@@ -5,9 +5,10 @@ from importlib import import_module
 
 import pytest
 
+from tallymill.core.settings import overridden
 from tallymill.registry import all_queries
 from tests.support.compare import assert_matches_sql
-from tests.support.spark import LOW_LIMITS, session_settings
+from tests.support.spark import LOW_LIMITS
 
 
 def statement_for(query):
@@ -29,7 +30,7 @@ def comparisons(request, spark):
         assert_matches_sql(query(spark, folder), folder, statement_for(query))
 
     limits = LOW_LIMITS if request.param == "awkward" else {}
-    with session_settings(spark, limits), ThreadPoolExecutor(max_workers=4) as pool:
+    with overridden(spark, limits), ThreadPoolExecutor(max_workers=4) as pool:
         return {name: pool.submit(compare, WITH_SQL[name]) for name in selected}
 
 

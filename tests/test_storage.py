@@ -10,9 +10,13 @@ from pyspark.sql import functions as F
 
 from tallymill.core.literals import literal_table
 from tallymill.core.scratch import CHECKPOINT_DIR, materialize, new_folder, shared_folder, workspace
+from tallymill.operators.ordering import with_position
+from tallymill.plans.profiles.tables import new_profile_table
 from tallymill.sources.catalog import CatalogTable, unique_table_name
+from tallymill.sources.keyed import KeyedTable
 from tallymill.sources.versioned import VersionedTable
 from tests.support.compare import assert_same_rows, tuples
+from tests.support.failures import rows_committed
 
 SCHEMA = "region string, amount bigint"
 
@@ -35,6 +39,19 @@ def test_a_workspace_removes_its_own_tables_and_no_others(spark):
     assert outside.count() == 3
 
 
+def test_a_workspace_takes_its_catalog_tables_and_checkpoints_along(spark):
+    def files():
+        return {path for path in Path(spark.conf.get(CHECKPOINT_DIR)).rglob("*") if path.is_file()}
+
+    before, checkpoint_folder = files(), spark.sparkContext.getCheckpointDir()
+    with workspace(spark):
+        table = new_profile_table(spark)
+        table.create("id bigint, position bigint")
+        table.append(with_position(spark.range(5), ["id"], sort=True))
+        assert spark.sparkContext.getCheckpointDir() == checkpoint_folder
+    assert not spark.catalog.tableExists(table.name) and files() <= before
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=CHECKPOINT_DIR):
@@ -86,6 +103,19 @@ def test_only_folders_of_the_same_run_are_ever_removed(spark, tmp_path):
     assert sorted(int(folder.name[1:].split("-")[0]) for folder in tmp_path.iterdir()) == [0, 2, 3]
 
 
+def test_a_keyed_table_folds_its_updates_in_and_stays_right(spark, tmp_path):
+    table, expected = KeyedTable(spark, tmp_path, SCHEMA, ["region"]), {}
+    with rows_committed() as written:
+        for amount, regions in enumerate(["abcd", "a", "", "ae", "fb", "b", "g"]):
+            table.upsert(rows_of(spark, *((region, amount) for region in regions)))
+            expected |= dict.fromkeys(regions, amount)
+            assert (table.version(), dict(tuples(table.read()))) == (amount, expected)
+    assert written == [4, 1, 0, 2, 2, 6, 1, 1]
+    wanted = rows_of(spark, ("b", 0), ("d", 0), ("z", 0)).select("region")
+    reopened = KeyedTable(spark, tmp_path, SCHEMA, ["region"])
+    assert_same_rows(reopened.read(among=wanted), [("b", 5), ("d", 0)])
+
+
 def test_catalog_table_is_created_once_and_appended_to_by_name(spark, tmp_path):
     name = unique_table_name(spark, "test")
     table = CatalogTable(spark, name, str(tmp_path), properties={"team": "it's ours"})

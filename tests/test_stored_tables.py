@@ -1,12 +1,15 @@
 """Jobs that keep a table: reruns, stops midway and quarantines. All rows are made up."""
 
 from datetime import date, datetime
+from unittest.mock import patch
 
+import pyarrow.parquet as pq
 import pytest
 
 from tallymill.core.literals import literal_table
 from tallymill.plans.profiles import queries, sql
 from tallymill.plans.profiles.documents import profile_fields
+from tallymill.plans.profiles.maintenance import append_history, erase_closed_profiles
 from tallymill.plans.profiles.tables import (
     LatestProfiles,
     ProfileLog,
@@ -16,9 +19,10 @@ from tallymill.plans.profiles.tables import (
 )
 from tallymill.plans.sales.history import SalesHistory, StoredMeasures
 from tallymill.sources.catalog import CatalogTable, unique_table_name
-from tallymill.sources.datasets import SCHEMAS
+from tallymill.sources.datasets import SCHEMAS, read_table
+from tallymill.sources.rewritable import RewritableTable
 from tests.support.compare import assert_matches_sql, assert_same_rows, tuples
-from tests.support.failures import Stopped, stop_after_commits
+from tests.support.failures import Stopped, rows_committed, stop_after_commits
 
 OCTOBER, NOVEMBER, DECEMBER = date(2024, 10, 5), date(2024, 11, 5), date(2024, 12, 5)
 
@@ -73,7 +77,6 @@ def test_merging_sales_files_again_changes_nothing(spark, tmp_path):
 def test_a_correction_updates_the_later_rows_of_its_series(spark, tmp_path):
     stored = StoredMeasures(spark, tmp_path)
     stored.update(sales(spark, (OCTOBER, 1, 5), (NOVEMBER, 2, 5), (DECEMBER, 4, 5)))
-    october_files = files_of_month(stored.table, OCTOBER)
     correction_and_stale_row = sales(spark, (NOVEMBER, 20, 6), (DECEMBER, 99, 4))
     for update in (correction_and_stale_row, correction_and_stale_row, sales(spark)):
         StoredMeasures(spark, tmp_path).update(update)
@@ -81,7 +84,34 @@ def test_a_correction_updates_the_later_rows_of_its_series(spark, tmp_path):
             stored.read().select("sales_date", "total_sales", "prev_qty"),
             [(OCTOBER, 1, None), (NOVEMBER, 21, 1), (DECEMBER, 25, 20)],
         )
-    assert files_of_month(stored.table, OCTOBER) == october_files != []
+
+
+def test_a_correction_writes_only_the_rest_of_its_own_series(spark, sample_folder, tmp_path):
+    stored = StoredMeasures(spark, tmp_path)
+    own = [(day, 1, 5) for day in (OCTOBER, NOVEMBER, DECEMBER)]
+    stored.update(read_table(spark, sample_folder, "daily_sales").union(sales(spark, *own)))
+    with rows_committed() as written:
+        stored.update(sales(spark, (NOVEMBER, 20, 6), (OCTOBER, 99, 4)))
+    assert written == [2]
+
+
+def test_an_update_of_the_measures_can_be_repeated_after_a_stop(spark, tmp_path):
+    def totals():
+        return [row.total_sales for row in reopened().read().orderBy("sales_date").collect()]
+
+    def reopened():
+        return StoredMeasures(spark, tmp_path)
+
+    reopened().update(sales(spark, (OCTOBER, 1, 5), (NOVEMBER, 2, 5), (DECEMBER, 4, 5)))
+    update = sales(spark, (NOVEMBER, 20, 6))
+    with stop_after_commits(1), pytest.raises(Stopped):
+        reopened().update(update)
+    assert totals() == [1, 21, 25]
+    # Without its marker, the update looks like one that stopped while it was writing.
+    next(tmp_path.glob("measures/updates/*/_SUCCESS")).unlink()
+    assert totals() == [1, 3, 7]
+    reopened().update(update)
+    assert totals() == [1, 21, 25]
 
 
 def test_loading_stores_variants_and_quarantines_the_text_of_the_rest(spark, deliveries, tmp_path):
@@ -141,3 +171,61 @@ def test_an_old_batch_that_comes_late_adds_only_its_new_ids(spark, deliveries, t
     latest.merge_batches(deliveries.where("batch_no = 2"))
     latest.merge_batches(deliveries.where("batch_no = 1"))
     assert_same_rows(latest.read().select("id", "doc_no"), [(7, 4), (8, 2)])
+
+
+def test_merging_one_document_writes_one_row(spark, sample_folder, tmp_path):
+    latest = LatestProfiles(spark, tmp_path)
+    latest.merge_batches(read_table(spark, sample_folder, "profile_docs"))
+    profiles = latest.read().count()
+    known_id = latest.read().first().id
+    update = literal_table(spark, [(-1, 99, known_id, "{}")], SCHEMAS["profile_docs"])
+    with rows_committed() as written:
+        latest.merge_batches(update)
+    assert written == [1] and latest.read().count() == profiles > 1000
+
+
+def history_table(spark, folder):
+    return RewritableTable(spark, unique_table_name(spark, "history"), folder, {"team": "ours"})
+
+
+def stop_before_the_swap():
+    return patch.object(CatalogTable, "move_to", side_effect=Stopped)
+
+
+def test_erasing_leaves_no_row_of_a_closed_profile_in_any_file(spark, deliveries, tmp_path):
+    closed = '{"status": "closed"}'
+    later = [(7, 3, 7, closed), (0, 3, 9, closed), (8, 3, None, closed), (9, 3, 8, closed.title())]
+    table = history_table(spark, tmp_path / "table")
+    feed = deliveries.union(literal_table(spark, later, deliveries.schema))
+    append_history(feed, table, tmp_path / "quarantine")
+    with stop_before_the_swap(), pytest.raises(Stopped):
+        erase_closed_profiles(table)
+    assert table.read().count() == 9
+    assert [erase_closed_profiles(table) for _ in range(2)] == [(1, 3), (0, 0)]
+    files = [pq.read_table(path, columns=["doc_no"]) for path in tmp_path.glob("table/*/*.parquet")]
+    assert sorted(doc_no for file in files for (doc_no,) in tuples(file)) == [0, 2, 3, 6, 8, 9]
+
+
+def test_compaction_keeps_the_table_and_meets_the_target(spark, sample_folder, tmp_path):
+    feed, target = read_table(spark, sample_folder, "profile_docs"), 60_000
+    table = history_table(spark, tmp_path / "table")
+    append_history(feed, table, tmp_path / "quarantine")
+    with stop_before_the_swap(), pytest.raises(Stopped):
+        table.compact(target)
+    before, after = table.compact(target)
+    assert before.records == after.records and before.files > after.files > 1
+    sizes = sorted(path.stat().st_size for path in tmp_path.glob("table/*/*.parquet"))
+    assert sum(sizes) == after.bytes and target / 4 <= sizes[1] and sizes[-1] <= 2 * target
+    assert table.compact(target) == (after, after)
+    assert ("team", "ours") in tuples(spark.sql(f"SHOW TBLPROPERTIES {table.name}"))
+
+    in_new_catalog = history_table(spark, tmp_path / "table")
+    one_more = literal_table(spark, [(-1, 99, 1, "{}")], feed.schema)
+    append_history(one_more, in_new_catalog, tmp_path / "quarantine")
+    assert in_new_catalog.read().select("doc_no").distinct().count() == before.records + 1
+
+
+def test_the_compacted_history_holds_every_document_in_one_file(spark, folder):
+    compacted = queries.profile_table_compact(spark, folder)
+    assert_matches_sql(compacted.drop("data_file", "file_bytes"), folder, sql.PROFILE_HISTORY)
+    assert compacted.select("data_file", "file_bytes").distinct().count() == 1

@@ -1,5 +1,6 @@
 """Streams over several batches, with stops and restarts."""
 
+import os
 import random
 from collections import Counter
 from datetime import date, datetime
@@ -7,6 +8,7 @@ from pathlib import Path
 
 import pytest
 
+from tallymill.core.settings import overridden
 from tallymill.plans.profiles.documents import profile_fields
 from tallymill.plans.profiles.tables import new_profile_table
 from tallymill.sources.datasets import read_table
@@ -18,9 +20,8 @@ from tallymill.streaming.sales import start_sales_totals
 from tallymill.streaming.sources import stream_table, stream_text
 from tests.support.awkward_tables import awkward_tables
 from tests.support.compare import assert_matches_sql, assert_same_rows, tuples
-from tests.support.failures import stop_after_commits
-from tests.support.spark import session_settings
-from tests.support.tables import add_file, run_sql, write_tables
+from tests.support.failures import rows_committed, stop_after_commits
+from tests.support.tables import add_file, read_rows, run_sql, write_tables
 
 ROWS = awkward_tables()
 
@@ -78,15 +79,52 @@ def test_profiles_are_stored_or_set_aside_once_across_a_restart(spark, tmp_path)
     assert stored.count() + set_aside.count() == len(ROWS["profile_docs"])
 
 
-def test_a_stream_adds_to_the_profiles_that_a_table_already_holds(spark, tmp_path):
+@pytest.mark.parametrize("batches", [[[2, 3]], [[3], [2]]], ids=["first_batch", "second_batch"])
+def test_a_stream_adds_to_the_profiles_that_a_table_already_holds(spark, tmp_path, batches):
     table = new_profile_table(spark)
-    for feed, numbers in (("first", [1, 2]), ("second", [2, 3])):
-        add_file(tmp_path / feed, "profile_docs", [(doc_no, 1, 7, "{}") for doc_no in numbers])
-        deliveries = stream_table(spark, tmp_path / feed, "profile_docs")
+    for feed, files in (("first", [[1, 2]]), ("second", batches)):
+        for numbers in files:
+            add_file(tmp_path / feed, "profile_docs", [(doc_no, 1, 7, "{}") for doc_no in numbers])
+        for age, path in enumerate(sorted((tmp_path / feed).rglob("part-*"))):
+            os.utime(path, (path.stat().st_atime, path.stat().st_mtime + age))
+        deliveries = stream_table(spark, tmp_path / feed, "profile_docs", files_per_batch=1)
         stored = start_profile_append(deliveries, table, f"{tmp_path}/{feed}/job").wait()
     assert_same_rows(stored.select("doc_no"), [(1,), (2,), (3,)])
 
 
+@pytest.mark.parametrize(
+    "start, table, late_row, statement, rows_written",
+    [
+        (
+            words.start_hourly_word_count,
+            "text_lines",
+            (-1, datetime(2024, 9, 10, 12), "the late the"),
+            sql.STREAM_HOURLY_WORD_COUNT,
+            [2],
+        ),
+        (
+            start_sales_totals,
+            "daily_sales",
+            ("A1", 95955, date(2024, 1, 5), 7, 0.0, 1, datetime(2026, 1, 1)),
+            sql.STREAM_SALES_TOTALS,
+            [1, 1, 1],
+        ),
+    ],
+    ids=["hourly", "sales_totals"],
+)
+def test_one_late_row_writes_only_what_it_changes(
+    spark, sample_folder, tmp_path, start, table, late_row, statement, rows_written
+):
+    def run(rows):
+        add_file(tmp_path, table, rows)
+        return start(stream_table(spark, tmp_path, table), f"{tmp_path}/job").wait()
+
+    run([tuple(row.values()) for row in read_rows(sample_folder, table)])
+    with rows_committed() as written:
+        assert_matches_sql(run([late_row]), tmp_path, statement)
+    assert written == rows_written
+
+
 def test_a_restart_scores_with_the_stored_model(spark, tmp_path):
     def run(training_rows):
         add_file(tmp_path, "churn_accounts", ROWS["churn_accounts"])
@@ -133,7 +171,7 @@ def test_an_endless_count_publishes_each_batch_until_it_is_stopped(spark, tmp_pa
 
 
 def test_hours_do_not_depend_on_the_time_zone(spark, awkward_folder):
-    with session_settings(spark, {"spark.sql.session.timeZone": "Europe/Berlin"}):
+    with overridden(spark, {"spark.sql.session.timeZone": "Europe/Berlin"}):
         counts = queries.stream_hourly_word_count(spark, awkward_folder)
         assert_matches_sql(counts, awkward_folder, sql.STREAM_HOURLY_WORD_COUNT)
 
