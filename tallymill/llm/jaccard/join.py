@@ -22,7 +22,9 @@ from tallymill.llm.jaccard.tiles import join_regions
 from tallymill.llm.support.ids import one_row_per_id, without_ids
 from tallymill.operators.joins import lookup
 
+# Larger regions are split. What can't be split is joined in blocks of a few times that size.
 LEAF_SIZE = 512
+_LEAVES_PER_BLOCK = 3
 
 
 class SimilarPairs(NamedTuple):
@@ -101,4 +103,5 @@ def _links(
         found = connected_components(found)
         label = F.coalesce("component_id", "doc_id").alias("label")
         members = lookup(members, found, ["doc_id"]).select("region", "doc_id", label)
-    return found.union(join_regions(members, sets, similarity, leaf_size, all_links))
+    block_size = _LEAVES_PER_BLOCK * leaf_size
+    return found.union(join_regions(members, sets, similarity, block_size, all_links))

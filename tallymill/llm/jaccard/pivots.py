@@ -11,55 +11,61 @@ from pyspark.sql import functions as F
 
 from tallymill.core.scratch import materialize
 from tallymill.llm.jaccard.similarity import Similarity
+from tallymill.llm.support.ids import without_ids
 from tallymill.operators.joins import lookup
 
-# Documents with one anchor draw a pivot, and those that it doesn't cover draw again if they are
-# still so many. Whoever is left becomes a pivot, which costs time but loses no link.
-_GROUP_SIZE_PER_DRAW = (2, 16, 16, 16, 16, 16)
+# Documents with one anchor take the least odd as their pivot. Those that it doesn't cover choose
+# again if they are still so many. Whoever is left becomes a pivot, which loses time but no link.
+_GROUP_SIZE_PER_CHOICE = (2, 16, 16, 16, 16, 16)
 
 
 def nearby_pivots(sets: DataFrame, similarity: Similarity) -> DataFrame:
     """Rows of ``doc_id``, ``pivot``, ``distance`` and ``linked``; a pivot is at 0 from itself.
 
-    They hold at least every pivot that is within the radius of being a document's nearest.
+    A pivot's region ends at the farthest document that chose it, and a row is ``inside`` if the
+    document lies within that extent. The rows hold every pivot whose region or window it is in.
     """
-    cover_radius = min(2 * similarity.radius, similarity.threshold / 2)
-    homes = _cover(sets, similarity, cover_radius)
-    placed = lookup(sets, homes.select("doc_id", "pivot", "distance"), ["doc_id"], "inner")
+    homes = materialize(_cover(sets, similarity))
+    extents = materialize(homes.groupBy("pivot").agg(F.max("distance").alias("extent")))
 
-    seekers = _prefixes(placed.withColumn("reach", F.col("distance") + similarity.radius))
-    pivots = placed.where(F.col("doc_id") == F.col("pivot")).drop("doc_id", "distance")
-    index = _prefixes(pivots.withColumn("reach", F.lit(cover_radius + similarity.radius)))
-    index = index.select("shingle", "pivot", "size", "ahead")
-    index = index.toDF("shingle", "other", "other_size", "other_ahead")
+    seekers = lookup(sets, homes.drop("linked"), ["doc_id"], "inner")
+    seekers = _prefixes(seekers.withColumn("reach", F.col("distance") + similarity.radius))
+    index = lookup(sets.withColumnRenamed("doc_id", "pivot"), extents, ["pivot"], "inner")
+    index = _prefixes(index.withColumn("reach", F.col("extent") + similarity.radius))
+    index = index.select("shingle", "pivot", "size", "ahead", "reach")
+    index = index.toDF("shingle", "other", "other_size", "other_ahead", "other_reach")
 
     # From their first common shingle on, two sets can share no more than either has ahead.
     most = F.least("ahead", "other_ahead")
-    in_reach = 1 - most / (F.col("size") + F.col("other_size") - most) <= F.col("reach")
-    candidates = (
+    nearest_possible = 1 - most / (F.col("size") + F.col("other_size") - most)
+    candidates = materialize(
         seekers.join(index, "shingle")
-        .where(in_reach & (F.col("other") != F.col("pivot")))
+        .where(nearest_possible <= F.least("reach", "other_reach"))
+        .where(F.col("other") != F.col("pivot"))
         .select("doc_id", F.col("other").alias("pivot"))
         .distinct()
     )
-    return homes.union(materialize(similarity.measure(materialize(candidates), sets)))
+    distances = homes.union(materialize(similarity.measure(candidates, sets)))
+    inside = (F.col("distance") <= F.col("extent")).alias("inside")
+    return lookup(distances, extents, ["pivot"], "inner").select(*distances.columns, inside)
 
 
-def _cover(sets: DataFrame, similarity: Similarity, cover_radius: float) -> DataFrame:
-    """One pivot for each document, no farther from it than ``cover_radius``."""
-    waiting = sets.select("doc_id", "anchor")
+def _cover(sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """One pivot for each document, so near that every window's documents share shingles with it."""
+    farthest = min(3 * similarity.radius, similarity.threshold / 2)
+    waiting = sets.select("doc_id", "anchor", "oddity")
     homes = _as_pivots(waiting.limit(0))
-    for group_size in _GROUP_SIZE_PER_DRAW:
-        drawn = F.min_by("doc_id", F.xxhash64("doc_id")).alias("pivot")
-        groups = waiting.groupBy("anchor").agg(drawn, F.count("*").alias("members"))
+    for group_size in _GROUP_SIZE_PER_CHOICE:
+        centre = F.min_by("doc_id", F.struct("oddity", "doc_id")).alias("pivot")
+        groups = waiting.groupBy("anchor").agg(centre, F.count("*").alias("members"))
         pivots = materialize(groups.where(F.col("members") >= group_size).drop("members"))
         if pivots.isEmpty():
             break
         pairs = lookup(waiting, pivots, ["anchor"], "inner").select("doc_id", "pivot")
         measured = materialize(similarity.measure(pairs, sets))
-        covered = measured.where(F.col("distance") <= cover_radius)
+        covered = measured.where(F.col("distance") <= farthest)
         homes = homes.union(covered)
-        waiting = materialize(waiting.join(covered, "doc_id", "left_anti"))
+        waiting = materialize(without_ids(waiting, covered.select("doc_id")))
     return homes.union(_as_pivots(waiting))
 
 
@@ -76,5 +82,5 @@ def _prefixes(sets: DataFrame) -> DataFrame:
         sets.withColumns({"ahead": F.size("shingles"), "shingles": prefix})
         .select("*", F.posexplode("shingles").alias("place", "shingle"))
         .withColumn("ahead", F.col("ahead") - F.col("place"))
-        .drop("shingles", "place", "anchor")
+        .drop("shingles", "place")
     )

@@ -38,9 +38,9 @@ def partition(
     A region that is tighter than the radius can't be split, and stays large. Unless ``all_links``
     are wanted, a region whose members all link with its pivot is connected and needs no join.
     """
-    links, leaves = [distances], []
+    links, leaves, radius = [distances], [], similarity.radius
     whole_space = distances.withColumn("parent", F.lit(0).cast("bigint"))
-    members = materialize(_regions(whole_space, similarity.radius))
+    members = materialize(_regions(whole_space, radius))
     while True:
         sizes = members.groupBy("region").agg(
             F.count("*").alias("members"), F.bool_and("linked").alias("connected")
@@ -56,7 +56,7 @@ def partition(
         large = members.where(is_large).withColumnRenamed("region", "parent")
         distances = materialize(similarity.measure(_with_random_pivots(large), sets))
         links.append(distances)
-        children = materialize(_regions(distances, similarity.radius))
+        children = materialize(_regions(distances.withColumn("inside", F.lit(True)), radius))
         verdicts = materialize(_split_helps(children))
         unsplit = lookup(large, verdicts, ["parent"], "inner").where(~F.col("helps"))
         leaves.append(unsplit.withColumnRenamed("parent", "region"))
@@ -71,9 +71,9 @@ def partition(
 
 def _regions(distances: DataFrame, radius: float) -> DataFrame:
     """Each document in its region and windows. A pivot has met all its members, and leaves."""
-    nearest = F.min("distance").over(Window.partitionBy("parent", "doc_id"))
+    nearest = F.min(F.when(F.col("inside"), F.col("distance")))
     return (
-        distances.withColumn("nearest", nearest)
+        distances.withColumn("nearest", nearest.over(Window.partitionBy("parent", "doc_id")))
         .where(F.col("distance") <= F.col("nearest") + radius)
         .where(F.col("doc_id") != F.col("pivot"))
         .withColumn("region", F.xxhash64("parent", "pivot"))

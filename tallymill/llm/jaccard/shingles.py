@@ -11,11 +11,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallymill.core.scratch import materialize, materialize_result
-from tallymill.llm.jaccard.similarity import SLACK, Similarity
+from tallymill.llm.jaccard.similarity import Similarity
 from tallymill.llm.support.batches import Columns, map_batches, sliced, small_transfers, whole_text
 from tallymill.llm.support.hashing import window_hashes
 from tallymill.llm.support.ids import with_ids
@@ -84,8 +84,9 @@ def summarise_sets(docs: DataFrame, similarity: Similarity) -> DataFrame:
 def linkable_sets(docs: DataFrame, ids: DataFrame, similarity: Similarity) -> DataFrame:
     """Of the given documents, those that share enough shingles with the others to have a link.
 
-    Each has its ``size`` and its shared ``shingles``, rarest first. Its ``anchor`` is the first
-    holder of the rarest shingle that it can't do without; near copies tend to agree on that.
+    Each has its ``size`` and its shared ``shingles``, rarest first. Two more columns guide the
+    choice of pivots. The ``anchor`` is a document that first holds many of its rarer shingles;
+    near copies tend to agree on that. Its ``oddity`` is lowest at the centre of such a group.
     """
 
     def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
@@ -99,22 +100,29 @@ def linkable_sets(docs: DataFrame, ids: DataFrame, similarity: Similarity) -> Da
         postings = _with_holders(sets.select("doc_id", F.explode("all").alias("shingle")))
         entries = F.sort_array(F.collect_list(F.struct("holders", "shingle", "first_holder")))
         shared = postings.where(F.col("holders") > 1).groupBy("doc_id").agg(entries.alias("shared"))
-        needed = F.greatest(F.ceil(F.col("size") * (similarity.threshold - SLACK)), F.lit(1))
-        return (
-            shared.join(sets.drop("all"), "doc_id")
-            .where(F.size("shared") >= needed)
-            .select(
-                "doc_id",
-                "size",
-                F.col("shared.shingle").alias("shingles"),
-                F.element_at("shared", -needed.cast("int"))["first_holder"].alias("anchor"),
-            )
-        )
+        sized = shared.join(sets.drop("all"), "doc_id")
+        linkable = sized.where(similarity.links(F.size("shared").cast("bigint"), F.col("size")))
+        shingles = F.col("shared.shingle").alias("shingles")
+        return linkable.select("doc_id", "size", shingles, _anchor(), _oddity())
 
     with small_transfers(docs.sparkSession):
         return materialize_result(docs.sparkSession, order_by_rarity)
 
 
+def _anchor() -> Column:
+    """The lower quartile of the first holders of the rarer half, which leaves boilerplate out."""
+    count = F.greatest(F.size("shared") - F.shiftright("size", 1), F.lit(1)).cast("int")
+    holders = F.sort_array(F.slice("shared.first_holder", 1, count))
+    return F.get(holders, F.shiftright(count, 2)).alias("anchor")
+
+
+def _oddity() -> Column:
+    """The mean, over a set's shingles, of one over their number of holders."""
+    private = (F.col("size") - F.size("shared")).cast("double")
+    total = F.aggregate("shared.holders", private, lambda so_far, holders: so_far + 1 / holders)
+    return (total / F.col("size")).alias("oddity")
+
+
 def _with_holders(postings: DataFrame) -> DataFrame:
     """Add each shingle's number of ``holders`` and its ``first_holder``, in one shuffle.
 
