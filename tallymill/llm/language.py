@@ -84,7 +84,12 @@ def language_of(spark: SparkSession, model: LanguageModel, text: Column | str =
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.5) -> DataFrame:
-    """The rows, unchanged, whose ``text`` has a language with a score above ``min_score``."""
+    """The rows, unchanged, whose ``text`` has a language with a score above ``min_score``.
+
+    A model that knows no language can't judge a text, and rejects only those without a letter.
+    """
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     return docs.where(language_of(docs.sparkSession, model)["score"] > min_score)
 
 

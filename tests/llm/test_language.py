@@ -63,6 +63,8 @@ def test_a_tie_goes_to_the_first_language(spark, vocabulary):
 def test_without_training_rows_everything_is_undetermined(spark, vocabulary):
     untaught = fit_language_model(documents(spark, []), vocabulary)
     assert predictions(spark, untaught, ["words"]) == [(UNDETERMINED, 0)]
+    kept = keep_identified(documents(spark, ["words", *NO_LETTERS]), untaught)
+    assert tuples(kept.select("text")) == [("words",)]
 
 
 def test_filtering_keeps_rows_as_they_are(spark, model):
