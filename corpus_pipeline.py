@@ -10,7 +10,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallymill.core.scratch import materialize_result
+from tallymill.core.scratch import materialize_result, new_folder
 from tallymill.llm.decontamination import decontaminate
 from tallymill.llm.jaccard.join import drop_near_copies
 from tallymill.llm.language import fit_language_model, keep_identified
@@ -44,9 +44,11 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return training_mix(docs).documents()
 
 
-def write_token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def write_token_ids(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, path: str | None = None
+) -> DataFrame:
     """Store every row as Huffman-coded token ids, and give its place and checksum in the store."""
-    return store_and_verify_tokens(docs)
+    return store_and_verify_tokens(docs, path)
 
 
 STAGES = [
@@ -58,9 +60,19 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the ``documents`` table, and give the result of the last."""
-    docs = read_corpus_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize_result(spark, partial(stage, spark, docs, sf_dir))
-    return docs
+def run(spark: SparkSession, sf_dir: str, token_path: str | None = None) -> DataFrame:
+    """Apply all stages to the ``documents`` table, and give the result of the last.
+
+    The token store stays at ``token_path``, by default a new folder in the shared one, which is
+    logged. The results of the earlier stages are removed.
+    """
+    token_path = token_path or new_folder(spark, "tokens")
+    *selections, store = (stage for _, stage in STAGES)
+
+    def apply_stages() -> DataFrame:
+        docs = read_corpus_table(spark, sf_dir, "documents")
+        for select in selections:
+            docs = materialize_result(spark, partial(select, spark, docs, sf_dir))
+        return store(spark, docs, sf_dir, token_path)
+
+    return materialize_result(spark, apply_stages)

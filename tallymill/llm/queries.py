@@ -1,5 +1,6 @@
 """Each corpus operator, with its production settings, over a folder of input tables."""
 
+import logging
 from collections.abc import Sequence
 from itertools import cycle
 
@@ -20,6 +21,8 @@ from tallymill.llm.tables import piece_vocabulary, read_corpus_table, word_encod
 from tallymill.llm.token_counts import token_count_of
 from tallymill.llm.token_files import token_checksums, write_token_files
 
+logger = logging.getLogger(__name__)
+
 MIN_QUALITY = 0.7
 END_ID = 1
 SHARDS = 64
@@ -108,6 +111,7 @@ def store_and_verify_tokens(docs: DataFrame, path: str | None = None) -> DataFra
     """Write a token store, by default in the shared folder, and read its checksums back."""
     path = path or new_folder(docs.sparkSession, "tokens")
     write_token_files(docs, path, word_encoder(), END_ID)
+    logger.info("The token store is at %s", path)
     return token_checksums(docs.sparkSession, path)
 
 
