@@ -64,8 +64,8 @@ def _visit_all(document: Column) -> Column:
         deeper = _let(F.transform(walk["waiting"], _open), advance)
         return F.when(F.size(walk["waiting"]) > 0, deeper).otherwise(walk)
 
-    # Each level below the root takes two brackets, so the length of the text bounds the depth.
-    levels = F.sequence(F.lit(0), F.shiftright(F.length(F.to_json(document)), 1))
+    # Each level below the root opens a bracket, so the brackets in the text bound the depth.
+    levels = F.sequence(F.lit(0), F.regexp_count(F.to_json(document), F.lit(r"[\[{]")))
     root = F.array(_node(F.lit("$"), F.array(), document))
     return F.aggregate(levels, state(root, F.array()), descend)["visited"]
 
