@@ -17,8 +17,16 @@ from pyspark.sql import functions as F
 from tallymill.core import settings
 from tallymill.core.scratch import materialize, workspace
 from tallymill.llm.lattice import Lattice, Vocabulary, pre_tokens
-from tallymill.llm.support.batches import Columns, map_batches, map_text, sliced, whole_text
+from tallymill.llm.support.batches import (
+    Columns,
+    map_batches,
+    map_text,
+    sliced,
+    small_transfers,
+    whole_text,
+)
 from tallymill.llm.support.words import Words, split_words
+from tallymill.operators.joins import fits_broadcast
 
 UNDETERMINED = "und"
 
@@ -60,7 +68,7 @@ def fit_language_model(
     The corpus is read once, and each iteration reads only its distinct words. Without any
     labelled letter the model knows no language. The model must fit into one broadcast.
     """
-    with workspace(docs.sparkSession):
+    with workspace(docs.sparkSession), small_transfers(docs.sparkSession):
         labelled = docs.where(F.col("lang").isNotNull()).select("lang", whole_text())
         counts = map_batches(labelled, _count_words, "lang string, word string, n bigint")
         counts = materialize(counts.groupBy("lang", "word").agg(F.sum("n").alias("n")))
@@ -86,11 +94,17 @@ def language_of(spark: SparkSession, model: LanguageModel, text: Column | str =
 def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.5) -> DataFrame:
     """The rows, unchanged, whose ``text`` has a language with a score above ``min_score``.
 
-    A model that knows no language can't judge a text, and rejects only those without a letter.
+    The texts are scored once, now, however often the result is read. A model that knows no
+    language can't judge a text, and rejects only those without a letter.
     """
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    return docs.where(language_of(docs.sparkSession, model)["score"] > min_score)
+    spark, key = docs.sparkSession, F.xxhash64("doc_id", "text")
+    with small_transfers(spark):
+        unidentified = docs.where(language_of(spark, model)["score"] <= min_score)
+        rejected = materialize(unidentified.select(key.alias("key")))
+    listed = F.broadcast(rejected) if fits_broadcast(rejected) else rejected
+    return docs.join(listed, key == rejected["key"], "left_anti")
 
 
 def _letter_runs(texts: pa.Array) -> Words:

@@ -75,6 +75,7 @@ def map_batches(
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for columns in compute(batch for batch in batches if batch.num_rows):
             yield record_batch(columns, result)
+        _release_memory()
 
     return rows.mapInArrow(apply, schema)
 
@@ -90,6 +91,7 @@ def map_text(
     def apply(texts: pa.Array) -> pa.Array:
         runs = slices(pc.binary_length(texts).to_numpy())
         parts = [record_batch(compute(texts[run]), result).to_struct_array() for run in runs]
+        _release_memory()
         return pa.chunked_array(parts, pa.struct(result)).combine_chunks()
 
     return apply(whole_text(text))
@@ -104,3 +106,9 @@ def make_importable(spark: SparkSession) -> None:
     paths = [path for path in environment.get("PYTHONPATH", "").split(os.pathsep) if path]
     if root not in paths:
         environment["PYTHONPATH"] = os.pathsep.join([*paths, root])
+
+
+def _release_memory() -> None:
+    """Workers outlive their tasks, and would keep what the hungriest of those ever took."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()

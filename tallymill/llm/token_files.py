@@ -25,7 +25,7 @@ from tallymill.core import settings
 from tallymill.core.literals import literal_table
 from tallymill.core.scratch import materialize, workspace
 from tallymill.llm import huffman
-from tallymill.llm.support.batches import Columns, map_batches, sliced, whole_text
+from tallymill.llm.support.batches import Columns, map_batches, sliced, small_transfers, whole_text
 from tallymill.llm.support.ragged import Ragged
 from tallymill.llm.tokenizing import TextEncoder
 
@@ -52,7 +52,7 @@ def write_token_files(
     if not 0 <= end_id < encoder.id_limit:
         raise ValueError(f"The end id must be below {encoder.id_limit}")
     spark = docs.sparkSession
-    with workspace(spark):
+    with workspace(spark), small_transfers(spark):
         tokenized = materialize(_tokenize(docs, encoder, end_id), compression="zstd")
         lengths = huffman.code_lengths(_count_ids(tokenized, encoder), max_code_bits)
         codebook = [(token_id, bits) for token_id, bits in enumerate(lengths.tolist()) if bits]

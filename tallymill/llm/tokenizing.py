@@ -13,9 +13,8 @@ from tokenizers import Tokenizer
 from tallymill.llm.support.ragged import Ragged, offsets_of
 from tallymill.llm.support.words import split_words
 
-# A worker remembers the ids of at most so many words, of at most so many characters.
-_REMEMBERED_WORDS = 600_000
-_REMEMBERED_LENGTH = 64
+# A worker remembers words and their ids until they take so many bytes.
+_REMEMBERED_BYTES = 16 << 20
 
 # The library's results are large objects, so only this many exist at a time.
 _TEXTS_PER_CALL = 1024
@@ -34,7 +33,8 @@ class TextEncoder:
     def __init__(self, path: str, by_word: bool = False):
         self._definition = Path(path).read_text(encoding="utf-8")
         self._by_word = by_word
-        self._known: dict[str, bytes] = {}
+        self._known_words = pa.array([], pa.string())
+        self._known_ids = pa.array([], pa.large_binary())
         self.id_limit = max(self._tokenizer.get_vocab().values()) + 1
         self.dtype = np.dtype("<u2" if self.id_limit <= 1 << 16 else "<u4")
         probed = self.encode(pa.array([_PROBE]))
@@ -61,14 +61,17 @@ class TextEncoder:
         return tokenizer
 
     def _encode_words(self, distinct: pa.Array) -> Ragged:
-        words = distinct.to_numpy(zero_copy_only=False).tolist()
-        packed = list(map(self._known.get, words))
-        unknown = [place for place, ids in enumerate(packed) if ids is None]
-        for place, ids in zip(unknown, self._encode_each([words[place] for place in unknown])):
-            packed[place] = ids.tobytes()
-            if len(self._known) < _REMEMBERED_WORDS and len(words[place]) <= _REMEMBERED_LENGTH:
-                self._known[words[place]] = packed[place]
-        return Ragged.from_bytes(pa.array(packed, pa.large_binary()), self.dtype)
+        places = pc.index_in(self._known_words, distinct)
+        rows = np.full(len(distinct), -1)
+        rows[places.drop_null().to_numpy()] = pc.indices_nonzero(places.is_valid()).to_numpy()
+        new_words = distinct.filter(rows < 0)
+        rows[rows < 0] = len(self._known_words) + np.arange(len(new_words))
+        new_ids = self._encode_each(new_words.to_pylist()).to_bytes()
+        ids = pa.concat_arrays([self._known_ids, new_ids])
+        if self._known_words.nbytes + new_words.nbytes + ids.nbytes <= _REMEMBERED_BYTES:
+            self._known_words = pa.concat_arrays([self._known_words, new_words])
+            self._known_ids = ids
+        return Ragged.from_bytes(ids.take(rows), self.dtype)
 
     def _encode_each(self, texts: list[str]) -> Ragged:
         rows = [
