@@ -19,6 +19,9 @@ _REMEMBERED_BYTES = 16 << 20
 # The library's results are large objects, so only this many exist at a time.
 _TEXTS_PER_CALL = 1024
 
+# Some other letters, such as İ, turn into a letter and a mark, and the mark joins the punctuation.
+_PLAIN_LETTERS = "^[A-Za-zÀ-ÖØ-öø-ÿА-я]+$"
+
 _PROBE = "Ends, (of) WORDS.\n\tDon't  count: 12.5% café "
 
 
@@ -86,7 +89,7 @@ class TextEncoder:
 def _stem_and_punctuation(words: pa.Array) -> pa.ListArray:
     """Split ``Word,`` into ``word`` and ``,``. Words of any other form stay as they are."""
     stems = pc.ascii_rtrim(words, ".,;:!?#$%&*")
-    plain = pc.utf8_is_alpha(stems)
+    plain = pc.match_substring_regex(stems, _PLAIN_LETTERS)
     content = Ragged.from_bytes(pc.if_else(plain, pc.ascii_lower(words), words))
     cuts = np.repeat(content.offsets, 2)[:-1]
     cuts[1::2] += pc.binary_length(pc.if_else(plain, stems, words)).to_numpy()

@@ -83,6 +83,11 @@ def test_encoding_by_word_equals_encoding_whole_texts(encoder, ids_of, texts):
     assert [row.tolist() for row in found] == list(map(ids_of, texts))
 
 
+def test_encoding_by_word_is_exact_for_every_letter_before_punctuation(encoder, ids_of):
+    text = " ".join(f"A{letter}!," for letter in map(chr, range(0x3000)) if letter.isalpha())
+    assert encoder.encode(pa.array([text])).values.tolist() == ids_of(text)
+
+
 def test_a_tokenizer_that_sees_spaces_encodes_whole_texts_only():
     path, text = tokenizer_file("byte_bpe_50k.json"), "Two  spaces\n"
     with pytest.raises(ValueError, match="word by word"):
