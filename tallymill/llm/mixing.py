@@ -107,7 +107,9 @@ class Mix:
 
         tasks = min(tree.shards, settings.shuffle_width(spark))
         shards = spark.range(tree.shards, numPartitions=tasks)
-        return map_batches(shards, deal, "source_no int, block bigint, shard int, slot bigint")
+        blocks = map_batches(shards, deal, "source_no int, block bigint, shard int, slot bigint")
+        # Spark would take this table for as small as the list of shards, and broadcast it.
+        return blocks.hint("merge")
 
 
 def plan_mix(
