@@ -33,15 +33,16 @@ FEWEST_MATCHES = 8
 # Wherever the replaced tokens of an overlap lie, one of these masks fits between them.
 MASKS = ("111111", "1110111", "11011011", "1101001011", "1110000111", "11010001011")
 
-_FILTER_BITS_PER_SEED = 1024
+_FILTER_BITS_PER_SEED = 256
 
-_EXCERPTS = "id bigint, first_token bigint, tokens array<bigint>, " + (
-    "seeds array<bigint>, places array<int>"
-)
+# A seed's bits in the filter are the leading ones of these rotations of it.
+_FILTER_ROTATIONS = (1, 17, 33, 49)
+
+_EXCERPTS = "id long, first_token long, tokens array<long>, seeds array<long>, places array<int>"
 
 
 class SeedFilter:
-    """A bitmap of the benchmark's seeds, which keeps nearly all other seeds out of the join.
+    """A Bloom filter of the benchmark's seeds, which keeps nearly all other seeds out of the join.
 
     Its size is bounded. A benchmark too large for it lets more seeds pass, and loses none.
     """
@@ -50,8 +51,13 @@ class SeedFilter:
         most = max(8 * settings.max_broadcast_bytes(seeds.sparkSession), 64)
         bits = min(max(_FILTER_BITS_PER_SEED * seeds.count(), 64), most).bit_length() - 1
         self._shift = np.uint64(64 - bits)
+        rotated = (
+            F.shiftleft("seed", by).bitwiseOR(F.shiftrightunsigned("seed", 64 - by))
+            for by in _FILTER_ROTATIONS
+        )
+        places = F.array(*(F.shiftrightunsigned(seed, 64 - bits) for seed in rotated))
         words = (
-            seeds.select(F.shiftrightunsigned("seed", 64 - bits).alias("bit"))
+            seeds.select(F.explode(places).alias("bit"))
             .groupBy(F.shiftright("bit", 6).alias("word"))
             .agg(F.expr("bit_or(shiftleft(1L, int(bit & 63)))").alias("bits"))
             .toArrow()
@@ -60,14 +66,21 @@ class SeedFilter:
         bitmap[words["word"].to_numpy()] = words["bits"].to_numpy()
         self._bitmap = bitmap.view(np.uint8)
 
-    def may_hold(self, seeds: np.ndarray) -> np.ndarray:
-        """For each seed, whether the benchmark might have it."""
-        bits = (seeds >> self._shift).view(np.int64)
+    def passing(self, seeds: np.ndarray) -> np.ndarray:
+        """The positions of the seeds that the benchmark might have."""
+        positions = np.flatnonzero(self._is_set(seeds, _FILTER_ROTATIONS[0]))
+        for rotation in _FILTER_ROTATIONS[1:]:
+            positions = positions[self._is_set(seeds[positions], rotation)]
+        return positions
+
+    def _is_set(self, seeds: np.ndarray, rotation: int) -> np.ndarray:
+        rotated = seeds << np.uint64(rotation) | seeds >> np.uint64(64 - rotation)
+        bits = (rotated >> self._shift).view(np.int64)
         return (self._bitmap.take(bits >> 3) >> (bits & 7).astype(np.uint8) & 1).view(bool)
 
 
 def find_overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """Each alignment in which a document's whole ``text`` overlaps that of a benchmark item.
+    """Each stretch of a document's whole ``text`` that overlaps the text of a benchmark item.
 
     Gives ``doc_id``, ``item_id``, the document's ``first_token`` and ``last_token`` of the overlap
     (from 0), the ``matched_tokens`` between them, and the item's ``item_tokens``. Null and short
@@ -139,8 +152,7 @@ def _spaced_seeds(tokens: Ragged, seed_filter: SeedFilter | None) -> list[np.nda
     found = []
     for mask in MASKS:
         hashes = window_hashes(tokens.values, [i for i, mark in enumerate(mask) if mark == "1"])
-        passed = seed_filter.may_hold(hashes) if seed_filter else np.ones(len(hashes), bool)
-        positions = np.flatnonzero(passed)
+        positions = seed_filter.passing(hashes) if seed_filter else np.arange(len(hashes))
         rows = np.searchsorted(tokens.offsets, positions, side="right") - 1
         inside = positions + len(mask) <= tokens.offsets[rows + 1]
         found.append((rows[inside], positions[inside], hashes[positions[inside]]))
