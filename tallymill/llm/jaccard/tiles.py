@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallymill.core import settings
 from tallymill.core.scratch import materialize
 from tallymill.llm.components import spanning_stars
 from tallymill.llm.jaccard.similarity import Similarity
@@ -21,15 +22,19 @@ _LINKS = "left bigint, right bigint"
 _SHINGLES_PER_BLOCK = 500_000
 _SHINGLES_PER_PRODUCT = 4096
 
+# Blocks shrink until there are so many tiles for each task, but not below this share of their size.
+_TILES_PER_TASK = 2
+_SMALLEST_BLOCK = 1 / 24
+
 
 def join_regions(
     members: DataFrame, sets: DataFrame, similarity: Similarity, block_size: int, all_links: bool
 ) -> DataFrame:
     """Links between the labels of rows of ``region``, ``doc_id`` and ``label``.
 
-    A region is cut into blocks of about ``block_size`` documents, fewer if they are long, and a
-    tile compares two blocks. Unless ``all_links`` are wanted, a tile gives just enough links to
-    connect the same labels.
+    A region is cut into blocks of about ``block_size`` documents, fewer if they are long or tasks
+    would be idle, and a tile compares two blocks. Unless ``all_links`` are wanted, a tile gives
+    just enough links to connect the same labels.
     """
     make_importable(members.sparkSession)
     schema = arrow_schema(_LINKS)
@@ -80,16 +85,19 @@ def _place_in_tiles(members: DataFrame) -> DataFrame:
     The members with a region's main label fill the last blocks, which needn't meet each other.
     """
     label_loads = members.groupBy("region", "label").agg(F.sum("load").alias("load"))
-    main_load = F.max("load")
     regions = label_loads.groupBy("region").agg(
         F.count("*").alias("labels"),
         F.max_by("label", F.struct("load", "label")).alias("main_label"),
-        F.ceil(main_load).alias("main_blocks"),
-        F.ceil(F.sum("load") - main_load).alias("open_blocks"),
+        F.max("load").alias("main_load"),
+        F.sum("load").alias("region_load"),
     )
     regions = materialize(regions.where(F.col("labels") > 1))
+    (full_tiles,) = regions.agg(F.sum(F.pow("region_load", 2) / 2)).first()
+    wanted_tiles = _TILES_PER_TASK * settings.shuffle_width(members.sparkSession)
+    block_load = min(max(((full_tiles or 0) / wanted_tiles) ** 0.5, _SMALLEST_BLOCK), 1)
 
-    open_blocks, main_blocks = F.col("open_blocks"), F.col("main_blocks")
+    main_blocks = F.ceil(F.col("main_load") / block_load)
+    open_blocks = F.ceil((F.col("region_load") - F.col("main_load")) / block_load)
     is_main, spread = F.col("label") == F.col("main_label"), F.xxhash64("doc_id")
     block = F.when(is_main, open_blocks + F.pmod(spread, main_blocks))
     partners = F.when(is_main, open_blocks).otherwise(open_blocks + main_blocks)
