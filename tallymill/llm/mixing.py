@@ -8,6 +8,7 @@ out. Planning moves only ids and sizes, and a large source is spread over all ta
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -121,13 +122,15 @@ def plan_mix(
     block_words: int = 1024,
     seed: int = 0,
     max_sources: int = 1_000_000,
+    max_shard_words: int = 1 << 25,
 ) -> Mix:
     """Plan a mix of ``scale`` times the words of ``docs``, shared among sources by weight.
 
     ``weights`` maps each ``source`` to its weight, 0 if it is missing, or makes that mapping from
     the sources in code point order. Null is a source, and comes last. See `share_targets` for
     ``max_epochs``. The plan depends on the rows and arguments only, not on their partitioning.
-    Choose ``shards`` so that one is a task's worth of text.
+    One task shuffles a shard, so a large mix gets as many more than ``shards`` as keep each
+    within ``max_shard_words``.
 
     A null or blank text has size 0 and is never taken. Rows without a ``doc_id`` are left out,
     and of rows that share one, one counts. An empty table gives an empty mix. One row per source
@@ -146,7 +149,9 @@ def plan_mix(
     ]
     sources = literal_table(docs.sparkSession, rows, _SOURCES)
     numbered = lookup(measured, sources.select("source", "source_no"), ["source"], "inner")
-    tree = SplittingTree(-(-np.array(words, np.int64) // block_words), shards, seed)
+    quotas = -(-np.array(words, np.int64) // block_words)
+    needed_shards = ceil(quotas.sum() / max(max_shard_words // block_words, 1))
+    tree = SplittingTree(quotas, max(shards, needed_shards), seed)
     return Mix(docs, sources, materialize(_line_up(numbered, seed)), tree, block_words)
 
 

@@ -94,6 +94,14 @@ def test_whole_documents_come_unchanged_and_near_their_targets(spark):
     assert mix.usage().count() == len(ROWS) + len(NO_WORDS)
 
 
+def test_a_larger_mix_gets_more_shards_and_takes_the_same_words(spark):
+    docs = documents(spark, ROWS)
+    mix = plan_mix(docs, WEIGHTS, 0.9, max_epochs=2, shards=5, block_words=16, max_shard_words=100)
+    words = [total for _, total in tuples(mix.spans().groupBy("shard").sum("n_words"))]
+    assert len(words) == mix.tree.shards > 5 and max(words) <= 100
+    assert_same_rows(mix.usage(), small_mix(docs).usage())
+
+
 def test_an_empty_table_gives_an_empty_mix(spark):
     mix = small_mix(documents(spark, []))
     assert mix.usage().count() == mix.documents().count() == 0
