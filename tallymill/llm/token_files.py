@@ -15,6 +15,7 @@ partial file behind:
 import zlib
 from collections.abc import Callable, Iterator
 from itertools import accumulate
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +35,9 @@ _CODED = "doc_id bigint, shard int, n_tokens bigint, content binary, checkpoints
 _DOCUMENTS = f"{_CODED}, start_in_shard bigint"
 _SHARDS = "shard int, shard_start bigint"
 
+# So many sampled ids for each shard even the shards out to within about a tenth.
+_SAMPLED_PER_SHARD = 100
+
 
 def write_token_files(
     docs: DataFrame,
@@ -42,23 +46,29 @@ def write_token_files(
     end_id: int,
     shards: int | None = None,
     max_code_bits: int = 18,
+    shard_bytes: int = 256 << 20,
 ) -> None:
     """Encode each whole ``text``, append ``end_id``, and store the ids in a new folder.
 
     A null text is empty and so holds just the end id. Rows that share a ``doc_id`` are all
     stored, side by side, and those without one come first. An empty table gives an empty store.
-    By default there are as many shards as shuffle partitions.
+
+    By default there are as many shards as shuffle partitions, or as many more as keep the mean
+    shard within ``shard_bytes``. An id with too many rows for one task fills several shards.
     """
     if not 0 <= end_id < encoder.id_limit:
         raise ValueError(f"The end id must be below {encoder.id_limit}")
     spark = docs.sparkSession
     with workspace(spark), small_transfers(spark):
         tokenized = materialize(_tokenize(docs, encoder, end_id), compression="zstd")
-        lengths = huffman.code_lengths(_count_ids(tokenized, encoder), max_code_bits)
+        counts = _count_ids(tokenized, encoder)
+        lengths = huffman.code_lengths(counts, max_code_bits)
         codebook = [(token_id, bits) for token_id, bits in enumerate(lengths.tolist()) if bits]
         literal_table(spark, codebook, _CODEBOOK).coalesce(1).write.parquet(f"{path}/codebook")
 
-        bounds = _shard_bounds(tokenized, shards or settings.shuffle_width(spark))
+        coded_bytes = counts @ lengths / 8
+        shards = shards or max(settings.shuffle_width(spark), ceil(coded_bytes / shard_bytes))
+        bounds = _shard_bounds(tokenized, shards)
         coded = _compress(tokenized, encoder.dtype, lengths, bounds)
         _in_order(coded, len(bounds) + 1).write.parquet(f"{path}/documents")
 
@@ -113,10 +123,24 @@ def _count_ids(tokenized: DataFrame, encoder: TextEncoder) -> np.ndarray:
 
 
 def _shard_bounds(tokenized: DataFrame, shards: int) -> np.ndarray:
-    """The last id of each shard but the last. Being estimates, they affect only the balance."""
-    fractions = [number / shards for number in range(1, shards + 1)]
-    quantiles = F.percentile_approx("doc_id", fractions, max(10_000, 10 * shards))
-    return np.unique(np.array(tokenized.select(quantiles).first()[0] or [], np.int64))[:-1]
+    """The last id of each shard but the last; a hot id ends all the shards that it fills.
+
+    The bounds come from about `_SAMPLED_PER_SHARD` ids a shard, and affect only the balance.
+    """
+    documents = tokenized.count()
+    fraction = min(_SAMPLED_PER_SHARD * shards / max(documents, 1), 1.0)
+    sample = np.sort(_sort_keys(tokenized.select("doc_id").sample(fraction, seed=0).toArrow()[0]))
+    shards = min(shards, len(sample))
+    if shards < 2:
+        return sample[:0]
+    quantiles = sample[np.arange(1, shards) * len(sample) // shards - 1]
+    ids, repeats = np.unique(quantiles, return_counts=True)
+    is_hot = repeats * documents / shards > settings.min_hot_rows(tokenized.sparkSession)
+    return np.repeat(ids, np.where(is_hot, repeats, 1))
+
+
+def _sort_keys(doc_ids: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    return doc_ids.fill_null(np.iinfo(np.int64).min).to_numpy()
 
 
 def _compress(
@@ -129,10 +153,14 @@ def _compress(
         for batch in sliced(batches, "ids"):
             ids, doc_ids = Ragged.from_bytes(batch["ids"], dtype), batch["doc_id"]
             contents, checkpoints = code.encode(ids)
-            shard = np.searchsorted(bounds, doc_ids.fill_null(np.iinfo(np.int64).min).to_numpy())
+            keys = _sort_keys(doc_ids)
+            first, end = (np.searchsorted(bounds, keys, side) for side in ("left", "right"))
+            shard = first + batch["salt"].to_numpy() % np.maximum(end - first, 1)
             yield doc_ids, shard, ids.lengths, contents.to_bytes(), checkpoints.to_lists()
 
-    return map_batches(tokenized, compress, _CODED)
+    # A row's place in the stored table separates equal rows, and is the same on a repeated task.
+    salt = F.xxhash64("_metadata.file_name", "_metadata.row_index")
+    return map_batches(tokenized.withColumn("salt", salt), compress, _CODED)
 
 
 def _in_order(coded: DataFrame, shards: int) -> DataFrame:

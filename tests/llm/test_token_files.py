@@ -113,6 +113,22 @@ def test_a_store_gives_back_every_id_in_order(spark, encoder, ids_of, tmp_path):
     assert sum(map(len, in_files["content"].to_pylist())) < sum(map(len, expected))
 
 
+@pytest.mark.parametrize("hot_id", [None, 300])
+def test_shards_stay_small_when_a_third_of_the_rows_are_one_row(
+    spark, encoder, ids_of, tmp_path, low_limits, hot_id
+):
+    rows = [(hot_id, "again")] * 300 + [(i, f"text {i}") for i in range(601) if i != 300]
+    write_token_files(documents(spark, rows), str(tmp_path), encoder, end_id=1, shard_bytes=80)
+
+    rows.sort(key=lambda row: -1 if row[0] is None else row[0])
+    expected = [[*ids_of(text), 1] for _, text in rows]
+    starts = accumulate(map(len, expected), initial=0)
+    stored = sorted(tuples(read_token_files(spark, str(tmp_path))), key=lambda row: row[1])
+    assert stored == [(row[0], at, len(ids), ids) for row, at, ids in zip(rows, starts, expected)]
+    sizes = [pq.read_metadata(path).num_rows for path in (tmp_path / "documents").glob("*.parquet")]
+    assert len(sizes) > 16 and max(sizes) < 100
+
+
 def test_an_empty_table_gives_an_empty_store(spark, encoder, tmp_path):
     write_token_files(documents(spark, []), str(tmp_path), encoder, end_id=1)
     assert read_token_files(spark, str(tmp_path)).count() == 0
