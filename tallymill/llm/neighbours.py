@@ -95,12 +95,13 @@ def nearest_neighbours(
     """The ``k`` nearest rows found for each query, other than the row with the query's own id.
 
     Gives ``query_id``, ``rank`` from 1, ``vec_id`` and the exact distance as ``score``; ties go
-    to the smaller id. Every row is indexed. A query whose probes find fewer than ``k`` rows is
-    searched exhaustively, as all are with the family `EXHAUSTIVE`.
+    to the smaller id. Every vector is indexed, under all of its ids that can win such a tie. A
+    query whose probes find fewer than ``k`` rows is searched exhaustively, as all are with the
+    family `EXHAUSTIVE`.
     """
 
     def search() -> DataFrame:
-        indexed, asked = _usable(rows), _usable(queries)
+        indexed, asked = _first_copies(_usable(rows), k + 1), _usable(queries)
         found = materialize(_search(indexed, asked, family, k, numbers_per_group))
         served = found.where(F.col("rank") == k).select("query_id")
         short = materialize(without_ids(asked, served.toDF("vec_id")))
@@ -127,6 +128,20 @@ def _usable(rows: DataFrame) -> DataFrame:
     return one_row_per_id(vectors, "vec_id").where(usable)
 
 
+def _first_copies(rows: DataFrame, count: int) -> DataFrame:
+    """Of rows with equal vectors, those with the ``count`` smallest ids.
+
+    Equal vectors share all buckets and all distances, so the later ones lose every tie. Without
+    them a large group of copies isn't compared with each query in it, and the result is the same.
+    """
+    halves = {f"hash{seed}": F.xxhash64(F.lit(seed), "embedding") for seed in range(2)}
+    hashed, keys = rows.withColumns(halves), list(halves)
+    firsts = top_rows_per_key(hashed.select(*keys, "vec_id"), keys, ["vec_id"], count)
+    last = firsts.where(F.col("position") == count).select(*keys, F.col("vec_id").alias("last_id"))
+    marked = lookup(hashed, materialize(last), keys)
+    return marked.where(F.col("vec_id") <= F.coalesce("last_id", "vec_id")).select(*rows.columns)
+
+
 def _search(
     rows: DataFrame, queries: DataFrame, family: StableHash, k: int, numbers_per_group: int
 ) -> DataFrame:

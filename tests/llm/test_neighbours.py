@@ -2,11 +2,13 @@
 
 import math
 from itertools import product
+from unittest.mock import patch
 
 import numpy as np
 import pytest
 
 from tallymill.core.literals import literal_table
+from tallymill.llm import neighbours
 from tallymill.llm.neighbours import fit_hash, measure_recall, nearest_neighbours
 from tallymill.llm.queries import embedding_neighbours
 from tallymill.llm.stable_hashing import EXHAUSTIVE, StableHash, likely_crossings
@@ -70,6 +72,22 @@ def test_clustered_vectors_need_few_candidates_and_any_number_of_groups(spark):
     assert_same_rows(nearest_neighbours(rows, queries, family, numbers_per_group=400), found)
 
 
+def test_a_large_group_of_copies_is_searched_through_its_first_ids(spark):
+    points = np.random.default_rng(2).normal(size=(900, 7))
+    points[::3] = points[0]
+    vectors, query_ids = dict(enumerate(points.tolist())), [0, 1, 30, 33, 897]
+    rows, searched, search = embeddings(spark, vectors.items()), [], neighbours._search
+
+    def counting(indexed, *others):
+        searched.append(indexed.count())
+        return search(indexed, *others)
+
+    with patch.object(neighbours, "_search", counting):
+        found = tuples(nearest_neighbours(rows, rows[rows.vec_id.isin(query_ids)], EXHAUSTIVE))
+    assert sorted(row[:3] for row in found) == [row[:3] for row in brute_force(vectors, query_ids)]
+    assert searched == [600 + 11]
+
+
 def test_odd_vectors_take_no_part_and_starved_queries_get_all_candidates(spark):
     vectors = {0: [1.0, 0.0], 1: [0.0, 1.0], 2: [0.0, -1.0], 3: [1.0, 0.0], 4: [1e30, -5.0]}
     unusable = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [1.0, -math.inf]]
