@@ -37,6 +37,18 @@ class SimilarPairs(NamedTuple):
     members: DataFrame
     links: DataFrame
 
+    def link_counts(self) -> DataFrame:
+        """Each ``doc_id`` with ``n_links``, the number of other documents that it links with.
+
+        Copies are counted by the size of their group, and never paired up.
+        """
+        copies = materialize(self.members.groupBy("set_id").agg(F.count("*").alias("copies")))
+        both_ways = self.links.union(self.links.select("other_set_id", "set_id"))
+        linked = lookup(both_ways, copies.toDF("other_set_id", "copies"), ["other_set_id"], "inner")
+        reached = copies.union(linked.select("set_id", "copies"))
+        counts = materialize(reached.groupBy("set_id").agg((F.sum("copies") - 1).alias("n_links")))
+        return lookup(self.members, counts, ["set_id"]).select("doc_id", "n_links")
+
 
 def similar_pairs(
     docs: DataFrame, similarity: Similarity = Similarity(), leaf_size: int = LEAF_SIZE
