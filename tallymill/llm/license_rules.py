@@ -4,6 +4,7 @@ Patterns apply to normalised sentences: lower case, ``license`` spelt so, versio
 ``version 2.0``, and single spaces in place of all punctuation and comment markers.
 """
 
+import re
 from typing import NamedTuple
 
 # Every known sentence holds one of these words, so text without them needn't be looked at.
@@ -42,6 +43,17 @@ def _creative_commons(terms: tuple[str, ...], version: str) -> str:
     return f"{_UNDER}(?:{short}|{written_out}) (?:license )?{_version(version)}"
 
 
+def tag_wording(identifier: str) -> str:
+    """The normal form of an identifier in an SPDX tag. As one word, it can't match in part."""
+    return "spdx " + identifier.lower().replace("+", "-or-later").replace("-", "")
+
+
+def _tag(identifier: str) -> str:
+    """Older tags leave out the ``-only``."""
+    spellings = sorted({identifier, identifier.removesuffix("-only")})
+    return "|".join(re.escape(tag_wording(spelling)) for spelling in spellings)
+
+
 _GNU_GRANTS = {
     f"{family}-{version}": f"{_UNDER}{_GNU[family]} {_PUBLISHED}{_version(version)}"
     for family, versions in _GNU_VERSIONS.items()
@@ -70,6 +82,12 @@ _GRANTS = {
     },
 }
 
+# Licences that an SPDX tag may name.
+_TAGGED = (
+    *("BSD-4-Clause", "MIT-0", "Zlib", *_GRANTS),
+    *(f"{name}-{scope}" for name in _GNU_GRANTS for scope in ("only", "or-later")),
+)
+
 # Sentence identifiers, each with the wording that gives such a sentence away.
 SENTENCES = {
     "copyright": r"copyright (?:c |copyright )?\d{4}",
@@ -91,6 +109,7 @@ SENTENCES = {
     "zlib-origin": "the origin of this software must not be misrepresented",
     "apache-compliance": "may not use this file except in compliance with the license",
     **{f"grant-{name}": pattern for name, pattern in (_GNU_GRANTS | _GRANTS).items()},
+    **{f"tag-{name}": _tag(name) for name in _TAGGED},
 }
 
 
@@ -120,5 +139,6 @@ RULES = (
     *(Rule(f"{name}-or-later", (f"grant-{name}", "or-later")) for name in _GNU_GRANTS),
     *(Rule(f"{name}-only", (f"grant-{name}",)) for name in _GNU_GRANTS),
     *(Rule(name, (f"grant-{name}",)) for name in _GRANTS),
+    *(Rule(name, (*_HEADER, f"tag-{name}", *_HEADER)) for name in _TAGGED),
     Rule("LicenseRef-All-Rights-Reserved", ("copyright?", "all-rights-reserved")),
 )

@@ -14,7 +14,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
 
-from tallymill.llm.license_rules import CUES, RULES, SENTENCES, Rule
+from tallymill.llm.license_rules import CUES, RULES, SENTENCES, Rule, tag_wording
 from tallymill.llm.support.batches import Columns, map_text
 
 UNKNOWN = "unknown"
@@ -27,11 +27,16 @@ _SCHEMA = (
 # A sentence ends at its closing mark or at a blank line, but may be wrapped over several lines.
 _SENTENCE_END = re.compile(r"[.!?](?<!\b[vV]\.)(?<!\bver\.)(?=\s|$)|\n[^\w\n]*\n")
 
+# An SPDX tag names one licence, or several joined by operators.
+_TAG_OPERATOR = re.compile(r"[ \t)]+(?:or|and|with)[ \t(]+")
+_TAG = rf"spdx-license-identifier:[ \t(]*([\w.+-]+(?:{_TAG_OPERATOR.pattern}[\w.+-]+)*)"
+
 _REWRITES = [
     (re.compile(pattern), replacement)
     for pattern, replacement in (
         ("©", " copyright "),
         ("licenc", "licens"),
+        (_TAG, lambda tag: " ".join(map(tag_wording, _TAG_OPERATOR.split(tag[1])))),
         (r"n['’]t\b", " not"),
         (r"(?:\b|(?<=gpl))v(?:er)?\.?\s*(?=\d)", " version "),
         (r"(?:[^\w.]|_|(?<!\d)\.|\.(?!\d))+", " "),

@@ -47,6 +47,13 @@ STATEMENTS = {
     "RELEASED   UNDER THE\nMIT LICENCE | and available under LGPLv2.1": ["LGPL-2.1-only", "MIT"],
     "This file is subject to the terms of the Mozilla Public License, v. 2.0.": ["MPL-2.0"],
     "Licensed under a Creative Commons Attribution-ShareAlike 3.0 License.": ["CC-BY-SA-3.0"],
+    "// SPDX-License-Identifier: MIT\nint zlib or isc;": ["MIT"],
+    "<!-- SPDX-License-Identifier: MIT-0 -->": ["MIT-0"],
+    "# Copyright 2020 Example Widgets. All rights reserved.\n"
+    "# SPDX-License-Identifier: Apache-2.0 WITH LLVM-exception": ["Apache-2.0"],
+    "/* SPDX-License-Identifier: (GPL-2.0+ OR CC0-1.0) */": ["CC0-1.0", "GPL-2.0-or-later"],
+    "SPDX-License-Identifier: LGPL-2.1 AND GPL-3.0-only.": ["GPL-3.0-only", "LGPL-2.1-only"],
+    "SPDX-License-Identifier: BSD-3-Clause-Clear": [],
     "This is not released under the MIT License. It isn't licensed under GPLv3.": [],
     "Licensed under the Apache License, Version 2.1.": [],
     "She went to MIT with a driving licence.": [],
