@@ -49,9 +49,9 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     return scored.withColumn("predicted", (F.col("score") >= MIN_QUALITY).cast("int"))
 
 
-def stored_token_ids(spark: SparkSession, folder: str) -> DataFrame:
+def stored_token_ids(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
     """Store all documents as coded token ids, and give each one's place and checksum from there."""
-    return store_and_verify_tokens(read_corpus_table(spark, folder, "documents"))
+    return store_and_verify_tokens(read_corpus_table(spark, folder, "documents"), path)
 
 
 def embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:
@@ -84,10 +84,10 @@ def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
     return docs.select("doc_id", counts).select("doc_id", "counts.*")
 
 
-def document_shards(spark: SparkSession, folder: str) -> DataFrame:
+def document_shards(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
     """Store all documents in 64 shards, and give each one's shard, slot and size from there."""
     docs = read_corpus_table(spark, folder, "documents")
-    stored = write_shards(docs, new_folder(spark, "shards"), range(SHARDS))
+    stored = write_shards(docs, path or new_folder(spark, "shards"), range(SHARDS))
     size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint")
     return stored.select("doc_id", "shard", "slot", size.alias("n_bytes"))
 
