@@ -34,6 +34,7 @@ _ROUTED = "group bigint, vec_id bigint, embedding array<double>, buckets array<b
 _FOUND = "query_id bigint, vec_id bigint, score double"
 
 _VECTORS_PER_STEP = 256
+_NUMBERS_IN_CACHE = 1 << 14
 _WIDTH_STEP = 1.1
 
 
@@ -218,11 +219,28 @@ def _rank(indexed: pa.Table, asked: pa.Table, k: int) -> Iterator[Columns]:
             is_candidate[members[ranges(starts, ends - starts)]] = True
             candidates = np.flatnonzero(is_candidate)
             candidates = candidates[ids[candidates] != query_id]
-            distances = np.sqrt(np.square(vectors[candidates] - query).sum(axis=1))
-            best = np.argsort(distances, kind="stable")[:k]
+            distances = _distances(vectors, candidates, query)
+            best = _smallest(distances, k)
             yield [np.full(len(best), query_id), ids[candidates[best]], distances[best]]
 
 
+def _distances(vectors: np.ndarray, candidates: np.ndarray, query: np.ndarray) -> np.ndarray:
+    """Each candidate's exact distance, worked out in steps that stay in the processor's cache."""
+    squares, step = np.empty(len(candidates)), max(_NUMBERS_IN_CACHE // len(query), 1)
+    for start in range(0, len(candidates), step):
+        gaps = vectors.take(candidates[start : start + step], axis=0)
+        gaps -= query
+        np.einsum("ij,ij->i", gaps, gaps, out=squares[start : start + step])
+    return np.sqrt(squares)
+
+
+def _smallest(values: np.ndarray, k: int) -> np.ndarray:
+    """The places of the ``k`` smallest values in rising order, ties to the earlier place."""
+    bound = np.partition(values, k - 1)[k - 1] if len(values) > k else np.inf
+    contenders = np.flatnonzero(values <= bound)
+    return contenders[np.argsort(values[contenders], kind="stable")[:k]]
+
+
 def _by_length(rows: pa.Table | pa.RecordBatch) -> dict:
     lengths = pc.list_value_length(rows["embedding"]).to_numpy()
     return {length: rows.filter(lengths == length) for length in np.unique(lengths)}
