@@ -1,6 +1,7 @@
 """A Parquet catalog table whose rows can be replaced at one stroke, to erase or to compact."""
 
 import logging
+import math
 import re
 import uuid
 from collections.abc import Mapping
@@ -11,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.core.filesystem import OwnedFolders, list_names
+from tallymill.core.settings import overridden
 from tallymill.sources.catalog import CatalogTable
 
 logger = logging.getLogger(__name__)
@@ -23,6 +25,9 @@ _ADOPTED = "_adopted"
 # Rows compress better in larger files, so the first guess at the number of files may be off.
 _COMPACTION_ATTEMPTS = 4
 
+# Compaction splits the files of more than this many times the target, and merges the others.
+_SPLIT_ABOVE = 1.5
+
 
 class FileStatistics(NamedTuple):
     """What a table holds, and the bytes of its second smallest and its largest data file."""
@@ -95,7 +100,7 @@ class RewritableTable:
 
     def statistics(self) -> FileStatistics:
         """Count the rows and measure the files that hold any."""
-        files = self.read().groupBy("_metadata.file_path", "_metadata.file_size").count()
+        files = self._files()
         smallest_two = files.select("file_size").orderBy("file_size").take(2)
         records, count, size, largest = files.agg(
             F.sum("count"), F.count("*"), F.sum("file_size"), F.max("file_size")
@@ -104,18 +109,39 @@ class RewritableTable:
         return FileStatistics(records or 0, count, size or 0, second_smallest, largest)
 
     def compact(self, target_bytes: int = TARGET_FILE_BYTES) -> tuple[FileStatistics, ...]:
-        """Deal the rows into even files of about the target size, unless the files suit it.
+        """Rewrite the rows into files of about the target size, unless the files suit it.
 
         Gives the statistics before and after.
         """
         before = now = self.statistics()
-        for _ in range(_COMPACTION_ATTEMPTS):
+        for attempt in range(_COMPACTION_ATTEMPTS):
             if now.suit(target_bytes):
                 break
-            self.rewrite(self.read().repartition(max(round(now.bytes / target_bytes), 1)))
+            self._repack(target_bytes, small_row_groups=attempt > 0)
             now = self.statistics()
         return before, now
 
+    def _repack(self, target_bytes: int, small_row_groups: bool) -> None:
+        """Let each task read about the target size of stored bytes, and write them as one file.
+
+        This avoids a shuffle, where rows may take any multiple of their stored size. But a scan
+        can split a file only between row groups. Unless an earlier pass made those small, the
+        rows of oversized files are dealt by their size as text, for the next pass to merge.
+        """
+        limit, rows = _SPLIT_ABOVE * target_bytes, self.read()
+        size, is_oversized = F.col("file_size"), F.col("_metadata.file_size") > limit
+        sizes = self._files().agg(F.max(F.when(size <= limit, size)), F.count_if(size > limit))
+        largest_whole, to_split = sizes.first()
+        if to_split and not small_row_groups:
+            whole, oversized = rows.where(~is_oversized), rows.where(is_oversized)
+            (text_bytes,) = oversized.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()
+            rows = whole.union(oversized.repartition(math.ceil(text_bytes / target_bytes)))
+        with overridden(self._table.spark, _tasks_of(max(target_bytes, largest_whole or 0))):
+            self.rewrite(rows)
+
+    def _files(self) -> DataFrame:
+        return self.read().groupBy("_metadata.file_path", "_metadata.file_size").count()
+
     def _generations(self) -> list[str]:
         names = list_names(self._table.spark, self._folder)
         return [f"{self._folder}/{name}" for name in names if _GENERATION.fullmatch(name)]
@@ -130,3 +156,14 @@ class RewritableTable:
         """Mark a generation as complete and in use, for a catalog that ends with its session."""
         OwnedFolders(self._table.spark).create(f"{generation}/{_ADOPTED}")
         return generation
+
+
+def _tasks_of(task_bytes: int) -> dict[str, str]:
+    """Settings that fill each scan task up to this size, and let it write several row groups."""
+    return {
+        "spark.sql.files.maxPartitionBytes": str(math.ceil(task_bytes)),
+        "spark.sql.files.openCostInBytes": "0",
+        "spark.sql.files.minPartitionNum": "1",
+        "spark.sql.files.maxPartitionNum": str(2**31 - 1),
+        "parquet.block.size": str(math.ceil(min(task_bytes, TARGET_FILE_BYTES) / 4)),
+    }

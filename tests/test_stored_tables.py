@@ -5,8 +5,10 @@ from unittest.mock import patch
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tallymill.core.literals import literal_table
+from tallymill.core.settings import overridden
 from tallymill.plans.profiles import queries, sql
 from tallymill.plans.profiles.documents import profile_fields
 from tallymill.plans.profiles.maintenance import append_history, erase_closed_profiles
@@ -23,6 +25,7 @@ from tallymill.sources.datasets import SCHEMAS, read_table
 from tallymill.sources.rewritable import RewritableTable
 from tests.support.compare import assert_matches_sql, assert_same_rows, tuples
 from tests.support.failures import Stopped, rows_committed, stop_after_commits
+from tests.support.spark import plan_of, task_sizes
 
 OCTOBER, NOVEMBER, DECEMBER = date(2024, 10, 5), date(2024, 11, 5), date(2024, 12, 5)
 
@@ -225,6 +228,66 @@ def test_compaction_keeps_the_table_and_meets_the_target(spark, sample_folder, t
     assert in_new_catalog.read().select("doc_no").distinct().count() == before.records + 1
 
 
+def table_of_files(spark, folder, rows_per_file, padding=0):
+    """A table with one file per number of rows. The padding compresses to almost nothing."""
+    table, first = history_table(spark, folder), 0
+    table.create("id bigint, properties variant")
+    text = F.concat(F.sha2(F.col("id").cast("string"), 256), F.lit("x" * padding))
+    for rows in rows_per_file:
+        ids = spark.range(first, first + rows, numPartitions=1)
+        table.append(ids.withColumn("properties", text.cast("variant")))
+        first += rows
+    return table
+
+
+def stored_documents(table):
+    return sorted(tuples(table.read().select("id", F.md5(F.to_json("properties")))))
+
+
+@pytest.mark.parametrize("rows_per_file", [[200] * 12, [6000], [6000, 30, 30]])
+def test_compaction_shuffles_no_more_than_the_target_to_a_task(spark, tmp_path, rows_per_file):
+    padding, target = 1000, 80_000
+    table = table_of_files(spark, tmp_path, rows_per_file, padding)
+    documents, rewrite, shuffled = stored_documents(table), table.rewrite, [0]
+
+    def measure_and_rewrite(rows):
+        if "Exchange" in plan_of(rows):
+            shuffled.append(max(task_sizes(rows)) * padding)
+        rewrite(rows)
+
+    with patch.object(table, "rewrite", measure_and_rewrite):
+        before, after = table.compact(target)
+    assert max(shuffled) <= target
+    assert after.suit(target) and not before.suit(target)
+    assert stored_documents(table) == documents
+
+
+def test_compaction_merges_uneven_files_whatever_the_scan_settings(spark, tmp_path):
+    table, target = table_of_files(spark, tmp_path, [2000, 2000, 2900, 900, 0, 5, 5, 5]), 60_000
+    documents = stored_documents(table)
+    scan = {"spark.sql.files.maxPartitionBytes": "4k", "spark.sql.files.maxPartitionNum": "1"}
+    with overridden(spark, scan):
+        before, after = table.compact(target)
+        assert {name: spark.conf.get(name) for name in scan} == scan
+    assert after.suit(target) and not before.suit(target)
+    assert stored_documents(table) == documents
+
+
+def test_compaction_splits_a_file_that_came_out_larger_than_its_parts(spark, tmp_path):
+    table, target = history_table(spark, tmp_path), 60_000
+    table.create("id bigint, properties variant")
+    text = F.sha2((F.col("id") % 100).cast("string"), 512).cast("variant")
+    for first in (0, 2000, 4000):
+        table.append(spark.range(first, first + 2000, 1, 1).withColumn("properties", text))
+    documents = stored_documents(table)
+    # From here on, the writer no longer finds the repeats.
+    writer = {"parquet.enable.dictionary": "false", "parquet.page.row.count.limit": "100"}
+    with overridden(spark, writer):
+        before, after = table.compact(target)
+    assert before.bytes < target and after.bytes > 2 * target and after.suit(target)
+    assert stored_documents(table) == documents
+
+
 def test_the_compacted_history_holds_every_document_in_one_file(spark, folder):
     compacted = queries.profile_table_compact(spark, folder)
     assert_matches_sql(compacted.drop("data_file", "file_bytes"), folder, sql.PROFILE_HISTORY)
