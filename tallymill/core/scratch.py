@@ -109,6 +109,21 @@ def materialize_result(spark: SparkSession, job: Callable[[], DataFrame]) -> Dat
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def materialize_by_key(spark: SparkSession, job: Callable[[], DataFrame], key: str) -> DataFrame:
+    """Like `materialize_result`, but in buckets, so that joins on ``key`` don't shuffle the rows.
+
+    There is a bucket per shuffle partition. A join can't split one, so the key should be unique.
+    """
+    folder, name = new_folder(spark, "table"), f"buckets_{uuid.uuid4().hex}"
+    buckets = settings.shuffle_width(spark)
+    with workspace(spark), settings.overridden(spark, {_SHUFFLE_CLEANUP: "true"}):
+        # Only the catalog can describe buckets. The files and the result outlive its entry.
+        at_end_of_workspace(lambda: spark.sql(f"DROP TABLE IF EXISTS {name}"))
+        writer = job().repartition(buckets, key).write.bucketBy(buckets, key)
+        writer.saveAsTable(name, format="parquet", path=folder)
+        return spark.table(name)
+
+
 def materialize_in_order(rows: DataFrame) -> DataFrame:
     """Like `materialize`, but slower to read, and keeping the partitions and their row order."""
     spark = rows.sparkSession

@@ -62,8 +62,9 @@ def _cover(sets: DataFrame, similarity: Similarity) -> DataFrame:
         if pivots.isEmpty():
             break
         pairs = lookup(waiting, pivots, ["anchor"], "inner").select("doc_id", "pivot")
-        measured = materialize(similarity.measure(pairs, sets))
-        covered = measured.where(F.col("distance") <= farthest)
+        measured = materialize(similarity.measure(pairs.where("doc_id != pivot"), sets))
+        centres = _as_pivots(pivots.select(F.col("pivot").alias("doc_id")))
+        covered = measured.where(F.col("distance") <= farthest).union(centres)
         homes = homes.union(covered)
         waiting = materialize(without_ids(waiting, covered.select("doc_id")))
     return homes.union(_as_pivots(waiting))

@@ -14,7 +14,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallymill.core.scratch import materialize, materialize_result
+from tallymill.core.scratch import materialize, materialize_by_key, materialize_result
 from tallymill.llm.jaccard.similarity import Similarity
 from tallymill.llm.support.batches import Columns, map_batches, sliced, small_transfers, whole_text
 from tallymill.llm.support.hashing import window_hashes
@@ -87,6 +87,8 @@ def linkable_sets(docs: DataFrame, ids: DataFrame, similarity: Similarity) -> Da
     Each has its ``size`` and its shared ``shingles``, rarest first. Two more columns guide the
     choice of pivots. The ``anchor`` is a document that first holds many of its rarer shingles;
     near copies tend to agree on that. Its ``oddity`` is lowest at the centre of such a group.
+
+    Every later step looks sets up by ``doc_id``, so they are stored in buckets of that.
     """
 
     def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
@@ -106,7 +108,7 @@ def linkable_sets(docs: DataFrame, ids: DataFrame, similarity: Similarity) -> Da
         return linkable.select("doc_id", "size", shingles, _anchor(), _oddity())
 
     with small_transfers(docs.sparkSession):
-        return materialize_result(docs.sparkSession, order_by_rarity)
+        return materialize_by_key(docs.sparkSession, order_by_rarity, "doc_id")
 
 
 def _anchor() -> Column:

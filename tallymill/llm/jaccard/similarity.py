@@ -6,6 +6,8 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallymill.core.scratch import materialize
+
 # Widens every bound on a distance, so that rounding never excludes a pair.
 SLACK = 1e-9
 
@@ -34,10 +36,12 @@ class Similarity:
     def measure(self, pairs: DataFrame, sets: DataFrame) -> DataFrame:
         """Add the ``distance`` from each ``doc_id`` to its ``pivot``, and whether they're linked.
 
-        Both are plain shuffle joins, so adaptive execution splits the rows of a popular pivot.
+        Of sets in buckets of ``doc_id``, only those that the pairs name are shuffled. The pivots'
+        sets are stored apart, now, so that adaptive execution can split the rows of a popular one.
         """
         sets = sets.select("doc_id", "size", "shingles")
         pivots = sets.toDF("pivot", "pivot_size", "pivot_shingles")
+        pivots = materialize(pivots.join(pairs.select("pivot").distinct(), "pivot", "left_semi"))
         shared = F.size(F.array_intersect("shingles", "pivot_shingles")).cast("bigint")
         union = F.col("size") + F.col("pivot_size") - F.col("shared")
         return (

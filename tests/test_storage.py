@@ -9,7 +9,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallymill.core.literals import literal_table
-from tallymill.core.scratch import CHECKPOINT_DIR, materialize, new_folder, shared_folder, workspace
+from tallymill.core.scratch import (
+    CHECKPOINT_DIR,
+    materialize,
+    materialize_by_key,
+    new_folder,
+    shared_folder,
+    workspace,
+)
 from tallymill.operators.ordering import with_position
 from tallymill.plans.profiles.tables import new_profile_table
 from tallymill.sources.catalog import CatalogTable, unique_table_name
@@ -52,6 +59,14 @@ def test_a_workspace_takes_its_catalog_tables_and_checkpoints_along(spark):
     assert not spark.catalog.tableExists(table.name) and files() <= before
 
 
+@pytest.mark.parametrize("rows", [[], [("a", 1), ("a", 1), (None, 2), ("b", None)]])
+def test_buckets_keep_every_row_and_leave_nothing_in_the_catalog(spark, rows):
+    before = spark.catalog.listTables()
+    stored = materialize_by_key(spark, lambda: materialize(rows_of(spark, *rows)), "region")
+    assert spark.catalog.listTables() == before
+    assert_same_rows(stored, rows)
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=CHECKPOINT_DIR):
