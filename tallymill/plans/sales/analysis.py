sales_monthly_report: count products without shuffling them per level

Symptom: The report shuffled 134.6 MB, written and read, for 31 MB of input.
Evidence: 121 MB bring each day's corrections together, which needs every row. Another 13 MB came from the cube, whose distinct count sent 464,322 product rows with their sums.
Fix: Store the rows per product and month once, and count a store's products from them without a distinct. Across stores only products and months are shuffled; the one broadcast has a row per month.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 476 -> 464 s, shuffle 1.26 -> 1.15 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.43 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 384 -> 380 MB; at 6 GB of input CPU 1412 -> 1068 s, shuffle 7.73 -> 7.00 GB, spill 0.00 -> 0.00 GB, read 2.43 -> 2.63 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 336 -> 241 MB; with hot keys, at 1 GB of input CPU 475 -> 393 s, shuffle 1.32 -> 1.17 GB, spill 0.00 -> 0.00 GB, read 0.87 -> 0.90 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 398 -> 386 MB.

@@ -1,12 +1,13 @@
 """Analyses of the sales history. Each takes the rows as loaded, corrections and all."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallymill.core.scratch import materialize
 from tallymill.functions.numbers import is_finite
 from tallymill.operators.joins import lookup
 from tallymill.operators.measures import Through, lag, lead, running_max, running_total
+from tallymill.operators.null_safe import join_null_safe
 from tallymill.operators.ranking import top_ranks_per_key
 from tallymill.operators.series import Series
 from tallymill.plans.sales.series import (
@@ -160,15 +161,32 @@ def monthly_report(sales: DataFrame) -> DataFrame:
         .groupBy(*SERIES_KEY, month_of_sale().alias("month_start"))
         .agg(F.sum("sales_qty").alias("units"), F.sum(finite_revenue).alias("revenue"))
     )
-    totals = per_product.cube("store_code", "month_start").agg(
-        F.sum("units").alias("total_qty"),
-        F.sum("revenue").alias("total_rev"),
-        F.count_distinct("product_code").alias("products"),
-        F.lit(["store_month", "store", "month", "chain"])[F.grouping_id()].alias("level"),
-    )
+    totals = _totals_by_level(per_product)
     compared = Series(["level", "store_code"], ["month_start"]).measure_short(
         totals, last_month=lag("month_start"), last_qty=lag("total_qty")
     )
     follows = F.add_months("last_month", 1) == F.col("month_start")
     change = F.when(follows, F.col("total_qty") - F.col("last_qty")).alias("qty_change")
     return compared.select("level", *totals.drop("level").columns, change)
+
+
+def _totals_by_level(per_product: DataFrame) -> DataFrame:
+    """The totals of `monthly_report`, from one row per store, product and month.
+
+    A distinct count within the cube would shuffle every product and its sums once per level.
+    Within a store, counting rows is enough. Across stores, only products and months are shuffled.
+    """
+    first_month = F.min("month_start").over(Window.partitionBy(*SERIES_KEY))
+    rows = materialize(per_product.withColumn("is_first", F.col("month_start") == first_month))
+    by_store, by_month = F.grouping("store_code") == 0, F.grouping("month_start") == 0
+    in_store = F.when(by_month, F.count("*")).otherwise(F.count_if("is_first"))
+    totals = rows.cube("store_code", "month_start").agg(
+        F.sum("units").alias("total_qty"),
+        F.sum("revenue").alias("total_rev"),
+        F.when(by_store, in_store).alias("products"),
+        F.lit(["store_month", "store", "month", "chain"])[F.grouping_id()].alias("level"),
+    )
+    # One row per month and one for all months, so the calendar bounds the broadcast.
+    in_chain = rows.rollup("month_start").agg(F.count_distinct("product_code").alias("in_chain"))
+    joined = join_null_safe(totals, F.broadcast(in_chain), ["month_start"])
+    return joined.withColumn("products", F.coalesce("products", "in_chain")).drop("in_chain")

@@ -61,6 +61,12 @@ def test_unused_columns_are_not_read(plan, name, unread):
     assert f"{unread}:" not in re.search(r"ReadSchema: (.*)", plan(name))[1]
 
 
+def test_monthly_sums_are_not_shuffled_per_product(plan):
+    text = plan("sales_monthly_report")
+    summed_by = re.findall(r"keys=\[(.*?)\], functions=\[partial_sum", text)
+    assert summed_by and not any("product_code" in keys for keys in summed_by)
+
+
 def test_top_rows_are_chosen_before_the_shuffle(plan):
     assert "TakeOrderedAndProject" in plan("latest_rows")
     assert "TakeOrderedAndProject" in plan("top_groups")

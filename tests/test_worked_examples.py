@@ -143,6 +143,26 @@ def test_monthly_changes_need_the_month_before(query):
     assert_same_rows(query("sales_monthly_report", daily_sales=sales), expected)
 
 
+def test_monthly_products_count_once_whatever_their_rows(query):
+    january, february = date(2024, 1, 1), date(2024, 2, 1)
+    keyed = [("A", 1, jan(5)), ("A", 1, jan(6)), ("A", 1, february), ("A", 2, february)]
+    keyless = [(None, 3, jan(5)), ("A", None, jan(5)), ("A", 4, None)]
+    keys = [*keyed, *keyed, ("a", 1, february), *keyless]
+    sales = [(*key, None, math.inf, None, datetime(2024, 5, 1)) for key in keys]
+    products = {
+        ("store_month", "A", january): 1,
+        ("store_month", "A", february): 2,
+        ("store_month", "a", february): 1,
+        ("store", "A", None): 2,
+        ("store", "a", None): 1,
+        ("month", None, january): 1,
+        ("month", None, february): 2,
+        ("chain", None, None): 2,
+    }
+    expected = [(*group, None, None, count, None) for group, count in products.items()]
+    assert_same_rows(query("sales_monthly_report", daily_sales=sales), expected)
+
+
 def test_correlations_use_the_rows_that_have_both_values(query):
     # Longitude, latitude, age and rooms; the other columns are null.
     blocks = [(1e9 + 1, 1.0, 5, 2), (1e9 + 2, 3.0, 5, None), (1e9 + 3, 2.0, 5, 1)]
