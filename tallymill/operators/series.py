@@ -45,14 +45,14 @@ class Series:
             raise ValueError(f"Measures need new column names, not {sorted(taken)}")
         hot_keys = find_hot_keys(rows, self.keys)
         if hot_keys is None:
-            return self.measure_short(rows, **measures)
+            return self.measure_short(self._gathered(rows), **measures)
         short, long = hot_keys.split(rows)
         by_ties, by_rows = _separate_ties(measures)
         if by_ties:
             long = self._measure_ties(long, by_ties)
         if by_rows:
             long = self._measure_chunks(long, by_rows, hot_keys.piece_rows)
-        return self.measure_short(short, **measures).unionByName(long)
+        return self.measure_short(self._gathered(short), **measures).unionByName(long)
 
     def measure_short(self, rows: DataFrame, /, **measures: Measure) -> DataFrame:
         """Add a column per measure to series of bounded length, such as one row per day.
@@ -64,6 +64,10 @@ class Series:
         columns = {name: self._column(measure) for name, measure in (by_rows | by_ties).items()}
         return _keep(rows.withColumns(columns), rows, measures)
 
+    def _gathered(self, rows: DataFrame) -> DataFrame:
+        """The rows shuffled by series. A window's own shuffle would carry their tallies too."""
+        return rows.repartition(*self.keys) if self.keys else rows
+
     def _measure_ties(self, rows: DataFrame, measures: Mapping[str, Cumulative]) -> DataFrame:
         """Add measures through ties to long series, without sorting their rows.
 
@@ -101,10 +105,7 @@ class Series:
             return F.expr(f"int((_position + {offset}) div {max(chunk_rows, reach)})")
 
         numbered = with_position(rows, [*self.keys, *self.order], "_position")
-        own = numbered.withColumns(
-            {"_chunk": chunk_at(0), "_own": F.lit(True)}
-            | {name: tally.value for name, tally in tallies.items()}
-        )
+        own = numbered.withColumns({"_chunk": chunk_at(0), "_own": F.lit(True)})
         pieces = own
         if reach:
             copies = numbered.withColumn(
@@ -115,14 +116,19 @@ class Series:
             pieces = pieces.unionByName(self._opening_rows(own, tallies), allowMissingColumns=True)
         # Dealt out by number, chunks can't collide in a hash or be merged again by Spark.
         dealt = pieces.repartitionById(settings.shuffle_width(rows.sparkSession), "_chunk")
+        # The own rows get their tallies only now, which keeps those out of the shuffle.
+        is_own = F.col("_own")
+        tallied = dealt.withColumns(
+            {name: F.when(is_own, t.value).otherwise(F.col(name)) for name, t in tallies.items()}
+        )
         chunks = Series([*self.keys, "_chunk"], ["_position"])
-        measured = chunks.measure_short(dealt, **_reading_tally_columns(measures))
-        return _keep(measured.where("_own"), rows, measures)
+        measured = chunks.measure_short(tallied, **_reading_tally_columns(measures))
+        return _keep(measured.where(is_own), rows, measures)
 
     def _opening_rows(self, chunked: DataFrame, tallies: Mapping[str, Tally]) -> DataFrame:
         """Per chunk, the tallies of the earlier chunks. Having no position, the row sorts first."""
         totals = chunked.groupBy(*self.keys, "_chunk").agg(
-            *(tally.merge(F.col(name)).alias(name) for name, tally in tallies.items())
+            *(tally.merge(tally.value).alias(name) for name, tally in tallies.items())
         )
         earlier = Series(self.keys, ["_chunk"])._frame(Through.PREVIOUS_ROW)
         return totals.withColumns(

@@ -1,5 +1,6 @@
 """Window measures: worked examples, and that cutting a series into chunks changes nothing."""
 
+import re
 from statistics import mean
 
 import pytest
@@ -13,7 +14,7 @@ from tallymill.operators import measures
 from tallymill.operators.measures import Through
 from tallymill.operators.series import Series
 from tests.support.compare import assert_same_rows, tuples
-from tests.support.spark import UNCOALESCED, plan_of
+from tests.support.spark import LOW_LIMITS, UNCOALESCED, plan_of
 
 SCHEMA = "key string, day int, value int"
 SERIES = Series(["key"], ["day", "value"])
@@ -130,3 +131,19 @@ def test_short_series_need_one_shuffle_and_one_sort(spark):
     rows = literal_table(spark, [("a", 1, 1), ("b", 2, 2)], SCHEMA)
     plan = plan_of(SERIES.measure(rows, **every_measure()))
     assert (plan.count("Exchange "), plan.count("Sort ")) == (1, 1)
+
+
+def test_only_the_input_columns_are_shuffled(spark):
+    rows = literal_table(spark, [("a", 1, 1), ("b", 2, None)], SCHEMA)
+    plan = plan_of(SERIES.measure(rows, **every_measure()), "formatted")
+    (shuffled,) = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", plan)
+    assert re.findall(r"(\w+)#", shuffled) == rows.columns
+
+
+@pytest.mark.parametrize("limits", [{}, LOW_LIMITS], ids=["whole", "chunked"])
+@pytest.mark.parametrize("copies", [0, 5])
+def test_null_keys_null_values_and_copies_are_all_measured(spark, limits, copies):
+    days = [(None, None, None), (None, 1, None), (None, 1, 4), (None, 2, -1), ("a", 1, None)]
+    with overridden(spark, limits):
+        measured = SERIES.measure(literal_table(spark, days * copies, SCHEMA), **every_measure())
+        assert_same_rows(measured, list(measured_by_hand(days * copies)))
